@@ -41,6 +41,7 @@ class AuditParts:
     outliers: DataFrame | None
     duplicates: DataFrame
     kinds: DataFrame | None
+    carry: tuple[str, ...] = ()
 
     def issues(self) -> DataFrame:
         """All findings in the long ``issues`` shape, ordered by kind."""
@@ -73,8 +74,9 @@ class AuditParts:
             return (sum([F.when(c > 0, 1).otherwise(0) for c in cols[1:]],
                         F.when(cols[0] > 0, 1).otherwise(0)) if cols else F.lit(0))
 
+        carry = list(self.carry)
         pieces = [self.base.select(
-            *by, F.col(detect.ROWS).alias("rows"),
+            *by, *carry, F.col(detect.ROWS).alias("rows"),
             total(miss).cast("bigint").alias("missing"),
             flagged(miss).alias("missing_cols"),
             flagged(pads).alias("padded_cols"))]
@@ -94,6 +96,7 @@ class AuditParts:
                     "outliers", "duplicates", "mixed_cols"]
         present = [c for c in agg_cols if c in merged.columns]
         totals = merged.groupBy(*by).agg(
+            *[F.min(c).alias(c) for c in carry],
             *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in present])
         for c in agg_cols:
             if c not in totals.columns:
@@ -101,7 +104,7 @@ class AuditParts:
         c_lit = F.lit(n_cols)
         incons = (F.col("padded_cols") + F.col("mixed_cols")).cast("int")
         out = totals.select(
-            *by,
+            *by, *carry,
             F.col("rows").cast("bigint").alias("total_rows"),
             c_lit.cast("int").alias("total_columns"),
             F.col("missing").cast("bigint").alias("missing_cells"),
@@ -117,15 +120,20 @@ class AuditParts:
             F.col("outlier_cells"), F.col("duplicate_rows"),
             F.col("inconsistencies")))
         out = out.withColumn("grade", grade(F.col("quality_score")))
-        return out.select(*by, *SUMMARY_COLUMNS)
+        return out.select(*by, *carry, *SUMMARY_COLUMNS)
 
 
 def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
-                by: Sequence[str] = ()) -> AuditParts:
-    """Compute the shared aggregates of an audit of ``df`` per ``by`` group."""
+                by: Sequence[str] = (), carry: Sequence[str] = ()
+                ) -> AuditParts:
+    """Compute the shared aggregates of an audit of ``df`` per ``by`` group.
+
+    ``carry`` names columns that are constant within a group (such as a
+    batch's file name); they are kept with the group's result.
+    """
     spec = spec or AuditSpec.from_schema(df.schema)
     by = tuple(by)
-    base = detect.base_counts(df, spec, by)
+    base = detect.base_counts(df, spec, by, carry)
     fence_table = counts = None
     if spec.numeric:
         values = detect.numeric_values(df, spec, by)
@@ -133,10 +141,11 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
         counts = detect.outlier_counts(values, fence_table, by)
     dups = detect.duplicate_counts(df, spec, by)
     kinds = detect.kind_counts(df, spec, by) if spec.cells else None
-    return AuditParts(spec, by, base, fence_table, counts, dups, kinds)
+    return AuditParts(spec, by, base, fence_table, counts, dups, kinds,
+                      tuple(carry))
 
 
 def audit(df: DataFrame, spec: AuditSpec | None = None,
-          by: Sequence[str] = ()) -> DataFrame:
+          by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Headline audit numbers of ``df``, one row per ``by`` group."""
-    return audit_parts(df, spec, by).summary()
+    return audit_parts(df, spec, by, carry).summary()

@@ -39,12 +39,13 @@ def pct(part, whole, digits: int = 2):
     return F.coalesce(round_even(ratio, digits), F.lit(0.0))
 
 
-def base_counts(df: DataFrame, spec: AuditSpec,
-                by: Sequence[str] = ()) -> DataFrame:
+def base_counts(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
+                carry: Sequence[str] = ()) -> DataFrame:
     """One pass: row count, missing cells per column, padded values per text
     column.  One row per group; the number of columns read does not change
-    the number of scans."""
-    aggs = [F.count(F.lit(1)).alias(ROWS)]
+    the number of scans.  ``carry`` columns keep their smallest value."""
+    aggs = [F.min(c).alias(c) for c in carry]
+    aggs.append(F.count(F.lit(1)).alias(ROWS))
     for i, c in enumerate(spec.columns):
         aggs.append(F.count_if(spec.missing(c)).alias(_miss(i)))
     for c in spec.padded_checked:
