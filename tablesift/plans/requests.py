@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.operators.batch_clean import clean_groups
+from tablesift.session import join_path
 from tablesift.sources import requests as rq
 from tablesift.sources.csv_export import WRITE_OPTIONS, as_text
 from tablesift.sources.tables import INTAKE_LINEAGE, intake, intake_spec, read_table
@@ -60,8 +59,8 @@ def write_cleaned_batches(spark: SparkSession, data_dir: str, out_dir: str) -> N
     log; batches are folders ``batch_id=<id>`` without lineage columns."""
     result = _run(spark, data_dir)
     data = result.data.drop(*[c for c in INTAKE_LINEAGE if c != "batch_id"])
-    write_csv_partitioned(data, os.path.join(out_dir, "batches"))
-    result.changes.write.mode("errorifexists").parquet(os.path.join(out_dir, "changes"))
+    write_csv_partitioned(data, join_path(out_dir, "batches"))
+    result.changes.write.mode("errorifexists").parquet(join_path(out_dir, "changes"))
 
 
 def write_csv_partitioned(df: DataFrame, path: str) -> None:

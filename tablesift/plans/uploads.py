@@ -24,6 +24,14 @@ def upload_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id", "file_name", "accepted", "reason")
 
 
+def upload_acceptance_of(spark: SparkSession, data_dir: str,
+                         files: DataFrame) -> DataFrame:
+    """Acceptance of the given upload_files rows."""
+    _, cells = _tables(spark, data_dir)
+    return up.acceptance(files, cells.join(files.select("file_id"), "file_id",
+                                           "left_semi"))
+
+
 def accepted_csv_split(spark: SparkSession, data_dir: str) -> DataFrame:
     files, cells = _tables(spark, data_dir)
     ok = up.acceptance(files, cells).where(

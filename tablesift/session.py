@@ -77,3 +77,29 @@ def null_safe_join(big: DataFrame, right: DataFrame, keys: list[str],
         cond = part if cond is None else cond & part
     joined = big.join(renamed, on=cond, how=how)
     return joined.drop(*[f"__k_{k}" for k in keys])
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def join_path(base: str, *parts: str) -> str:
+    """Join folder names onto a path or URI."""
+    return "/".join([base.rstrip("/"), *parts])

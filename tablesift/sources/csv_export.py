@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType, TimestampNTZType, TimestampType
 
 from tablesift.operators.spec import is_cell_type
-from tablesift.session import checkpoint_dir
+from tablesift.session import checkpoint_dir, join_path
 
 # Writer options: header line, doubled quotes inside quoted fields, padding
 # kept, missing as an empty field and the empty string as "".
@@ -64,5 +63,4 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def export_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for an export under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "exports",
-                        f"{name}-{uuid.uuid4().hex}")
+    return join_path(checkpoint_dir(spark), "exports", f"{name}-{uuid.uuid4().hex}")

@@ -8,11 +8,11 @@ its fields.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesift.session import join_path, list_names, path_exists
+
 FINDING = "struct<column:string, count:bigint, percentage:double, examples:array<string>>"
 REPORT_SCHEMA = (
     "id string, filename string, total_rows bigint, total_columns int, "
@@ -51,23 +51,22 @@ def latest_reports(df: DataFrame) -> DataFrame:
                        "__b.report")
 
 
-def _versions(store_path: str) -> list[int]:
-    if not os.path.isdir(store_path):
-        return []
+def _versions(spark: SparkSession, store_path: str) -> list[int]:
+    """Complete versions of a store (folders with Spark's success marker)."""
     out = []
-    for name in os.listdir(store_path):
-        if name.startswith("version=") and os.path.exists(
-                os.path.join(store_path, name, "_SUCCESS")):
+    for name in list_names(spark, store_path):
+        if name.startswith("version=") and path_exists(
+                spark, join_path(store_path, name, "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
     """The newest complete version of a report store, or None if empty."""
-    versions = _versions(store_path)
+    versions = _versions(spark, store_path)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(store_path, f"version={versions[-1]}"))
+    return spark.read.parquet(join_path(store_path, f"version={versions[-1]}"))
 
 
 def merge_into_store(spark: SparkSession, incoming: DataFrame,
@@ -84,7 +83,7 @@ def merge_into_store(spark: SparkSession, incoming: DataFrame,
     if current is not None:
         rows = current.select(*STORE_COLUMNS).unionByName(rows)
     merged = latest_reports(rows)
-    versions = _versions(store_path)
-    target = os.path.join(store_path, f"version={(versions[-1] + 1) if versions else 1}")
+    versions = _versions(spark, store_path)
+    target = join_path(store_path, f"version={(versions[-1] + 1) if versions else 1}")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

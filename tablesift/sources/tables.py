@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesift.operators.spec import AuditSpec
+from tablesift.session import join_path
 
 # Lineage columns of an intake row: which upload it came from and where.
 INTAKE_LINEAGE = ("batch_id", "line_no", "source_name")
@@ -21,7 +20,7 @@ INTAKE_ORDER = ("batch_id", "line_no")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
 def intake(spark: SparkSession, data_dir: str) -> DataFrame:
