@@ -86,13 +86,13 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             key, "request_id",
             F.col("steps")[k - 1]["column_name"].alias("__col"),
             F.col("steps")[k - 1]["action"].alias("__act"))
-        step = materialize(step)
         actions = {r[0] for r in step.select("__act").distinct().collect()}
         tagged = join_stats(rows, step, [key], how="left")
         target = _pick(spec, numeric, lambda c: F.col(c))
         missing = _pick(spec, spec.columns, lambda c: spec.missing(c))
         tagged = tagged.withColumn("__t", target).withColumn(
-            "__m", F.coalesce(missing, F.lit(False)))
+            "__m", F.coalesce(missing, F.lit(False))).persist()
+        staged = tagged
 
         stats = step.select(key)
         if "fill_mean" in actions:
@@ -164,7 +164,7 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             F.count(F.lit(1)).alias("rows_before"),
             F.count_if(~F.col("__removed")).alias("rows_after"))
         log = log.join(done, key, "left").where(F.col("__ran") == 1)
-        log = materialize(log.withColumn("step", (F.coalesce(F.col("__done"), F.lit(0)) + 1)))
+        log = log.withColumn("step", (F.coalesce(F.col("__done"), F.lit(0)) + 1))
         logs.append(log.select(
             key, "request_id", F.col("step").cast("int"), "column_name", "action",
             F.when(F.col("action") == "strip_whitespace", F.lit(None))
@@ -174,6 +174,7 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
         done = materialize(done.join(log.select(key, F.lit(1).alias("__inc")), key, "left")
                            .select(key, (F.col("__done") + F.coalesce(F.col("__inc"), F.lit(0)))
                                    .alias("__done")))
+        staged.unpersist()
 
         outputs = []
         for c in rows.columns:
@@ -196,7 +197,7 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             if c in spec.padded_checked:
                 expr = F.when(mine & (act == "strip_whitespace"), stripped(spec, c)).otherwise(expr)
             outputs.append(expr.alias(c))
-        rows = materialize(tagged.where(~F.col("__removed")).select(*outputs))
+        rows = tagged.where(~F.col("__removed")).select(*outputs)
 
     dedupe_keys = plans.where(F.col("dedupe")).select(key, "request_id")
     flagged = rows.join(dedupe_keys.select(key), key, "left_semi")

@@ -53,8 +53,9 @@ def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:
 
     values = cells.where(F.col("numeric") & F.col("num").isNotNull()).select(
         key, F.col("ordinal").alias("__ord"), F.col("num").alias("__v"))
-    fences = detect.fences(values, [key]).where(F.col("n") > MIN_OUTLIER_VALUES)
-    counts = detect.outlier_counts(values, fences, [key])
+    fences, sorted_values = detect.fences(values, [key], with_sorted=True)
+    counts = detect.outlier_counts(
+        sorted_values, fences.where(F.col("n") > MIN_OUTLIER_VALUES), [key])
     outliers = counts.groupBy(key).agg(F.sum("issue_count").alias("outlier_cells"))
 
     signature = cells.groupBy(key, "row_id").agg(F.array_sort(F.collect_list(

@@ -110,17 +110,21 @@ def numeric_values(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
 
 
 def fences(values: DataFrame, by: Sequence[str] = (),
-           k: float = IQR_FACTOR) -> DataFrame:
+           k: float = IQR_FACTOR, with_sorted: bool = False):
     """Interpolated quartiles and Tukey fences per group and column.
 
-    Returns by..., __ord, n, q1, q3, lower_fence, upper_fence.
+    Returns by..., __ord, n, q1, q3, lower_fence, upper_fence; with
+    ``with_sorted`` also the checkpointed sorted values, which are cheaper
+    to read again than the source.
     """
-    q = order_statistics(values, [*by, "__ord"], "__v", [0.25, 0.75],
-                         names=["q1", "q3"])
+    q, sorted_values = order_statistics(values, [*by, "__ord"], "__v",
+                                        [0.25, 0.75], names=["q1", "q3"],
+                                        with_sorted=True)
     iqr = F.col("q3") - F.col("q1")
-    return q.select(*by, "__ord", "n", "q1", "q3",
-                    (F.col("q1") - iqr * k).alias("lower_fence"),
-                    (F.col("q3") + iqr * k).alias("upper_fence"))
+    out = q.select(*by, "__ord", "n", "q1", "q3",
+                   (F.col("q1") - iqr * k).alias("lower_fence"),
+                   (F.col("q3") + iqr * k).alias("upper_fence"))
+    return (out, sorted_values) if with_sorted else out
 
 
 def is_outside(v, lower, upper):

@@ -93,18 +93,24 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float],
-                     names: Sequence[str] | None = None) -> DataFrame:
+                     names: Sequence[str] | None = None,
+                     with_sorted: bool = False):
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
     sits at 0-based rank (n-1)*p of the sorted values.  The result has the
     keys, ``n`` and one column per probability; groups without values are
     absent.  Only the rows at the wanted ranks leave the sorted data.
+
+    With ``with_sorted`` the checkpointed, sorted values (keys and
+    ``value``) are returned as well, so a caller can make a second pass over
+    them - counting values outside fences, say - without reading the source
+    again.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
     s = sort_with_positions(values.select(*keys, value), keys, [value])
-    offsets = materialize(partition_offsets(s, keys))
+    offsets = partition_offsets(s, keys)
 
     totals = offsets.groupBy(*keys).agg(F.sum(COUNT).alias("n"))
     prob_rows = F.array(*[
@@ -139,9 +145,12 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         frac = F.max(F.when(is_p, F.col("__at") - F.col("__lo")))
         aggs += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"), frac.alias(f"__f{i}")]
     grouped = picked.groupBy(*keys, "n").agg(*aggs)
-    return grouped.select(
+    result = grouped.select(
         *keys, "n",
         *[_interpolate(F.col(f"__lo{i}"),
                        F.coalesce(F.col(f"__hi{i}"), F.col(f"__lo{i}")),
                        F.col(f"__f{i}")).alias(name)
           for i, name in enumerate(names)])
+    if with_sorted:
+        return result, s.select(*keys, value)
+    return result

@@ -59,8 +59,8 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values strictly outside the fences, per numeric column with n > 3."""
     df, spec = _load(spark, data_dir)
-    values = detect.numeric_values(df, spec)
-    counts = detect.outlier_counts(values, detect.fences(values))
+    fences, values = detect.fences(detect.numeric_values(df, spec), with_sorted=True)
+    counts = detect.outlier_counts(values, fences)
     return detect.outlier_issues(counts, spec).select(*ISSUE_COLUMNS)
 
 
@@ -105,8 +105,7 @@ def missing_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five outlying values of each numeric column in load order."""
     df, spec = _load(spark, data_dir)
-    fences = detect.fences(detect.numeric_values(df, spec))
-    values = detect.numeric_values(df, spec)
+    fences, values = detect.fences(detect.numeric_values(df, spec), with_sorted=True)
     counts = detect.outlier_counts(values, fences)
     active = counts.where(F.col("issue_count") > 0)
     return evidence.outlier_examples(df, spec, active, list(INTAKE_ORDER))
@@ -192,15 +191,21 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str,
     """HyperLogLog estimates of distinct present values per data column.
 
     With a relative standard deviation of 1% the estimate stays well inside
-    a 5% error, and a column without values estimates exactly 0.
+    a 5% error, and a column without values estimates exactly 0.  Cells are
+    laid out long - (column, 64-bit hash of the value) - so each column has
+    one sketch in a narrow aggregate instead of nine sketches in one wide
+    aggregation buffer.
     """
     df, spec = _load(spark, data_dir)
-    row = df.agg(*[F.approx_count_distinct(spec.value(c), rsd).alias(f"__a{i}")
-                   for i, c in enumerate(spec.columns)])
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        F.col(f"__a{i}").cast("double").alias("estimate"))
+    entries = [F.struct(F.lit(i).alias("__ord"),
+                        F.when(~spec.missing(c), F.xxhash64(spec.value(c))).alias("__h"))
                for i, c in enumerate(spec.columns)]
-    return row.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*")
+    cells = df.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*")
+    sketches = cells.groupBy("__ord").agg(
+        F.approx_count_distinct("__h", rsd).cast("double").alias("estimate"))
+    cols = _columns_frame(spark, spec, spec.columns)
+    return cols.join(sketches, "__ord", "left").orderBy("__ord").select(
+        "column_name", F.coalesce(F.col("estimate"), F.lit(0.0)).alias("estimate"))
 
 
 APPROX_ACCURACY = 10_000

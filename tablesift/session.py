@@ -7,13 +7,6 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a statistics table may have to be broadcast to every
-# task.  Statistics tables hold one row per group and column, so they are tiny
-# for whole-table audits and can grow with the data for grouped audits; beyond
-# this bound the join shuffles instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -49,17 +42,19 @@ def join_stats(big: DataFrame, stats: DataFrame, keys: list[str],
                how: str = "inner", null_safe: bool = False) -> DataFrame:
     """Join a per-group statistics table to the rows it describes.
 
-    ``stats`` is materialized first so its size is known and it is computed
-    once.  It is broadcast when it has at most ``BROADCAST_MAX_ROWS`` rows;
-    otherwise both sides shuffle on the keys and adaptive execution splits
-    skewed key partitions.  With ``null_safe`` a null key matches a null key.
+    No broadcast is forced.  With adaptive execution (on by default) Spark
+    measures the statistics side once its shuffle stage has run and
+    broadcasts it only if it is below ``spark.sql.adaptive.
+    autoBroadcastJoinThreshold``; beyond that the sort-merge join stays,
+    and a key partition much larger than the others (a hot group) is split
+    over several tasks by the skew-join rule.  For a whole-table audit the
+    statistics have one row per column; for a grouped audit they grow with
+    the number of groups, which is why the size is checked at run time.
+    With ``null_safe`` a null key matches a null key.
     """
-    stats = materialize(stats)
-    small = stats.count() <= BROADCAST_MAX_ROWS
-    right = F.broadcast(stats) if small else stats
     if not null_safe:
-        return big.join(right, on=keys, how=how)
-    return null_safe_join(big, right, keys, how)
+        return big.join(stats, on=keys, how=how)
+    return null_safe_join(big, stats, keys, how)
 
 
 def null_safe_join(big: DataFrame, right: DataFrame, keys: list[str],
