@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.functions.numbers import round_even
 from tablesift.operators import detect, evidence, profile
 from tablesift.operators.audit import audit, audit_parts
 from tablesift.operators.order import number_rows
-from tablesift.session import null_safe_join
+from tablesift.operators.report import append_reports, build_reports
+from tablesift.session import join_path
 from tablesift.sources.tables import INTAKE_ORDER, intake, intake_spec
 
 ISSUE_COLUMNS = ["kind", "column_name", "ordinal", "issue_count", "percentage"]
@@ -247,3 +247,36 @@ def approx_outlier_counts(spark: SparkSession, data_dir: str,
         name.alias("column_name"), F.col("n").cast("bigint").alias("n"),
         F.col("issue_count").cast("bigint").alias("issue_count"),
         detect.pct(F.col("issue_count"), F.col("n")).alias("percentage"))
+
+
+INTAKE_SOURCE = "intake_rows"
+
+
+def intake_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings of the intake audit in one long table, in schema order."""
+    df, spec = _load(spark, data_dir)
+    return audit_parts(df, spec).issues().select(*ISSUE_COLUMNS)
+
+
+def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intake audit as one nested report record."""
+    df, spec = _load(spark, data_dir)
+    return build_reports(audit_parts(df, spec), df, INTAKE_SOURCE)
+
+
+def run_intake_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Audit the intake table and write its outputs under ``out_dir``:
+    ``summary``, ``issues``, ``profile`` and ``histogram`` tables, and the
+    report appended to the ``reports`` store.  Returns the summary row."""
+    df, spec = _load(spark, data_dir)
+    parts = audit_parts(df, spec)
+    summary = parts.summary()
+    summary.write.mode("overwrite").parquet(join_path(out_dir, "summary"))
+    parts.issues().write.mode("overwrite").parquet(join_path(out_dir, "issues"))
+    profile.column_profile(df, spec).write.mode("overwrite").parquet(
+        join_path(out_dir, "profile"))
+    profile.histograms(df, spec).write.mode("overwrite").parquet(
+        join_path(out_dir, "histogram"))
+    append_reports(spark, build_reports(parts, df, INTAKE_SOURCE),
+                   join_path(out_dir, "reports"))
+    return spark.read.parquet(join_path(out_dir, "summary"))

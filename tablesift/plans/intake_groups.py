@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.operators import detect, profile
-from tablesift.operators.audit import audit
+from tablesift.operators.audit import audit, audit_parts
+from tablesift.operators.report import append_reports, build_reports
 from tablesift.session import null_safe_join
 from tablesift.sources.tables import intake, intake_spec
 
@@ -75,3 +76,15 @@ def outliers_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "q1", "q3", "lower_fence", "upper_fence",
         F.col("issue_count").cast("bigint").alias("issue_count"),
         detect.pct(F.col("issue_count"), F.col("n")).alias("percentage"))
+
+
+def report_batches(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Append one audit report per intake batch to the report store.
+
+    Report ids are derived from the batch, so after a stop a rerun appends
+    only the batches not yet reported.
+    """
+    df, spec = _load(spark, data_dir)
+    parts = audit_parts(df, spec, by=["batch_id"], carry=["source_name"])
+    reports = build_reports(parts, df, F.col("source_name"))
+    return append_reports(spark, reports, store_path)
