@@ -31,7 +31,7 @@ def _norm(v, digits):
             return v
         return round(v, digits)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "asDict"):

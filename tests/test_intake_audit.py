@@ -25,6 +25,7 @@ CASES = [
     ("duplicate_groups", "intake_duplicate_groups.sql"),
     ("duplicate_examples", "intake_duplicate_examples.sql"),
     ("missing_examples", "intake_missing_examples.sql"),
+    ("outlier_examples", "intake_outlier_examples.sql"),
 ]
 
 
@@ -33,3 +34,10 @@ def test_matches_duckdb(spark, small_dir, odd_dir, job, sql):
     text = (SQL_DIR / sql).read_text()
     for folder in (small_dir, odd_dir):
         assert_same(getattr(intake_audit, job)(spark, folder), folder, text)
+
+
+def test_outliers_by_batch(spark, small_dir, odd_dir):
+    from tablesift.plans import intake_groups
+    text = (SQL_DIR / "intake_outliers_by_batch.sql").read_text()
+    for folder in (small_dir, odd_dir):
+        assert_same(intake_groups.outliers_by_batch(spark, folder), folder, text)
