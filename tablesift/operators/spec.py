@@ -11,6 +11,8 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from tablesift.functions.numbers import is_float_type, is_missing
@@ -97,4 +99,8 @@ class AuditSpec:
         return col
 
     def dtype_name(self, name: str) -> str:
-        return self.dtype(name).simpleString()
+        """Spark's type name; both timestamp types are reported as timestamp."""
+        dtype = self.dtype(name)
+        if isinstance(dtype, (TimestampType, TimestampNTZType)):
+            return "timestamp"
+        return dtype.simpleString()

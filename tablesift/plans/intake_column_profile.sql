@@ -9,7 +9,7 @@ p AS (
   UNION ALL SELECT 'status', 3, 'string', count(status), count(DISTINCT status) FROM t
   UNION ALL SELECT 'region_code', 4, 'string', count(region_code), count(DISTINCT region_code) FROM t
   UNION ALL SELECT 'contact', 5, 'string', count(contact), count(DISTINCT contact) FROM t
-  UNION ALL SELECT 'ordered_at', 6, 'timestamp_ntz', count(ordered_at), count(DISTINCT ordered_at) FROM t
+  UNION ALL SELECT 'ordered_at', 6, 'timestamp', count(ordered_at), count(DISTINCT ordered_at) FROM t
   UNION ALL SELECT 'is_priority', 7, 'boolean', count(is_priority), count(DISTINCT is_priority) FROM t
   UNION ALL SELECT 'code', 8, 'struct<kind:string,text:string>', count(code), count(DISTINCT code) FROM t)
 SELECT c AS column_name, o::INTEGER AS ordinal, dtype, nn::BIGINT AS non_null_count,

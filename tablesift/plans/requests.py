@@ -55,12 +55,21 @@ def clean_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_cleaned_batches(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Run the requests and write each cleaned batch as CSV with its change
-    log; batches are folders ``batch_id=<id>`` without lineage columns."""
+    """Run the requests and write under ``out_dir``: ``batches`` (each cleaned
+    batch as CSV with a header, one folder per batch, lineage columns
+    dropped), ``changes`` (the change log), ``quarantine`` (requests whose
+    options do not parse) and ``warnings`` (every step that was skipped).
+    ``intake_rows`` itself is only read."""
     result = _run(spark, data_dir)
     data = result.data.drop(*[c for c in INTAKE_LINEAGE if c != "batch_id"])
     write_csv_partitioned(data, join_path(out_dir, "batches"))
     result.changes.write.mode("errorifexists").parquet(join_path(out_dir, "changes"))
+    _, _, parsed, _ = _parsed(spark, data_dir)
+    parsed.where(~F.col("ok")).select(
+        "request_id", "batch_id", "submitted_at", "options").write.mode(
+        "errorifexists").parquet(join_path(out_dir, "quarantine"))
+    plan_step_warnings(spark, data_dir).write.mode("errorifexists").parquet(
+        join_path(out_dir, "warnings"))
 
 
 def write_csv_partitioned(df: DataFrame, path: str) -> None:

@@ -3,11 +3,14 @@ type checks and per-file audits."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.operators.cell_audit import audit_cells
 from tablesift.operators.detect import pct as detect_pct
+from tablesift.session import join_path, list_names
 from tablesift.sources import uploads as up
 from tablesift.sources.tables import read_table
 
@@ -33,10 +36,10 @@ def upload_acceptance_of(spark: SparkSession, data_dir: str,
 
 
 def accepted_csv_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split bodies of the accepted CSV uploads (each body parsed once)."""
     files, cells = _tables(spark, data_dir)
-    ok = up.acceptance(files, cells).where(
-        F.col("accepted") & (F.col("format") == "csv")).select("file_id")
-    return up.split_uploads(files.join(ok, "file_id", "left_semi"))
+    judged = up.with_reason(up.split_uploads(files), cells)
+    return judged.where(F.col("accepted") & (F.col("format") == "csv"))
 
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,11 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     files, cells = _tables(spark, data_dir)
-    ok = up.acceptance(files, cells).where(
-        F.col("accepted") & (F.col("format") == "xlsx")).select("file_id")
-    return cells.join(ok, "file_id", "left_semi")
+    books = files.where(up.file_format(F.col("file_name")) == "xlsx").select("file_id")
+    with_data = up.workbook_cells(cells).where(F.col("row_index") > 0).select(
+        "file_id").distinct()
+    return cells.join(books.join(with_data, "file_id", "left_semi"), "file_id",
+                      "left_semi")
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +90,37 @@ def audit_upload_batch(spark: SparkSession, data_dir: str,
                        files: DataFrame) -> DataFrame:
     """Audit the accepted uploads among ``files`` (rows of upload_files)."""
     _, sheet = _tables(spark, data_dir)
-    verdict = up.acceptance(files, sheet.join(files.select("file_id"), "file_id",
-                                              "left_semi"))
-    ok_csv = verdict.where(F.col("accepted") & (F.col("format") == "csv")).select("file_id")
-    ok_xlsx = verdict.where(F.col("accepted") & (F.col("format") == "xlsx")).select("file_id")
-    csv_cells = up.csv_cells(up.split_uploads(files.join(ok_csv, "file_id", "left_semi")))
-    book_cells = up.sheet_cells_table(sheet.join(ok_xlsx, "file_id", "left_semi"))
+    sheet = sheet.join(files.select("file_id"), "file_id", "left_semi")
+    judged = up.with_reason(up.split_uploads(files), sheet).where(F.col("accepted"))
+    csv_cells = up.csv_cells(judged.where(F.col("format") == "csv"))
+    books = judged.where(F.col("format") == "xlsx").select("file_id")
+    book_cells = up.sheet_cells_table(sheet.join(books, "file_id", "left_semi"))
     cells = up.csv_audit_cells(csv_cells).unionByName(up.workbook_audit_cells(book_cells))
     audits = audit_cells(cells)
     names = files.select("file_id", "file_name")
     return audits.join(names, "file_id").select(
         "file_id", "file_name", *[c for c in audits.columns if c != "file_id"])
+
+
+def run_upload_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Ingest uploads and write under ``out_dir``: ``quarantine`` (rejected
+    files with their reason), ``csv_cells`` and ``workbook_cells`` (typed long
+    tables, one folder per file), and ``reports`` (one JSON audit report per
+    accepted file; files already reported there are skipped)."""
+    files, cells = _tables(spark, data_dir)
+    judged = up.with_reason(up.split_uploads(files), cells)
+    judged.where(~F.col("accepted")).select(
+        "file_id", "file_name", "reason").write.mode("overwrite").parquet(
+        join_path(out_dir, "quarantine"))
+    up.csv_cells(judged.where(F.col("accepted") & (F.col("format") == "csv"))
+                 ).write.mode("overwrite").partitionBy("file_id").parquet(
+        join_path(out_dir, "csv_cells"))
+    ingest_workbooks(spark, data_dir).write.mode("overwrite").partitionBy(
+        "file_id").parquet(join_path(out_dir, "workbook_cells"))
+    reports_dir = join_path(out_dir, "reports")
+    audits = audit_uploaded_files(spark, data_dir)
+    if any(n.startswith("run=") for n in list_names(spark, reports_dir)):
+        done = spark.read.schema("file_id bigint").json(reports_dir)
+        audits = audits.join(done, "file_id", "left_anti")
+    audits.write.mode("errorifexists").json(
+        join_path(reports_dir, f"run={uuid.uuid4().hex}"))

@@ -106,12 +106,13 @@ def file_format(name: Column) -> Column:
 
 
 def split_uploads(uploads: DataFrame) -> DataFrame:
-    """CSV uploads with their split body: file_id, file_name, names, records,
-    widest."""
-    csvs = uploads.where(file_format(F.col("file_name")) == "csv")
-    return csvs.select("file_id", "file_name",
-                       split_csv_bodies(F.col("body")).alias("s")).select(
-        "file_id", "file_name", "s.names", "s.records", "s.widest")
+    """Every upload with its format and, for CSV files, its split body:
+    file_id, file_name, format, names, records, widest."""
+    fmt = file_format(F.col("file_name"))
+    with_fmt = uploads.select("file_id", "file_name", "body", fmt.alias("format"))
+    split = split_csv_bodies(F.when(F.col("format") == "csv", F.col("body")))
+    return with_fmt.select("file_id", "file_name", "format", split.alias("s")).select(
+        "file_id", "file_name", "format", "s.names", "s.records", "s.widest")
 
 
 def workbook_cells(sheet_cells: DataFrame) -> DataFrame:
@@ -120,25 +121,32 @@ def workbook_cells(sheet_cells: DataFrame) -> DataFrame:
         ["file_id", "sheet", "row_index", "col_index"])
 
 
-def acceptance(uploads: DataFrame, sheet_cells: DataFrame) -> DataFrame:
-    """Accept or reject every upload, with the first reason that applies."""
-    fmt = file_format(F.col("file_name"))
-    split = split_uploads(uploads).select(
-        "file_id", F.size("records").alias("__rows"), F.size("names").alias("__cols"),
-        "widest")
+def with_reason(split: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """Add ``reason`` (null when accepted) and ``accepted`` to split uploads.
+
+    The first reason that applies: unsupported_type, not_decoded (legacy
+    .xls), empty (no data row), malformed (a CSV line with more fields than
+    its header).  CSV checks read the split body in the same row; workbook
+    checks need only a per-file count of data cells.
+    """
     data_cells = workbook_cells(sheet_cells).where(F.col("row_index") > 0).groupBy(
         "file_id").agg(F.count(F.lit(1)).alias("__cells"))
-    base = uploads.select("file_id", "file_name", fmt.alias("__fmt"))
-    joined = base.join(split, "file_id", "left").join(data_cells, "file_id", "left")
-    reason = (F.when(F.col("__fmt").isNull(), "unsupported_type")
-              .when(F.col("__fmt") == "xls", "not_decoded")
-              .when((F.col("__fmt") == "csv") & (F.coalesce(F.col("__rows"), F.lit(0)) == 0),
-                    "empty")
-              .when((F.col("__fmt") == "xlsx") & F.col("__cells").isNull(), "empty")
-              .when((F.col("__fmt") == "csv") & (F.col("widest") > F.col("__cols")),
-                    "malformed"))
-    return joined.select("file_id", "file_name", reason.isNull().alias("accepted"),
-                         reason.alias("reason"), F.col("__fmt").alias("format"))
+    joined = split.join(data_cells, "file_id", "left")
+    fmt = F.col("format")
+    rows = F.coalesce(F.size("records"), F.lit(0))
+    reason = (F.when(fmt.isNull(), "unsupported_type")
+              .when(fmt == "xls", "not_decoded")
+              .when((fmt == "csv") & (rows <= 0), "empty")
+              .when((fmt == "xlsx") & F.col("__cells").isNull(), "empty")
+              .when((fmt == "csv") & (F.col("widest") > F.size("names")), "malformed"))
+    return joined.withColumn("reason", reason).drop("__cells").withColumn(
+        "accepted", F.col("reason").isNull())
+
+
+def acceptance(uploads: DataFrame, sheet_cells: DataFrame) -> DataFrame:
+    """Accept or reject every upload, with the first reason that applies."""
+    return with_reason(split_uploads(uploads), sheet_cells).select(
+        "file_id", "file_name", "accepted", "reason", "format")
 
 
 def is_na(value: Column) -> Column:
