@@ -24,6 +24,7 @@ from tablesift.functions.scoring import grade, quality_score
 from tablesift.functions.text import is_padded
 from tablesift.operators import detect
 from tablesift.operators.audit import MIN_OUTLIER_VALUES, SUMMARY_COLUMNS
+from tablesift.session import materialize
 
 # Kinds that together still make a plain numeric column.
 NUMERIC_KINDS = ("float", "int")
@@ -37,7 +38,12 @@ def mixed_kinds(kinds) -> "F.Column":
 
 
 def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:
-    """Headline audit numbers per ``key`` (one table each) from long cells."""
+    """Headline audit numbers per ``key`` (one table each) from long cells.
+
+    The cells feed four aggregates; they are checkpointed once so that
+    whatever produced them (parsing uploaded files, say) runs once.
+    """
+    cells = materialize(cells)
     per_col = cells.groupBy(key, "ordinal").agg(
         F.count_if(F.col("value").isNull()).alias("__miss"),
         F.count_if(is_padded(F.col("pad_text"))).alias("__pad"),

@@ -170,18 +170,20 @@ def csv_cells(split: DataFrame) -> DataFrame:
         F.when(raw.isNull() | is_na(raw), F.lit(None).cast("string")).otherwise(raw)
          .alias("value"))
     v = F.col("value")
-    types = cells.groupBy("file_id", "ordinal").agg(
-        F.count_if(v.isNull()).alias("__miss"),
-        F.count_if(v.isNotNull() & ~v.rlike(INT_PATTERN)).alias("__not_int"),
-        F.count_if(v.isNotNull() & ~v.rlike(FLOAT_PATTERN)).alias("__not_float"),
-        F.count_if(v.isNotNull() & ~v.isin(*BOOL_VALUES)).alias("__not_bool"))
-    dtype = (F.when((F.col("__miss") == 0) & (F.col("__not_int") == 0), "int64")
-             .when(F.col("__not_float") == 0, "float64")
-             .when((F.col("__miss") == 0) & (F.col("__not_bool") == 0), "bool")
+    # The type is a property of a file's column; a window over (file,
+    # column) keeps one pass over the parsed cells.  A file is one body row,
+    # so this groups nothing larger than a single upload.
+    column = Window.partitionBy("file_id", "ordinal")
+    miss = F.count_if(v.isNull()).over(column)
+    not_int = F.count_if(v.isNotNull() & ~v.rlike(INT_PATTERN)).over(column)
+    not_float = F.count_if(v.isNotNull() & ~v.rlike(FLOAT_PATTERN)).over(column)
+    not_bool = F.count_if(v.isNotNull() & ~v.isin(*BOOL_VALUES)).over(column)
+    dtype = (F.when((miss == 0) & (not_int == 0), "int64")
+             .when(not_float == 0, "float64")
+             .when((miss == 0) & (not_bool == 0), "bool")
              .otherwise("object"))
-    types = types.select("file_id", "ordinal", dtype.alias("dtype"))
-    return cells.join(types, ["file_id", "ordinal"]).select(
-        "file_id", "row_id", "ordinal", "column_name", "dtype", "value")
+    return cells.select("file_id", "row_id", "ordinal", "column_name",
+                        dtype.alias("dtype"), "value")
 
 
 def sheet_cells_table(cells: DataFrame) -> DataFrame:
