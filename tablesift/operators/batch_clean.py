@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -76,17 +76,23 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     rows = numeric_as_double(df, spec)
     spec = AuditSpec.from_schema(rows.schema, spec.columns)
     plans = materialize(plans)
-    longest = plans.agg(F.max(F.size("steps"))).first()[0] or 0
+    # Which actions occur at each step position: a few rows, read once, so
+    # that each iteration computes only the statistics its steps need.
+    positions = plans.select(F.posexplode("steps").alias("__k", "__s")).select(
+        (F.col("__k") + 1).alias("__k"), F.col("__s.action").alias("__a")).distinct()
+    by_position: dict[int, set[str]] = {}
+    for r in positions.collect():
+        by_position.setdefault(r["__k"], set()).add(r["__a"])
+    longest = max(by_position, default=0)
     numeric = [c for c in spec.columns if isinstance(spec.dtype(c), NumericType)]
     logs = []
-    done = plans.select(key, F.lit(0).alias("__done"))
 
     for k in range(1, longest + 1):
         step = plans.where(F.size("steps") >= k).select(
             key, "request_id",
             F.col("steps")[k - 1]["column_name"].alias("__col"),
             F.col("steps")[k - 1]["action"].alias("__act"))
-        actions = {r[0] for r in step.select("__act").distinct().collect()}
+        actions = by_position.get(k, set())
         tagged = join_stats(rows, step, [key], how="left")
         target = _pick(spec, numeric, lambda c: F.col(c))
         missing = _pick(spec, spec.columns, lambda c: spec.missing(c))
@@ -163,17 +169,12 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             F.first(F.when(fence, round_even(F.col("__hi"), 2)), ignorenulls=True).alias("upper_fence"),
             F.count(F.lit(1)).alias("rows_before"),
             F.count_if(~F.col("__removed")).alias("rows_after"))
-        log = log.join(done, key, "left").where(F.col("__ran") == 1)
-        log = log.withColumn("step", (F.coalesce(F.col("__done"), F.lit(0)) + 1))
-        logs.append(log.select(
-            key, "request_id", F.col("step").cast("int"), "column_name", "action",
+        logs.append(log.where(F.col("__ran") == 1).select(
+            key, "request_id", F.lit(k).alias("__k"), "column_name", "action",
             F.when(F.col("action") == "strip_whitespace", F.lit(None))
              .otherwise(F.col("affected")).cast("bigint").alias("affected"),
             "fill_value", "lower_fence", "upper_fence",
             F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint")))
-        done = materialize(done.join(log.select(key, F.lit(1).alias("__inc")), key, "left")
-                           .select(key, (F.col("__done") + F.coalesce(F.col("__inc"), F.lit(0)))
-                                   .alias("__done")))
         staged.unpersist()
 
         outputs = []
@@ -199,6 +200,22 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             outputs.append(expr.alias(c))
         rows = tagged.where(~F.col("__removed")).select(*outputs)
 
+    # Executed steps are numbered 1, 2, ... per group in plan order; a
+    # skipped fill (no value to fill with) takes no number.
+    step_order = Window.partitionBy(key).orderBy("__k")
+    executed = None
+    for log in logs:
+        executed = log if executed is None else executed.unionByName(log)
+    if executed is None:
+        executed = spark.createDataFrame([], f"{key} bigint, request_id bigint, __k int, "
+                                             "column_name string, action string, "
+                                             "affected bigint, fill_value string, "
+                                             "lower_fence double, upper_fence double, "
+                                             "rows_before bigint, rows_after bigint")
+    executed = materialize(executed.withColumn(
+        "step", F.row_number().over(step_order).cast("int")))
+    done = executed.groupBy(key).agg(F.max("step").alias("__done"))
+
     dedupe_keys = plans.where(F.col("dedupe")).select(key, "request_id")
     flagged = rows.join(dedupe_keys.select(key), key, "left_semi")
     rest = rows.join(dedupe_keys.select(key), key, "left_anti")
@@ -218,13 +235,10 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                           F.lit(None).cast("double").alias("upper_fence"),
                           F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
                           F.coalesce(F.col("rows_after"), F.lit(0)).cast("bigint").alias("rows_after")))
-    changes = dedupe_log
-    for log in logs:
-        changes = log.unionByName(changes)
+    changes = executed.drop("__k").unionByName(dedupe_log)
     data = rest.unionByName(kept.select(*rows.columns))
-    return GroupCleanResult(data, changes.withColumnRenamed(key, key).select(
-        F.col(key).alias("batch_id") if key != "batch_id" else F.col(key),
-        *CHANGE_COLUMNS[1:]))
+    return GroupCleanResult(data, changes.select(
+        F.col(key).alias("batch_id"), *CHANGE_COLUMNS[1:]))
 
 
 def _as_text(spec: AuditSpec, c: str, value: Column) -> Column:
