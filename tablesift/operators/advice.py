@@ -127,3 +127,24 @@ def parse_replies(replies: DataFrame, column: str = "reply") -> DataFrame:
         F.when(ok, F.coalesce(parsed["cleaning_suggestions"], empty_map))
          .otherwise(empty_map).alias("cleaning_suggestions"),
         ok.alias("parsed"))
+
+
+def ask_model(briefs: DataFrame, model, text: str = "brief",
+              key: str = "report_id") -> DataFrame:
+    """Send every brief to an advice model inside Spark tasks.
+
+    ``model`` takes a pandas Series of brief texts and returns a Series of
+    reply texts of the same length (for instance a client of the user's own
+    inference service).  Briefs travel in Arrow batches, so many tasks call
+    the model in parallel and no brief passes through the driver.  Returns
+    ``key`` and ``reply``.
+    """
+    import pandas as pd
+
+    def call(batches):
+        for batch in batches:
+            replies = pd.Series(model(batch[text].astype(str)), index=batch.index)
+            yield pd.DataFrame({key: batch[key], "reply": replies.astype(str)})
+
+    schema = f"{key} string, reply string"
+    return briefs.select(key, text).mapInPandas(call, schema)

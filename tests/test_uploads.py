@@ -205,3 +205,30 @@ def test_lexical_mixed_types(spark, medium_dir):
     got = {(r.file_id, r.column_name): (r.issue_count, r.percentage, list(r.kinds))
            for r in uploads.lexical_mixed_types(spark, medium_dir).collect()}
     assert got == exp
+
+
+def test_ingest_workbooks(spark, medium_dir, odd_dir):
+    for folder in (medium_dir, odd_dir):
+        acc = expected_acceptance(folder)
+        grid = defaultdict(dict)
+        for c in _rows(folder, "sheet_cells"):
+            if c["sheet"] == 0 and acc.get(c["file_id"]) == ("xlsx", None):
+                grid[c["file_id"]][(c["row_index"], c["col_index"])] = (c["kind"], c["text"])
+        exp = {}
+        for fid, cells in grid.items():
+            last_row = max(r for r, _ in cells)
+            last_col = max(k for _, k in cells)
+            header = [cells[(0, k)][1] if (0, k) in cells else None for k in range(last_col + 1)]
+            seen, names = {}, []
+            for k, h in enumerate(header):
+                base = h if h is not None else f"Unnamed: {k}"
+                n = seen.get(base, 0)
+                seen[base] = n + 1
+                names.append(base if n == 0 else f"{base}.{n}")
+            for r in range(1, last_row + 1):
+                for k in range(last_col + 1):
+                    kind, text = cells.get((r, k), (None, None))
+                    exp[(fid, r - 1, k)] = (names[k], kind, text)
+        got = {(r.file_id, r.row_id, r.ordinal): (r.column_name, r.kind, r.value)
+               for r in uploads.ingest_workbooks(spark, folder).collect()}
+        assert got == exp
