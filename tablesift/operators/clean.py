@@ -141,7 +141,7 @@ def whole_table_fences(df: DataFrame, spec: AuditSpec, column: str):
 
 def whole_table_median(df: DataFrame, spec: AuditSpec, column: str):
     values = detect.numeric_values(df, spec, columns=[column])
-    return _scalar(order_statistics(values, [], "__v", [0.5],
+    return _scalar(order_statistics(values, ["__ord"], "__v", [0.5],
                                     names=["median"]).select("median"))
 
 

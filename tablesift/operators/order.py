@@ -109,6 +109,10 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
+    if not keys:
+        # Locating ranks joins on the keys; without one that join would be
+        # a cross join.  Key a single series by a constant column instead.
+        raise ValueError("order_statistics needs at least one key column")
     s = sort_with_positions(values.select(*keys, value), keys, [value])
     offsets = partition_offsets(s, keys)
 

@@ -209,9 +209,15 @@ def sheet_cells_table(cells: DataFrame) -> DataFrame:
         F.when(F.col("__n") == 0, F.col("__base")).otherwise(
             F.concat(F.col("__base"), F.lit("."), F.col("__n").cast("string"))
         ).alias("column_name"))
-    rows = extent.where(F.col("__last_row") >= 1).select(
-        "file_id", F.explode(F.sequence(F.lit(1), F.col("__last_row"))).alias("row_index"))
-    grid = rows.join(columns, "file_id")
+    # The grid of data rows by columns is generated from each file's extent
+    # (two sequences), then names and cells are looked up by position.
+    grid = extent.where(F.col("__last_row") >= 1).select(
+        "file_id",
+        F.explode(F.sequence(F.lit(1), F.col("__last_row"))).alias("row_index"),
+        "__last_col").select(
+        "file_id", "row_index",
+        F.explode(F.sequence(F.lit(0), F.col("__last_col"))).alias("col_index"))
+    grid = grid.join(columns, ["file_id", "col_index"])
     data = first.where(F.col("row_index") > 0).select(
         "file_id", "row_index", "col_index", "kind", "text")
     full = grid.join(data, ["file_id", "row_index", "col_index"], "left")
