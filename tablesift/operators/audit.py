@@ -140,7 +140,7 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
         fence_table, sorted_values = detect.fences(values, by, with_sorted=True)
         counts = detect.outlier_counts(sorted_values, fence_table, by)
     dups = detect.duplicate_counts(df, spec, by)
-    kinds = detect.kind_counts(df, spec, by) if spec.cells else None
+    kinds = detect.kind_counts(df, spec, by) if spec.kinded else None
     return AuditParts(spec, by, base, fence_table, counts, dups, kinds,
                       tuple(carry))
 

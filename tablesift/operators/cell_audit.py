@@ -17,24 +17,19 @@ over many tasks like any other group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.functions.lexical import only_numeric_kinds
 from tablesift.functions.scoring import grade, quality_score
 from tablesift.functions.text import is_padded
 from tablesift.operators import detect
 from tablesift.operators.audit import MIN_OUTLIER_VALUES, SUMMARY_COLUMNS
 from tablesift.session import materialize
 
-# Kinds that together still make a plain numeric column.
-NUMERIC_KINDS = ("float", "int")
-
-
-def mixed_kinds(kinds) -> "F.Column":
+def mixed_kinds(kinds: Column) -> Column:
     """More than one kind, unless the kinds are exactly int and float."""
-    sorted_kinds = F.array_sort(kinds)
-    return (F.size(kinds) > 1) & ~(
-        sorted_kinds == F.array(*[F.lit(k) for k in NUMERIC_KINDS]))
+    return (F.size(kinds) > 1) & ~only_numeric_kinds(kinds)
 
 
 def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.functions.lexical import only_numeric_kinds
 from tablesift.functions.numbers import round_even
 from tablesift.functions.text import is_padded
 from tablesift.operators.order import order_statistics
@@ -177,18 +178,24 @@ def kind_counts(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
     and, when ``order`` is given, ``kinds`` in order of first appearance.
     """
     parts = []
-    for c in spec.cells:
+    for c in spec.kinded:
         per_kind = df.where(F.col(c).isNotNull()).groupBy(
-            *by, F.col(c)["kind"].alias("__kind")).agg(
+            *by, spec.kind_of(c).alias("__kind")).agg(
             F.count(F.lit(1)).alias("__n"),
             *([F.min(F.struct(*order)).alias("__first")] if order else []))
         aggs = [F.count(F.lit(1)).alias("n_kinds"),
-                F.sum("__n").alias("cells"), F.max("__n").alias("top")]
+                F.sum("__n").alias("cells"), F.max("__n").alias("top"),
+                F.collect_set("__kind").alias("__kindset")]
         if order:
             aggs.append(F.transform(
                 F.array_sort(F.collect_list(F.struct("__first", "__kind"))),
                 lambda e: e["__kind"]).alias("kinds"))
-        parts.append(per_kind.groupBy(*by).agg(*aggs).withColumn(
+        counted = per_kind.groupBy(*by).agg(*aggs)
+        if c in spec.lexical:
+            # Text spelling only ints and floats is a numeric column.
+            counted = counted.withColumn("n_kinds", F.when(
+                only_numeric_kinds(F.col("__kindset")), F.lit(1)).otherwise(F.col("n_kinds")))
+        parts.append(counted.drop("__kindset").withColumn(
             "__ord", F.lit(spec.ordinal(c))))
     if not parts:
         return None

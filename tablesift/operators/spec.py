@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tablesift.functions.lexical import lexical_kind
 from tablesift.functions.numbers import is_float_type, is_missing
 
 
@@ -39,17 +40,30 @@ class AuditSpec:
 
     columns: tuple[str, ...]
     types: tuple[DataType, ...]
+    lexical: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(cls, schema: StructType,
-                    columns: list[str] | tuple[str, ...] | None = None
+                    columns: list[str] | tuple[str, ...] | None = None,
+                    lexical: bool | list[str] | tuple[str, ...] = False
                     ) -> "AuditSpec":
+        """Audit ``columns`` (all by default) of a schema.
+
+        ``lexical`` (True for every text column, or a list of names) makes
+        the mixed-type check classify text values by the type they spell -
+        int, float, bool or str - as for uploaded CSV files; a column of
+        only ints and floats is not mixed.
+        """
         fields = {f.name: f.dataType for f in schema.fields}
         names = tuple(columns) if columns is not None else tuple(fields)
         missing = [c for c in names if c not in fields]
         if missing:
             raise ValueError(f"unknown columns: {missing}")
-        return cls(names, tuple(fields[c] for c in names))
+        if lexical is True:
+            lex = tuple(c for c in names if isinstance(fields[c], StringType))
+        else:
+            lex = tuple(lexical or ())
+        return cls(names, tuple(fields[c] for c in names), lex)
 
     def dtype(self, name: str) -> DataType:
         return self.types[self.columns.index(name)]
@@ -72,6 +86,17 @@ class AuditSpec:
         return tuple(c for c, t in zip(self.columns, self.types)
                      if is_cell_type(t))
 
+    @property
+    def kinded(self) -> tuple[str, ...]:
+        """Columns whose values carry a kind: cell columns and lexical text."""
+        return tuple(c for c in self.columns if c in self.cells or c in self.lexical)
+
+    def kind_of(self, name: str) -> Column:
+        """A value's kind: a cell's stored kind, or the type a text spells."""
+        if name in self.cells:
+            return F.col(name)["kind"]
+        return lexical_kind(F.col(name))
+
     @property
     def padded_checked(self) -> tuple[str, ...]:
         """Columns whose text is checked for padding, in schema order."""

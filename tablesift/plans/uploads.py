@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesift.functions.lexical import lexical_kind, only_numeric_kinds
 from tablesift.operators.cell_audit import audit_cells
 from tablesift.operators.detect import pct as detect_pct
 from tablesift.session import join_path, list_names
@@ -66,15 +67,15 @@ def lexical_mixed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = ingest_csv_uploads(spark, data_dir).where(
         (F.col("dtype") == "object") & F.col("value").isNotNull())
     kinds = cells.groupBy("file_id", "ordinal", "column_name",
-                          up.lexical_kind(F.col("value")).alias("__kind")).agg(
+                          lexical_kind(F.col("value")).alias("__kind")).agg(
         F.count(F.lit(1)).alias("__n"), F.min("row_id").alias("__first"))
     per_col = kinds.groupBy("file_id", "ordinal", "column_name").agg(
         F.count(F.lit(1)).alias("issue_count"), F.sum("__n").alias("__total"),
         F.max("__n").alias("__top"),
         F.transform(F.array_sort(F.collect_list(F.struct("__first", "__kind"))),
                     lambda e: e["__kind"]).alias("kinds"))
-    numeric_only = F.array_sort(F.col("kinds")) == F.array(F.lit("float"), F.lit("int"))
-    return per_col.where((F.col("issue_count") > 1) & ~numeric_only).select(
+    return per_col.where((F.col("issue_count") > 1)
+                         & ~only_numeric_kinds(F.col("kinds"))).select(
         "file_id", "column_name", F.col("issue_count").cast("bigint"),
         detect_pct(F.col("__total") - F.col("__top"), F.col("__total")).alias("percentage"),
         "kinds")

@@ -17,13 +17,8 @@ import io
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.sources.uploads import (
-    BOOL_VALUES,
-    FLOAT_PATTERN,
-    INT_PATTERN,
-    dedupe_names,
-    is_na,
-)
+from tablesift.functions.lexical import BOOL_VALUES, FLOAT_PATTERN, INT_PATTERN
+from tablesift.sources.uploads import dedupe_names, is_na
 
 READ_OPTIONS = {
     "header": "true",

@@ -29,16 +29,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablesift.functions.lexical import BOOL_VALUES, FLOAT_PATTERN, INT_PATTERN
+
 # Field texts read as missing, besides the empty field.
 NA_TOKENS = (
     "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN",
     "-1.#QNAN",
 )
-# Whole-text patterns of the column types a CSV column can get.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOL_VALUES = ("True", "False")
 
 CSV_EXTENSIONS = (".csv",)
 WORKBOOK_EXTENSIONS = (".xlsx",)
@@ -227,14 +225,6 @@ def sheet_cells_table(cells: DataFrame) -> DataFrame:
         "kind", F.col("text").alias("value"))
 
 
-def lexical_kind(value: Column) -> Column:
-    """The type a text spells: int, float, bool (True/False) or str."""
-    return (F.when(value.rlike(INT_PATTERN), "int")
-            .when(value.rlike(FLOAT_PATTERN), "float")
-            .when(value.isin(*BOOL_VALUES), "bool")
-            .otherwise("str"))
-
-
 def csv_audit_cells(cells: DataFrame) -> DataFrame:
     """CSV cells in the shape the cell audit reads.
 

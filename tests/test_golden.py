@@ -202,3 +202,16 @@ def test_cell_kinds(spark):
     row = detect.mixed_type_issues(kinds, spec).first()
     assert (row.issue_count, row.percentage, list(row.kinds)) == (3, 50.0, ["int", "str", "float"])
     assert audit(df, spec).first().inconsistencies == 1
+
+
+def test_lexical_mode_on_plain_text(spark):
+    df = spark.createDataFrame([(0, "1"), (1, "x"), (2, "2"), (3, "2.5"), (4, None)],
+                               "row_id bigint, code string")
+    plain = AuditSpec.from_schema(df.schema, ["code"])
+    assert detect.kind_counts(df, plain) is None
+    spec = AuditSpec.from_schema(df.schema, ["code"], lexical=True)
+    row = detect.mixed_type_issues(detect.kind_counts(df, spec, order=["row_id"]), spec).first()
+    assert (row.issue_count, row.percentage, list(row.kinds)) == (3, 50.0, ["int", "str", "float"])
+    numbers = spark.createDataFrame([(0, "1"), (1, "2.5")], "row_id bigint, code string")
+    spec = AuditSpec.from_schema(numbers.schema, ["code"], lexical=True)
+    assert detect.mixed_type_issues(detect.kind_counts(numbers, spec), spec).count() == 0
