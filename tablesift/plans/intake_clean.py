@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablesift.operators import clean
 from tablesift.operators.audit import SUMMARY_COLUMNS, audit
 from tablesift.operators.evidence import preview
+from tablesift.session import materialize
 from tablesift.sources.csv_export import export_folder, read_csv_text, write_csv
 from tablesift.sources.tables import (
     INTAKE_DATA,
@@ -114,7 +115,9 @@ def audit_after_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = intake_spec(df)
     before = audit(df, spec).select(F.lit("before").alias("stage"),
                                     *SUMMARY_COLUMNS)
-    cleaned = clean_fixed_plan(spark, data_dir)
+    # The audit reads the cleaned rows in several passes; checkpoint them
+    # once instead of re-running the plan (and its deduplication) per pass.
+    cleaned = materialize(clean_fixed_plan(spark, data_dir))
     after = audit(cleaned, intake_spec(cleaned)).select(
         F.lit("after").alias("stage"), *SUMMARY_COLUMNS)
     return before.unionByName(after)
