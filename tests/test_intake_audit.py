@@ -41,3 +41,10 @@ def test_outliers_by_batch(spark, small_dir, odd_dir):
     text = (SQL_DIR / "intake_outliers_by_batch.sql").read_text()
     for folder in (small_dir, odd_dir):
         assert_same(intake_groups.outliers_by_batch(spark, folder), folder, text)
+
+
+def test_profile_by_batch(spark, small_dir, odd_dir):
+    from tablesift.plans import intake_groups
+    text = (SQL_DIR / "intake_profile_by_batch.sql").read_text()
+    for folder in (small_dir, odd_dir):
+        assert_same(intake_groups.profile_by_batch(spark, folder), folder, text)
