@@ -249,5 +249,3 @@ def _as_text(spec: AuditSpec, c: str, value: Column) -> Column:
         return value["text"]
     return value.cast("string")
 
-
-__all__ = ["GroupCleanResult", "clean_groups", "numeric_as_double"]

@@ -25,6 +25,7 @@ Filled, capped and medians make a numeric column double.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -32,7 +33,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tablesift.functions.numbers import round_even
 from tablesift.functions.text import strip_ws
 from tablesift.operators import detect
 from tablesift.operators.order import order_statistics
@@ -122,9 +122,9 @@ def _round_text(v) -> str | None:
 
 
 def _even(v: float | None, digits: int) -> float | None:
+    """Round half to even on the binary value, as in the column expressions."""
     if v is None:
         return None
-    import math
     if math.isinf(v) or math.isnan(v):
         return v
     scale = 10.0 ** digits
@@ -272,9 +272,3 @@ def change_log_frame(spark, changes: Sequence[StepLog]) -> DataFrame:
             for c in changes]
     return spark.createDataFrame(rows, CHANGE_LOG_SCHEMA)
 
-
-__all__ = [
-    "ACTIONS", "CleanResult", "StepLog", "apply_step", "change_log_frame",
-    "clean_table", "remove_duplicates", "round_even", "step_problem",
-    "stripped",
-]

@@ -90,7 +90,3 @@ def latest_plans(parsed: DataFrame, steps: DataFrame) -> DataFrame:
         F.coalesce(F.col("steps"), F.array().cast(
             "array<struct<position:int,column_name:string,action:string>>")).alias("steps"),
         F.coalesce(F.col("dedupe"), F.lit(False)).alias("dedupe"))
-
-
-__all__ = ["latest_plans", "parse_requests", "parsable", "step_reason",
-           "step_rows"]
