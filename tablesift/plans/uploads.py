@@ -39,8 +39,8 @@ def upload_acceptance_of(spark: SparkSession, data_dir: str,
 def accepted_csv_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bodies of the accepted CSV uploads (each body parsed once)."""
     files, cells = _tables(spark, data_dir)
-    judged = up.with_reason(up.split_uploads(files), cells)
-    return judged.where(F.col("accepted") & (F.col("format") == "csv"))
+    screened = up.with_reason(up.split_uploads(files), cells)
+    return screened.where(F.col("accepted") & (F.col("format") == "csv"))
 
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def audit_upload_batch(spark: SparkSession, data_dir: str,
     """Audit the accepted uploads among ``files`` (rows of upload_files)."""
     _, sheet = _tables(spark, data_dir)
     sheet = sheet.join(files.select("file_id"), "file_id", "left_semi")
-    judged = up.with_reason(up.split_uploads(files), sheet).where(F.col("accepted"))
-    csv_cells = up.csv_cells(judged.where(F.col("format") == "csv"))
-    books = judged.where(F.col("format") == "xlsx").select("file_id")
+    screened = up.with_reason(up.split_uploads(files), sheet).where(F.col("accepted"))
+    csv_cells = up.csv_cells(screened.where(F.col("format") == "csv"))
+    books = screened.where(F.col("format") == "xlsx").select("file_id")
     book_cells = up.sheet_cells_table(sheet.join(books, "file_id", "left_semi"))
     cells = up.csv_audit_cells(csv_cells).unionByName(up.workbook_audit_cells(book_cells))
     audits = audit_cells(cells)
@@ -109,11 +109,11 @@ def run_upload_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     tables, one folder per file), and ``reports`` (one JSON audit report per
     accepted file; files already reported there are skipped)."""
     files, cells = _tables(spark, data_dir)
-    judged = up.with_reason(up.split_uploads(files), cells)
-    judged.where(~F.col("accepted")).select(
+    screened = up.with_reason(up.split_uploads(files), cells)
+    screened.where(~F.col("accepted")).select(
         "file_id", "file_name", "reason").write.mode("overwrite").parquet(
         join_path(out_dir, "quarantine"))
-    up.csv_cells(judged.where(F.col("accepted") & (F.col("format") == "csv"))
+    up.csv_cells(screened.where(F.col("accepted") & (F.col("format") == "csv"))
                  ).write.mode("overwrite").partitionBy("file_id").parquet(
         join_path(out_dir, "csv_cells"))
     ingest_workbooks(spark, data_dir).write.mode("overwrite").partitionBy(
