@@ -1,0 +1,142 @@
+"""Workbook files (.xlsx) read into the long cell table.
+
+Spark lists and reads the files (``binaryFile``); each task opens its files
+with the standard library (an .xlsx file is a zip of XML parts) and emits
+one row per non-empty cell of every sheet:
+
+    file_id (the file path), sheet, row_index, col_index, kind, text
+
+with kind int, float, str, bool or datetime, the same shape as stored
+workbook cells, so ``uploads.sheet_cells_table`` and the audits apply
+unchanged.  Files are the unit of work: many files spread over many tasks.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from tablesift.sources.uploads import sheet_cells_table
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+CELL_SCHEMA = ("path string, sheet int, row_index int, col_index int, "
+               "kind string, text string")
+
+# Built-in number formats that show dates or times.
+DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
+# Spreadsheet day 0 for dates stored as serial numbers.
+EPOCH = dt.datetime(1899, 12, 30)
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles that format numbers as dates."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {}
+    for f in root.iter(f"{MAIN}numFmt"):
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
+        custom[int(f.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code))
+    out = set()
+    xfs = root.find(f"{MAIN}cellXfs")
+    for i, xf in enumerate([] if xfs is None else xfs.findall(f"{MAIN}xf")):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in DATE_FORMAT_IDS or custom.get(fmt, False):
+            out.add(i)
+    return out
+
+
+def _sheet_parts(z: zipfile.ZipFile) -> list[str]:
+    """Worksheet parts in workbook order."""
+    book = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_REL}Relationship")}
+    parts = []
+    for s in book.iter(f"{MAIN}sheet"):
+        target = targets[s.get(f"{REL}id")].lstrip("/")
+        parts.append(target if target.startswith("xl/") else f"xl/{target}")
+    return parts
+
+
+def _number(text: str, as_date: bool) -> tuple[str, str]:
+    value = float(text)
+    if as_date:
+        return "datetime", (EPOCH + dt.timedelta(days=value)).isoformat()
+    if value.is_integer() and re.fullmatch(r"-?\d+(\.0*)?", text.strip()):
+        return "int", str(int(value))
+    return "float", repr(value)
+
+
+def workbook_cells_of(path: str, content: bytes) -> list[tuple]:
+    """Non-empty cells of every sheet of one .xlsx file."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{MAIN}si"):
+            shared.append("".join(t.text or "" for t in si.iter(f"{MAIN}t")))
+    dates = _date_styles(z)
+    rows = []
+    for sheet, part in enumerate(_sheet_parts(z)):
+        for c in ET.fromstring(z.read(part)).iter(f"{MAIN}c"):
+            ref = c.get("r")
+            t = c.get("t", "n")
+            v = c.find(f"{MAIN}v")
+            if t == "inlineStr":
+                text = "".join(x.text or "" for x in c.iter(f"{MAIN}t"))
+                kind = "str"
+            elif v is None or v.text is None:
+                continue
+            elif t == "s":
+                kind, text = "str", shared[int(v.text)]
+            elif t == "str":
+                kind, text = "str", v.text
+            elif t == "b":
+                kind, text = "bool", "True" if v.text == "1" else "False"
+            elif t == "e":
+                kind, text = "str", v.text
+            else:
+                kind, text = _number(v.text, int(c.get("s", "0")) in dates)
+            row = int(re.search(r"\d+", ref).group(0)) - 1
+            rows.append((path, sheet, row, _column_index(ref), kind, text))
+    return rows
+
+
+def _extract(batches):
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            out.extend(workbook_cells_of(path, bytes(content)))
+        yield pd.DataFrame(out, columns=["path", "sheet", "row_index", "col_index",
+                                         "kind", "text"])
+
+
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Cells of every .xlsx file under ``path`` (any case of the extension)."""
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", "content").mapInPandas(_extract, CELL_SCHEMA)
+
+
+def workbook_table(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of every workbook under ``path`` as long typed cells,
+    keyed by file path (see ``uploads.sheet_cells_table``)."""
+    cells = read_workbooks(spark, path).withColumnRenamed("path", "file_id")
+    return sheet_cells_table(cells)

@@ -1,0 +1,61 @@
+"""Reading .xlsx files: cells, kinds, first-sheet table and audit."""
+
+from __future__ import annotations
+
+import zipfile
+
+from tablesift.sources.workbooks import read_workbooks, workbook_table
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def _write_book(path):
+    """A hand-made two-sheet workbook: shared and inline strings, a blank and
+    a repeated header, a boolean, a date-formatted number and a gap row."""
+    sheet1 = f"""<worksheet {NS}><sheetData>
+      <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>
+                 <c r="D1" t="s"><v>0</v></c></row>
+      <row r="2"><c r="A2"><v>1</v></c><c r="B2"><v>2.5</v></c>
+                 <c r="C2" t="inlineStr"><is><t>x</t></is></c><c r="D2" t="b"><v>1</v></c></row>
+      <row r="3"><c r="A3"><v>2</v></c><c r="B3" s="1"><v>45000</v></c>
+                 <c r="C3" t="s"><v>2</v></c></row>
+      <row r="5"><c r="A5"><v>3</v></c></row>
+    </sheetData></worksheet>"""
+    sheet2 = f'<worksheet {NS}><sheetData><row r="1"><c r="A1"><v>9</v></c></row></sheetData></worksheet>'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets>'
+                   '<sheet name="a" sheetId="1" r:id="rId1"/><sheet name="b" sheetId="2" r:id="rId2"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet1)
+        z.writestr("xl/worksheets/sheet2.xml", sheet2)
+        z.writestr("xl/sharedStrings.xml", f'<sst {NS}><si><t>id</t></si><si><t>price</t></si>'
+                   '<si><t> pad </t></si></sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet {NS}><cellXfs count="2"><xf numFmtId="0"/>'
+                   '<xf numFmtId="14"/></cellXfs></styleSheet>')
+
+
+def test_read_cells(spark, tmp_path):
+    _write_book(tmp_path / "book.XLSX")
+    cells = {(r.sheet, r.row_index, r.col_index): (r.kind, r.text)
+             for r in read_workbooks(spark, str(tmp_path)).collect()}
+    assert cells[(0, 0, 0)] == ("str", "id")
+    assert cells[(0, 1, 0)] == ("int", "1") and cells[(0, 1, 1)] == ("float", "2.5")
+    assert cells[(0, 1, 2)] == ("str", "x") and cells[(0, 1, 3)] == ("bool", "True")
+    assert cells[(0, 2, 1)] == ("datetime", "2023-03-15T00:00:00")
+    assert cells[(0, 2, 2)] == ("str", " pad ")
+    assert cells[(1, 0, 0)] == ("int", "9")
+
+
+def test_first_sheet_table(spark, tmp_path):
+    _write_book(tmp_path / "book.xlsx")
+    rows = workbook_table(spark, str(tmp_path)).collect()
+    names = {r.ordinal: r.column_name for r in rows}
+    assert names == {0: "id", 1: "price", 2: "Unnamed: 2", 3: "id.1"}
+    assert sorted({r.row_id for r in rows}) == [0, 1, 2, 3]
+    gap = [r for r in rows if r.row_id == 2]
+    assert len(gap) == 4 and all(r.value is None for r in gap)
