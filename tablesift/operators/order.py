@@ -81,20 +81,54 @@ def number_rows(df: DataFrame, order: Sequence[str | Column],
 def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
     """Linear interpolation between neighbouring order statistics.
 
-    Mirrors NumPy's formula, which works from the upper neighbour when the
-    fraction is at least one half; an integral rank returns the value itself
-    so that an infinite neighbour cannot turn it into NaN.
+    ``lo + (hi - lo) * frac``; an integral rank returns the value itself so
+    that an infinite neighbour cannot turn it into NaN, and a finite value
+    next to +Infinity interpolates to +Infinity.
     """
-    diff = hi - lo
     return (F.when((frac == 0) | (lo == hi), lo)
-            .when(frac >= 0.5, hi - diff * (F.lit(1.0) - frac))
-            .otherwise(lo + diff * frac))
+            .otherwise(lo + (hi - lo) * frac))
+
+
+# Groups with at most this many values get their order statistics from one
+# sorted list per group (memory per group is bounded by this count); larger
+# groups - a hot key holding a large share of the rows - go through the
+# range-partitioned sort, which spreads one group over many tasks.
+SMALL_GROUP_VALUES = 100_000
+
+
+def _null_safe_filter(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
+                      keep: bool) -> DataFrame:
+    """Rows of ``df`` whose keys are (``keep``) or are not in ``keys_df``;
+    a null key matches a null key."""
+    other = keys_df.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        part = F.col(k).eqNullSafe(F.col(f"__m{i}"))
+        cond = part if cond is None else cond & part
+    return df.join(other, on=cond, how="left_semi" if keep else "left_anti")
+
+
+def _listed_statistics(values: DataFrame, keys: list[str], value: str,
+                       probs: Sequence[float], names: list[str]) -> DataFrame:
+    """Order statistics from one sorted list per group (small groups only)."""
+    listed = values.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias("__vals"))
+    n = F.size("__vals")
+    cols = []
+    for p, name in zip(probs, names):
+        at = (n - 1).cast("double") * float(p)
+        lo = F.floor(at)
+        hi = F.ceil(at)
+        cols.append(_interpolate(F.element_at("__vals", (lo + 1).cast("int")),
+                                 F.element_at("__vals", (hi + 1).cast("int")),
+                                 at - lo).alias(name))
+    return listed.select(*keys, n.cast("bigint").alias("n"), *cols)
 
 
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float],
                      names: Sequence[str] | None = None,
-                     with_sorted: bool = False):
+                     with_sorted: bool = False,
+                     small_group_values: int = SMALL_GROUP_VALUES):
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
@@ -102,10 +136,13 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     keys, ``n`` and one column per probability; groups without values are
     absent.  Only the rows at the wanted ranks leave the sorted data.
 
-    With ``with_sorted`` the checkpointed, sorted values (keys and
-    ``value``) are returned as well, so a caller can make a second pass over
-    them - counting values outside fences, say - without reading the source
-    again.
+    With ``with_sorted`` the values (keys and ``value``) are returned as
+    well - checkpointed and sorted when the range sort ran - so a caller can
+    make a second pass over them, counting values outside fences, say.
+
+    Group sizes are counted first.  Groups with at most
+    ``small_group_values`` values take the sorted-list path; the rest take
+    the range sort.  Both are exact and use the same interpolation.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
@@ -113,6 +150,26 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         # Locating ranks joins on the keys; without one that join would be
         # a cross join.  Key a single series by a constant column instead.
         raise ValueError("order_statistics needs at least one key column")
+    values = values.select(*keys, value)
+    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    largest = sizes.agg(F.max("__n")).first()[0] or 0
+    if largest <= small_group_values:
+        result = _listed_statistics(values, keys, value, probs, names)
+        return (result, values) if with_sorted else result
+    big_keys = sizes.where(F.col("__n") > small_group_values).select(*keys)
+    small = _listed_statistics(_null_safe_filter(values, big_keys, keys, keep=False),
+                               keys, value, probs, names)
+    big, _ = _ranked_statistics(
+        _null_safe_filter(values, big_keys, keys, keep=True), keys, value, probs, names)
+    result = small.unionByName(big)
+    if not with_sorted:
+        return result
+    return result, values
+
+
+def _ranked_statistics(values: DataFrame, keys: list[str], value: str,
+                       probs: Sequence[float], names: list[str]):
+    """Exact order statistics of large groups by a range-partitioned sort."""
     s = sort_with_positions(values.select(*keys, value), keys, [value])
     offsets = partition_offsets(s, keys)
 
@@ -155,6 +212,4 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                        F.coalesce(F.col(f"__hi{i}"), F.col(f"__lo{i}")),
                        F.col(f"__f{i}")).alias(name)
           for i, name in enumerate(names)])
-    if with_sorted:
-        return result, s.select(*keys, value)
-    return result
+    return result, s.select(*keys, value)
