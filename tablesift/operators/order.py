@@ -152,10 +152,14 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         raise ValueError("order_statistics needs at least one key column")
     values = values.select(*keys, value)
     sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    largest = sizes.agg(F.max("__n")).first()[0] or 0
+    bounds = sizes.agg(F.max("__n"), F.min("__n")).first()
+    largest, smallest = (bounds[0] or 0), (bounds[1] or 0)
     if largest <= small_group_values:
         result = _listed_statistics(values, keys, value, probs, names)
         return (result, values) if with_sorted else result
+    if smallest > small_group_values:
+        result, sorted_values = _ranked_statistics(values, keys, value, probs, names)
+        return (result, sorted_values) if with_sorted else result
     big_keys = sizes.where(F.col("__n") > small_group_values).select(*keys)
     small = _listed_statistics(_null_safe_filter(values, big_keys, keys, keep=False),
                                keys, value, probs, names)
