@@ -23,21 +23,25 @@ def _column_names(spec: AuditSpec):
                         F.col("__ord") + 1)
 
 
-def column_profile(df: DataFrame, spec: AuditSpec,
-                   by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column: dtype, non-null, null and exact distinct counts.
-
-    NaN counts as missing.  Distinct counts run in their own aggregate: Spark
-    expands each row once per column for them, which is kept out of the
-    single-pass counts.
+def column_profile(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
+                   exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Per group and column: dtype, non-null, null and distinct counts.
+
+    NaN counts as missing.  Distinct counts are exact by default; they run
+    in their own aggregate, since Spark expands each row once per column for
+    them.  With ``exact=False`` they are HyperLogLog estimates (relative
+    standard deviation ``rsd``), which need no expansion.
     """
     counts = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias(detect.ROWS),
         *[F.count_if(spec.missing(c)).alias(f"__m{i}")
           for i, c in enumerate(spec.columns)])
+    def distinct_count(c):
+        v = spec.value(c)
+        return F.count_distinct(v) if exact else F.approx_count_distinct(v, rsd)
+
     distinct = df.groupBy(*by).agg(
-        *[F.count_distinct(spec.value(c)).alias(f"__u{i}")
-          for i, c in enumerate(spec.columns)])
+        *[distinct_count(c).alias(f"__u{i}") for i, c in enumerate(spec.columns)])
     entries_c = [F.struct(F.lit(i).alias("__ord"),
                           (F.col(detect.ROWS) - F.col(f"__m{i}")).alias("non_null_count"),
                           F.col(f"__m{i}").alias("null_count"))

@@ -215,3 +215,10 @@ def test_lexical_mode_on_plain_text(spark):
     numbers = spark.createDataFrame([(0, "1"), (1, "2.5")], "row_id bigint, code string")
     spec = AuditSpec.from_schema(numbers.schema, ["code"], lexical=True)
     assert detect.mixed_type_issues(detect.kind_counts(numbers, spec), spec).count() == 0
+
+
+def test_approximate_distinct_counts(people, spec):
+    exact = {r.column_name: r.unique_count for r in profile.column_profile(people, spec).collect()}
+    approx = {r.column_name: r.unique_count
+              for r in profile.column_profile(people, spec, exact=False).collect()}
+    assert approx == exact
