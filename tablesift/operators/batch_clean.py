@@ -25,7 +25,7 @@ from tablesift.operators import detect
 from tablesift.operators.clean import remove_duplicates, stripped
 from tablesift.operators.order import order_statistics
 from tablesift.operators.spec import AuditSpec
-from tablesift.session import join_stats, materialize
+from tablesift.session import join_stats, materialize, null_safe_filter
 
 QUANTILE_ACTIONS = ("fill_median", "cap_outliers", "remove_outliers")
 ROW_ACTIONS = ("drop_missing", "remove_outliers")
@@ -86,6 +86,10 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     longest = max(by_position, default=0)
     numeric = [c for c in spec.columns if isinstance(spec.dtype(c), NumericType)]
     logs = []
+    # Rows of groups without a k-th step are set aside before iteration k
+    # and passed through untouched, so each iteration rewrites only the
+    # rows that still have steps to run.
+    parked = []
 
     for k in range(1, longest + 1):
         step = plans.where(F.size("steps") >= k).select(
@@ -93,7 +97,9 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             F.col("steps")[k - 1]["column_name"].alias("__col"),
             F.col("steps")[k - 1]["action"].alias("__act"))
         actions = by_position.get(k, set())
-        tagged = join_stats(rows, step, [key], how="left")
+        parked.append(null_safe_filter(rows, step.select(key), [key], keep=False))
+        active = null_safe_filter(rows, step.select(key), [key], keep=True)
+        tagged = join_stats(active, step, [key], how="inner")
         target = _pick(spec, numeric, lambda c: F.col(c))
         missing = _pick(spec, spec.columns, lambda c: spec.missing(c))
         tagged = tagged.withColumn("__t", target).withColumn(
@@ -200,6 +206,9 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             outputs.append(expr.alias(c))
         rows = tagged.where(~F.col("__removed")).select(*outputs)
 
+    for done_rows in parked:
+        rows = done_rows.unionByName(rows)
+
     # Executed steps are numbered 1, 2, ... per group in plan order; a
     # skipped fill (no value to fill with) takes no number.
     step_order = Window.partitionBy(key).orderBy("__k")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesift.session import join_stats, materialize
+from tablesift.session import join_stats, materialize, null_safe_filter
 
 POS = "__pos"
 PART = "__part"
@@ -96,18 +96,6 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 SMALL_GROUP_VALUES = 100_000
 
 
-def _null_safe_filter(df: DataFrame, keys_df: DataFrame, keys: Sequence[str],
-                      keep: bool) -> DataFrame:
-    """Rows of ``df`` whose keys are (``keep``) or are not in ``keys_df``;
-    a null key matches a null key."""
-    other = keys_df.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        part = F.col(k).eqNullSafe(F.col(f"__m{i}"))
-        cond = part if cond is None else cond & part
-    return df.join(other, on=cond, how="left_semi" if keep else "left_anti")
-
-
 def _listed_statistics(values: DataFrame, keys: list[str], value: str,
                        probs: Sequence[float], names: list[str]) -> DataFrame:
     """Order statistics from one sorted list per group (small groups only)."""
@@ -161,10 +149,10 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         result, sorted_values = _ranked_statistics(values, keys, value, probs, names)
         return (result, sorted_values) if with_sorted else result
     big_keys = sizes.where(F.col("__n") > small_group_values).select(*keys)
-    small = _listed_statistics(_null_safe_filter(values, big_keys, keys, keep=False),
+    small = _listed_statistics(null_safe_filter(values, big_keys, keys, keep=False),
                                keys, value, probs, names)
     big, _ = _ranked_statistics(
-        _null_safe_filter(values, big_keys, keys, keep=True), keys, value, probs, names)
+        null_safe_filter(values, big_keys, keys, keep=True), keys, value, probs, names)
     result = small.unionByName(big)
     if not with_sorted:
         return result

@@ -98,3 +98,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def join_path(base: str, *parts: str) -> str:
     """Join folder names onto a path or URI."""
     return "/".join([base.rstrip("/"), *parts])
+
+
+def null_safe_filter(df: DataFrame, keys_df: DataFrame, keys: list[str],
+                     keep: bool) -> DataFrame:
+    """Rows of ``df`` whose keys are (``keep``) or are not in ``keys_df``;
+    a null key matches a null key.  A semi or anti join: no columns added."""
+    other = keys_df.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        part = F.col(k).eqNullSafe(F.col(f"__m{i}"))
+        cond = part if cond is None else cond & part
+    return df.join(other, on=cond, how="left_semi" if keep else "left_anti")
