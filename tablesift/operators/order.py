@@ -93,7 +93,7 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 # sorted list per group (memory per group is bounded by this count); larger
 # groups - a hot key holding a large share of the rows - go through the
 # range-partitioned sort, which spreads one group over many tasks.
-SMALL_GROUP_VALUES = 100_000
+SMALL_GROUP_VALUES = 1_000_000
 
 
 def _listed_statistics(values: DataFrame, keys: list[str], value: str,
