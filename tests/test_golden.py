@@ -12,6 +12,8 @@ from tablesift.operators import clean, detect, profile
 from tablesift.operators.audit import audit, audit_parts
 from tablesift.operators.spec import AuditSpec
 
+# Made-up people for the test: padded names, gaps, a repeated row and one
+# far-out age and pay.
 PEOPLE = [
     (0, "Ann", 30.0, 50.0, "Oslo"),
     (1, " Bob", None, 52.0, "Rome"),
