@@ -124,12 +124,13 @@ class AuditParts:
 
 
 def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
-                by: Sequence[str] = (), carry: Sequence[str] = ()
-                ) -> AuditParts:
+                by: Sequence[str] = (), carry: Sequence[str] = (),
+                exact: bool = True) -> AuditParts:
     """Compute the shared aggregates of an audit of ``df`` per ``by`` group.
 
     ``carry`` names columns that are constant within a group (such as a
-    batch's file name); they are kept with the group's result.
+    batch's file name); they are kept with the group's result.  Quartile
+    fences are exact unless ``exact=False`` asks for sketched ones.
     """
     spec = spec or AuditSpec.from_schema(df.schema)
     by = tuple(by)
@@ -137,7 +138,8 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
     fence_table = counts = None
     if spec.numeric:
         values = detect.numeric_values(df, spec, by)
-        fence_table, sorted_values = detect.fences(values, by, with_sorted=True)
+        fence_table, sorted_values = detect.fences(values, by, with_sorted=True,
+                                                   exact=exact)
         counts = detect.outlier_counts(sorted_values, fence_table, by)
     dups = detect.duplicate_counts(df, spec, by)
     kinds = detect.kind_counts(df, spec, by) if spec.kinded else None
@@ -146,6 +148,7 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
 
 
 def audit(df: DataFrame, spec: AuditSpec | None = None,
-          by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+          by: Sequence[str] = (), carry: Sequence[str] = (),
+          exact: bool = True) -> DataFrame:
     """Headline audit numbers of ``df``, one row per ``by`` group."""
-    return audit_parts(df, spec, by, carry).summary()
+    return audit_parts(df, spec, by, carry, exact).summary()

@@ -212,15 +212,8 @@ APPROX_ACCURACY = 10_000
 
 
 def _approx_fences(df, spec, accuracy: int) -> DataFrame:
-    values = detect.numeric_values(df, spec)
-    q = values.groupBy("__ord").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("__v", [0.25, 0.75], accuracy).alias("__q"))
-    iqr = F.col("__q")[1] - F.col("__q")[0]
-    return q.select("__ord", "n", F.col("__q")[0].alias("q1"),
-                    F.col("__q")[1].alias("q3"),
-                    (F.col("__q")[0] - iqr * detect.IQR_FACTOR).alias("lower_fence"),
-                    (F.col("__q")[1] + iqr * detect.IQR_FACTOR).alias("upper_fence"))
+    return detect.fences(detect.numeric_values(df, spec), exact=False,
+                         accuracy=accuracy)
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str,

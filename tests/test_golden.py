@@ -224,3 +224,11 @@ def test_approximate_distinct_counts(people, spec):
     approx = {r.column_name: r.unique_count
               for r in profile.column_profile(people, spec, exact=False).collect()}
     assert approx == exact
+
+
+def test_sketched_audit_on_request(people, spec):
+    exact = audit(people, spec).first()
+    sketched = audit(people, spec, exact=False).first()
+    assert sketched.total_rows == exact.total_rows
+    assert sketched.missing_cells == exact.missing_cells
+    assert sketched.outlier_cells == 2
