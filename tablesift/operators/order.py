@@ -116,7 +116,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float],
                      names: Sequence[str] | None = None,
                      with_sorted: bool = False,
-                     small_group_values: int = SMALL_GROUP_VALUES):
+                     small_group_values: int | None = None):
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
@@ -129,9 +129,12 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     make a second pass over them, counting values outside fences, say.
 
     Group sizes are counted first.  Groups with at most
-    ``small_group_values`` values take the sorted-list path; the rest take
-    the range sort.  Both are exact and use the same interpolation.
+    ``small_group_values`` values (default ``SMALL_GROUP_VALUES``) take the
+    sorted-list path; the rest take the range sort.  Both are exact and use
+    the same interpolation.
     """
+    if small_group_values is None:
+        small_group_values = SMALL_GROUP_VALUES
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
     if not keys:

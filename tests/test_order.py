@@ -49,3 +49,21 @@ def test_sorted_values_come_back_whole(spark):
         _, values = order_statistics(df, ["g"], "v", [0.5], with_sorted=True,
                                      small_group_values=limit)
         assert values.count() == len(rows)
+
+
+def test_grouped_audit_same_on_every_path(spark, small_dir, monkeypatch):
+    """The per-account audit (one hot account, a null-account group and many
+    small ones) gives the same rows whichever quantile path each group takes."""
+    from tablesift.operators import order
+    from tablesift.plans import intake_groups
+
+    def rows():
+        return sorted((tuple(r) for r in intake_groups.audit_by_account(spark, small_dir).collect()),
+                      key=repr)
+
+    default = rows()
+    monkeypatch.setattr(order, "SMALL_GROUP_VALUES", 10)
+    mixed = rows()
+    monkeypatch.setattr(order, "SMALL_GROUP_VALUES", 0)
+    ranked = rows()
+    assert default == mixed == ranked
