@@ -101,3 +101,18 @@ def append_reports(spark: SparkSession, reports: DataFrame, store_path: str,
     return spark.read.json(target)
 
 
+
+
+class ReportNotStored(LookupError):
+    """No report with the requested id is in the store."""
+
+
+def read_report(spark: SparkSession, store_path: str, report_id: str) -> DataFrame:
+    """One report from a store written by ``append_reports``; an unknown id
+    raises ``ReportNotStored``."""
+    if not any(n.startswith("run=") for n in list_names(spark, store_path)):
+        raise ReportNotStored(report_id)
+    found = spark.read.json(store_path).where(F.col("id") == F.lit(report_id))
+    if found.limit(1).count() == 0:
+        raise ReportNotStored(report_id)
+    return found

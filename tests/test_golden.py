@@ -232,3 +232,22 @@ def test_sketched_audit_on_request(people, spec):
     assert sketched.total_rows == exact.total_rows
     assert sketched.missing_cells == exact.missing_cells
     assert sketched.outlier_cells == 2
+
+
+def test_report_round_trip(spark, people, spec, tmp_path):
+    from tablesift.operators.report import (
+        ReportNotStored,
+        append_reports,
+        build_reports,
+        read_report,
+    )
+    store = str(tmp_path / "reports")
+    reports = build_reports(audit_parts(people, spec), people, "people.csv")
+    written = append_reports(spark, reports, store).collect()
+    assert len(written) == 1 and written[0].quality_score == 85.2
+    assert append_reports(spark, reports, store).count() == 0
+    back = read_report(spark, store, written[0].id).first()
+    assert back.source == "people.csv" and back.total_rows == 10
+    assert {i.kind for i in back.issues} == {"missing", "outlier", "whitespace"}
+    with pytest.raises(ReportNotStored):
+        read_report(spark, store, "no-such-id")
