@@ -63,3 +63,23 @@ def test_preview_is_first_twenty(spark, small_dir):
                      intake_clean.clean_fixed_plan(spark, small_dir).select(
                          "batch_id", "line_no").collect())
     assert keys == allkeys[:20]
+
+
+def test_fixed_plan_change_log_adds_up(spark, small_dir, odd_dir):
+    from pyspark.sql import functions as F
+    for folder in (small_dir, odd_dir):
+        log = sorted(intake_clean.fixed_plan_change_log(spark, folder).collect(),
+                     key=lambda r: r.step)
+        raw = spark.read.parquet(f"{folder}/intake_rows.parquet")
+        assert [r.action for r in log] == ["fill_median", "strip_whitespace", "drop_missing",
+                                          "remove_outliers", "yes"]
+        assert log[0].rows_before == raw.count()
+        for a, b in zip(log, log[1:]):
+            assert a.rows_after == b.rows_before
+        assert log[-1].rows_after == intake_clean.clean_fixed_plan(spark, folder).count()
+        missing_amount = raw.where(F.col("amount").isNull() | F.isnan("amount")).count()
+        assert log[0].affected == missing_amount and log[1].affected is None
+        assert log[2].affected == raw.where(F.col("status").isNull()).count()
+        for r in log[2:]:
+            assert r.affected == r.rows_before - r.rows_after
+        assert log[3].lower_fence is not None and log[3].upper_fence is not None
