@@ -48,3 +48,10 @@ def test_profile_by_batch(spark, small_dir, odd_dir):
     text = (SQL_DIR / "intake_profile_by_batch.sql").read_text()
     for folder in (small_dir, odd_dir):
         assert_same(intake_groups.profile_by_batch(spark, folder), folder, text)
+
+
+def test_audit_by_batch_matches_duckdb(spark, medium_dir, odd_dir):
+    from tablesift.plans import intake_groups
+    text = (SQL_DIR / "intake_audit_by_batch.sql").read_text()
+    for folder in (medium_dir, odd_dir):
+        assert_same(intake_groups.audit_intake_by_batch(spark, folder), folder, text)
