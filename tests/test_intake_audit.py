@@ -55,3 +55,14 @@ def test_audit_by_batch_matches_duckdb(spark, medium_dir, odd_dir):
     text = (SQL_DIR / "intake_audit_by_batch.sql").read_text()
     for folder in (medium_dir, odd_dir):
         assert_same(intake_groups.audit_intake_by_batch(spark, folder), folder, text)
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("audit_by_source_name", "intake_audit_by_source_name.sql"),
+    ("audit_by_account", "intake_audit_by_account.sql"),
+])
+def test_grouped_audits_match_duckdb(spark, small_dir, odd_dir, job, sql):
+    from tablesift.plans import intake_groups
+    text = (SQL_DIR / sql).read_text()
+    for folder in (small_dir, odd_dir):
+        assert_same(getattr(intake_groups, job)(spark, folder), folder, text)
