@@ -26,6 +26,10 @@ CASES = [
     ("duplicate_examples", "intake_duplicate_examples.sql"),
     ("missing_examples", "intake_missing_examples.sql"),
     ("outlier_examples", "intake_outlier_examples.sql"),
+    ("number_intake_rows", "intake_number_rows.sql"),
+    ("missing_by_column", "intake_missing_by_column.sql"),
+    ("outliers_by_column", "intake_outliers_by_column.sql"),
+    ("issue_summary", "intake_issue_summary.sql"),
 ]
 
 
