@@ -20,6 +20,7 @@ CASES = [
     ("remove_amount_outliers", "intake_remove_amount_outliers.sql"),
     ("remove_duplicate_rows", "intake_remove_duplicate_rows.sql"),
     ("clean_fixed_plan", "intake_clean_fixed_plan.sql"),
+    ("cleaned_preview", "intake_cleaned_preview.sql"),
 ]
 
 
