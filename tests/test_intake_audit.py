@@ -30,6 +30,7 @@ CASES = [
     ("missing_by_column", "intake_missing_by_column.sql"),
     ("outliers_by_column", "intake_outliers_by_column.sql"),
     ("issue_summary", "intake_issue_summary.sql"),
+    ("histograms", "intake_histograms.sql"),
 ]
 
 
