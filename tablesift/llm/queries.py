@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesift.llm.near_duplicates import near_duplicate_groups
+from tablesift.llm.repeated_spans import without_repeats
 from tablesift.sources.tables import read_table
 
 
@@ -12,3 +14,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped at 85 % similarity of three-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"),
                                  shingle_words=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes that repeat."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeats(docs, length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
