@@ -48,13 +48,19 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
 
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Identifies a row by id and text, so equal rows share it."""
+    return text_key(F.concat_ws("\n", F.coalesce(F.col(id_column).cast("string"), F.lit("-")),
+                                F.col(text_column)))
+
+
 def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int,
               k: int) -> DataFrame:
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                         text_key(F.col(text_column)).alias("text_key"))
+                         _row_key(id_column, text_column).alias("row_key"))
     schema = T.StructType([
         T.StructField("id", source.schema["id"].dataType),
-        T.StructField("text_key", T.BinaryType()),
+        T.StructField("row_key", T.BinaryType()),
         T.StructField("n_shingles", T.LongType()),
         T.StructField("set_key", T.BinaryType()),
         T.StructField("sketch", T.ArrayType(T.LongType())),
@@ -68,7 +74,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int,
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                 least.append(s[:k])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64()),
+                [batch.column("id"), batch.column("row_key"), pa.array(counts, pa.int64()),
                  pa.array(keys, pa.binary()), _lists(least)], names=schema.names)
 
     return source.mapInArrow(run, schema)
@@ -164,32 +170,15 @@ def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
             .select(*_pairs(F.col("x"), F.col("set_key"))).distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
-                          text_column: str = "text", shingle_words: int = 5,
-                          percent: int = 80, sketch_size: int = 32) -> DataFrame:
-    """Group documents whose word-shingle sets are at least ``percent`` similar.
-
-    Words are runs of characters other than space and 0x09 to 0x0D, with A-Z
-    lower-cased.  A text with fewer than ``shingle_words`` words has one shingle,
-    its whole word sequence; a null or blank text has none and is linked with
-    nothing.  Similarity is intersection over union of the full sets.
-
-    Returns one row per input row: the id column, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links, itself included)
-    and ``kept`` (whether the row has that id).  Rows with a null id get null
-    for ``kept`` if their group has an id, and true if it has none.  Rows that
-    repeat an id with the same text share one result.  Other columns of
-    ``docs`` are ignored.
-
-    Equal sets are merged before any comparison.  Each list of a retained value
-    compares its documents with one centre, the one with the fewest values of
-    its own; pairs that this leaves open are compared by their rarest shingles.
-    """
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
+             percent: int, sketch_size: int) -> tuple[DataFrame, DataFrame]:
+    """All rows (id, row_key, n_shingles, set_key) and, for every set, its group's
+    first row."""
     k = sketch_size
     rows = stored(_sketches(docs, id_column, text_column, shingle_words, k))
     classes = stored(
         rows.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.min("text_key").alias("text_key"),
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"),
              F.min("sketch").alias("sketch")))
 
     # Inverted lists: of each sketch only the rarest values, of which two
@@ -220,9 +209,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
         .select("a", "b"))
 
     wanted = listed.select("set_key").distinct().join(classes, "set_key")
-    source = docs.select(text_key(F.col(text_column)).alias("text_key"),
+    source = docs.select(_row_key(id_column, text_column).alias("row_key"),
                          F.col(text_column).alias("text"))
-    texts = (source.join(wanted.select("text_key", "set_key"), "text_key")
+    texts = (source.join(wanted.select("first.row_key", "set_key"), "row_key")
              .groupBy("set_key").agg(F.first("text").alias("text")))
     sets = stored(_full_sets(texts, shingle_words))
     links = stored(_confirmed(proposed, sets, percent))
@@ -232,12 +221,53 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
         found = _confirmed(more, sets, percent)
         components = connected_components(links.union(found), "a", "b")
 
-    groups = _labelled(classes.select("set_key", "id"), components)
-    least = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    result = groups.join(least, "component").select("set_key", "component_id")
-    return (rows.join(result, "set_key", "left")
+    groups = _labelled(classes.select("set_key", "first"), components)
+    least = groups.groupBy("component").agg(F.min("first").alias("leader"))
+    return rows, groups.join(least, "component").select("set_key", "leader")
+
+
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
+                          text_column: str = "text", shingle_words: int = 5,
+                          percent: int = 80, sketch_size: int = 32) -> DataFrame:
+    """Group documents whose word-shingle sets are at least ``percent`` similar.
+
+    Words are runs of characters other than space and 0x09 to 0x0D, with A-Z
+    lower-cased.  A text with fewer than ``shingle_words`` words has one shingle,
+    its whole word sequence; a null or blank text has none and is linked with
+    nothing.  Similarity is intersection over union of the full sets.
+
+    Returns one row per input row: the id column, ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links, itself included)
+    and ``kept`` (whether the row has that id).  Rows with a null id get null
+    for ``kept`` if their group has an id, and true if it has none.  Rows that
+    repeat an id with the same text share one result.  Other columns of
+    ``docs`` are ignored.
+
+    Equal sets are merged before any comparison.  Each list of a retained value
+    compares its documents with one centre, the one with the fewest values of
+    its own; pairs that this leaves open are compared by their rarest shingles.
+    """
+    rows, leaders = _grouped(docs, id_column, text_column, shingle_words, percent, sketch_size)
+    return (rows.join(leaders, "set_key", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id"))
+                    F.when(F.col("n_shingles") > 0, F.col("leader.id"))
                     .otherwise(F.col("id")).alias("component_id"))
             .withColumn("kept", F.when(F.col("component_id").isNull(), F.lit(True))
                         .otherwise(F.col(id_column) == F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         shingle_words: int = 5, percent: int = 80,
+                         sketch_size: int = 32) -> DataFrame:
+    """Keep one row of every group of ``near_duplicate_groups``, with all columns.
+
+    The row with the smallest id stays (one without an id only if the group has
+    none), once if it is repeated.  Texts without a word belong to no group and
+    all stay.
+    """
+    _, leaders = _grouped(docs, id_column, text_column, shingle_words, percent, sketch_size)
+    blank = ~F.coalesce(F.col(text_column), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    key = leaders.select(F.col("leader.row_key").alias("__row")).distinct()
+    kept = (docs.where(~blank).withColumn("__row", _row_key(id_column, text_column))
+            .join(key, "__row").dropDuplicates(["__row"]).select(*docs.columns))
+    return kept.union(docs.where(blank))

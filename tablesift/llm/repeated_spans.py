@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.llm.hashing import SLICE_BYTES, TextSlice, mix, text_slices
-from tablesift.llm.storage import stored, text_key
+from tablesift.llm.storage import schema_with, stored, text_key
 
 _PLACE = np.uint64((1 << 22) - 1)
 
@@ -237,14 +237,16 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 200,
+                    as_text: bool = False) -> DataFrame:
     """Cut every byte that lies in a repeated string of ``length`` bytes.
 
     Texts are judged as UTF-8 bytes and on the input, so all copies of a passage
     go, the first one included; a null text counts as empty.  Returns the rows
     of ``docs`` with the columns ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
-    removed bytes) and ``kept`` (binary, the remaining bytes) added; columns of
-    these names in ``docs`` are replaced.
+    removed bytes) and ``kept`` (the remaining bytes) added; columns of these
+    names in ``docs`` are replaced.  ``kept`` is binary, as a cut may split a
+    character; with ``as_text`` it is a string without such split characters.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*added)
@@ -255,8 +257,8 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 20
             .agg(F.collect_list(F.struct("start", "size")).alias("__spans")))
     joined = keyed.join(cuts.withColumnRenamed("text_key", "__key"), "__key", "left").drop("__key")
     columns = docs.columns
-    schema = docs.schema.add("n_bytes", "long").add("n_removed", "long").add(
-        "n_spans", "long").add("kept", "binary")
+    schema = schema_with(docs, "n_bytes bigint, n_removed bigint, n_spans bigint, "
+                         + ("kept string" if as_text else "kept binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,10 +270,12 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 20
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 sizes.append(len(data))
                 removed.append(len(data) - len(kept[-1]))
+                if as_text:
+                    kept[-1] = kept[-1].decode(errors="ignore")
                 runs.append(len(cut))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(sizes, pa.int64()),
                  pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
-                 pa.array(kept, pa.binary())], names=schema.names)
+                 pa.array(kept, pa.string() if as_text else pa.binary())], names=schema.names)
 
     return joined.mapInArrow(run, schema)

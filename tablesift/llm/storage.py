@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablesift.session import checkpoint_dir, join_path
 
@@ -23,6 +24,11 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, fields: str) -> StructType:
+    """The schema of ``df`` followed by more fields, given as DDL."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
+
+
 def text_key(text: Column) -> Column:
     """A 16-byte identifier of a text; a null counts as an empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
