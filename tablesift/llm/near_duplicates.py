@@ -154,19 +154,23 @@ def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
         shingles.join(counts, "value")
         .groupBy("set_key", "component", "n")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("all"))
-        .select("set_key", "component", "n", F.explode(F.slice(
-            "all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("s"))
-        .where("s.holders > 1")
-        .select("set_key", "component", "n", F.col("s.value").alias("value")))
+        .withColumn("prefix", F.slice("all", F.lit(1), (
+            size - F.ceil(size * percent / 100) + 1).cast("int"))["value"])
+        .select("set_key", "component", "n", "prefix", F.posexplode("prefix").alias("at", "value"))
+        .join(counts.where("holders > 1").select("value"), "value"))
     main = (rare.groupBy("value", "component").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                   F.count("*").alias("parts")).where("parts > 1"))
     rest = (rare.join(main, "value").where(F.col("component") != F.col("main"))
             .select("value", F.col("set_key").alias("x"), F.col("component").alias("cx"),
-                    F.col("n").alias("nx")))
+                    F.col("n").alias("nx"), F.col("at").alias("ax"), F.col("prefix").alias("px")))
+    # A pair is met once, at its first common shingle; what can follow in both
+    # sets must be enough for the threshold.
+    enough = (F.least(size - F.col("at"), F.col("nx") - F.col("ax")) * (100 + percent)
+              >= (size + F.col("nx")) * percent)
     return (rest.join(rare, "value")
-            .where((F.col("component") != F.col("cx"))
-                   & (F.least("n", "nx") * 100 >= F.greatest("n", "nx") * percent))
+            .where((F.col("component") != F.col("cx")) & enough
+                   & (F.element_at(F.array_intersect("px", "prefix"), 1) == F.col("value")))
             .select(*_pairs(F.col("x"), F.col("set_key"))).distinct())
 
 
