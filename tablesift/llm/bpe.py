@@ -110,10 +110,11 @@ def _chunked(texts: DataFrame, size: int, overlap: int) -> DataFrame:
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
                 whole = text.as_py()
                 for part, at in enumerate(range(0, len(whole), size)):
-                    chunk = whole[at:at + size + overlap]
-                    yield pa.RecordBatch.from_pylist([{
-                        "key": key, "part": part, "chunk": chunk,
-                        "final": at + size + overlap >= len(whole)}])
+                    final = at + size + overlap >= len(whole)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key], pa.binary()), pa.array([part], pa.int32()),
+                         pa.array([whole[at:at + size + overlap]]), pa.array([final])],
+                        names=["key", "part", "chunk", "final"])
     return texts.mapInArrow(run, "key binary, part int, chunk string, final boolean")
 
 

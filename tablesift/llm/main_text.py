@@ -155,7 +155,7 @@ def _compiled(pattern: str) -> regex.Pattern:
 
 def article_text(page: str, pattern: str | None) -> str:
     """Article blocks of a page, joined by spaces; a page that does not fit its
-    host's wrapper gets one of its own."""
+    host's wrapper, or has no part of its article, gets one of its own."""
     tags, texts = page_stream(page)
     line = "".join(f"{t} " for t in tags)
     found = None
@@ -164,7 +164,7 @@ def article_text(page: str, pattern: str | None) -> str:
             found = _compiled(pattern).fullmatch(line, timeout=2)
         except TimeoutError:
             found = None
-    if found is None:
+    if found is None or "text" not in found.re.groupindex or not found.spans("text"):
         found = regex.fullmatch(wrapper_pattern([tuple(tags)]), line)
     starts = {at for at, _ in found.spans("text")} if "text" in found.re.groupindex else set()
     out, at = [], 0

@@ -194,8 +194,11 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     possibly overlapping.
     """
     suffixes = _suffixes(texts, length)
-    repeated = suffixes.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    found = stored(suffixes.join(repeated.select("bucket"), "bucket"))
+    # Stored first, so that the join has an exchange of its own and a bucket with
+    # many suffixes can be split over tasks.
+    repeated = stored(suffixes.groupBy("bucket").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("bucket"))
+    found = stored(suffixes.join(repeated, "bucket"))
     member = F.struct("text_key", "start", "more", "place", "bucket")
     classes = stored(found.groupBy("bucket", "around")
                      .agg(F.count("*").alias("n"), F.min(member).alias("member")))
