@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Whole-text patterns: an integer (optional sign, digits) and a decimal
 # numeral (digits with one decimal point and/or an exponent).
-INT_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The texts that spell a boolean.
 BOOL_VALUES = ("True", "False")
 # Kinds that together still make a plain numeric column.

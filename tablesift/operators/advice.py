@@ -48,7 +48,7 @@ def repair_options(parsed: DataFrame) -> DataFrame:
                                               _menu("outlier").alias("actions")))
     padded = F.transform(
         F.filter(F.coalesce(p["inconsistencies"], F.array()),
-                 lambda e: F.lower(F.coalesce(e["examples"][0], F.lit(""))).contains(
+                 lambda e: F.lower(F.coalesce(F.get(e["examples"], F.lit(0)), F.lit(""))).contains(
                      "whitespace")),
         lambda e: F.struct(F.lit("inconsistency").alias("kind"),
                            e["column"].alias("column_name"),

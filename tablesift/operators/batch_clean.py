@@ -151,8 +151,8 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                               F.when(act == "fill_mean", F.col("__mean").isNotNull())
                                .when(act == "fill_median", F.col("__med").isNotNull())
                                .otherwise(mode_present), F.lit(False)))
-                   .when(act == "cap_outliers", t.isNotNull() & (
-                       (t < F.col("__lo")) | (t > F.col("__hi"))))
+                   .when(act == "cap_outliers", t.isNotNull() & detect.is_outside(
+                       t, F.col("__lo"), F.col("__hi")))
                    .otherwise(removed))
         tagged = materialize(tagged.withColumn("__runs", F.coalesce(runs, F.lit(False)))
                              .withColumn("__removed", F.coalesce(removed, F.lit(False)))
@@ -195,7 +195,7 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                 lo, hi = F.col("__lo"), F.col("__hi")
                 expr = (F.when(mine & (act == "fill_mean"), F.coalesce(col, F.col("__mean")))
                         .when(mine & (act == "fill_median"), F.coalesce(col, F.col("__med")))
-                        .when(mine & (act == "cap_outliers") & col.isNotNull() & lo.isNotNull(),
+                        .when(mine & (act == "cap_outliers") & detect.is_outside(col, lo, hi),
                               F.when(col < lo, lo).when(col > hi, hi).otherwise(col))
                         .otherwise(expr))
             if "fill_mode" in actions:

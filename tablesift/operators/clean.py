@@ -193,7 +193,7 @@ def apply_step(df: DataFrame, spec: AuditSpec, column: str, action: str,
         log.lower_fence, log.upper_fence = _even(lo, 2), _even(hi, 2)
         value = spec.numeric_value(column)
         if action == "cap_outliers":
-            if lo is None:
+            if lo is None or math.isnan(lo) or math.isnan(hi):
                 capped = value
             else:
                 capped = (F.when(value < lo, F.lit(lo)).when(value > hi, F.lit(hi))

@@ -140,8 +140,12 @@ def fences(values: DataFrame, by: Sequence[str] = (),
 
 
 def is_outside(v, lower, upper):
-    """Strictly outside the fences; a value on a fence is not an outlier."""
-    return (v < lower) | (v > upper)
+    """Strictly outside the fences; a value on a fence is not an outlier.
+
+    Two infinite quartiles give NaN fences, which nothing lies outside of.
+    """
+    lower, upper = F.lit(lower), F.lit(upper)
+    return ((v < lower) | (v > upper)) & ~F.isnan(lower) & ~F.isnan(upper)
 
 
 def outlier_counts(values: DataFrame, fence_table: DataFrame,

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesift.session import join_stats, materialize, null_safe_filter
+from tablesift.session import join_stats, materialize
 
 POS = "__pos"
 PART = "__part"
@@ -89,34 +89,10 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
             .otherwise(lo + (hi - lo) * frac))
 
 
-# Groups with at most this many values get their order statistics from one
-# sorted list per group (memory per group is bounded by this count); larger
-# groups - a hot key holding a large share of the rows - go through the
-# range-partitioned sort, which spreads one group over many tasks.
-SMALL_GROUP_VALUES = 1_000_000
-
-
-def _listed_statistics(values: DataFrame, keys: list[str], value: str,
-                       probs: Sequence[float], names: list[str]) -> DataFrame:
-    """Order statistics from one sorted list per group (small groups only)."""
-    listed = values.groupBy(*keys).agg(F.array_sort(F.collect_list(value)).alias("__vals"))
-    n = F.size("__vals")
-    cols = []
-    for p, name in zip(probs, names):
-        at = (n - 1).cast("double") * float(p)
-        lo = F.floor(at)
-        hi = F.ceil(at)
-        cols.append(_interpolate(F.element_at("__vals", (lo + 1).cast("int")),
-                                 F.element_at("__vals", (hi + 1).cast("int")),
-                                 at - lo).alias(name))
-    return listed.select(*keys, n.cast("bigint").alias("n"), *cols)
-
-
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float],
                      names: Sequence[str] | None = None,
-                     with_sorted: bool = False,
-                     small_group_values: int | None = None):
+                     with_sorted: bool = False):
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
@@ -125,46 +101,25 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     absent.  Only the rows at the wanted ranks leave the sorted data.
 
     With ``with_sorted`` the values (keys and ``value``) are returned as
-    well - checkpointed and sorted when the range sort ran - so a caller can
-    make a second pass over them, counting values outside fences, say.
+    well, checkpointed and sorted, so a caller can make a second pass over
+    them, counting values outside fences, say.
 
-    Group sizes are counted first.  Groups with at most
-    ``small_group_values`` values (default ``SMALL_GROUP_VALUES``) take the
-    sorted-list path; the rest take the range sort.  Both are exact and use
-    the same interpolation.
+    Groups of every size take the same way: a range-partitioned sort, which
+    cuts a large group over many tasks.
     """
-    if small_group_values is None:
-        small_group_values = SMALL_GROUP_VALUES
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
     if not keys:
         # Locating ranks joins on the keys; without one that join would be
         # a cross join.  Key a single series by a constant column instead.
         raise ValueError("order_statistics needs at least one key column")
-    values = values.select(*keys, value)
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    bounds = sizes.agg(F.max("__n"), F.min("__n")).first()
-    largest, smallest = (bounds[0] or 0), (bounds[1] or 0)
-    if largest <= small_group_values:
-        result = _listed_statistics(values, keys, value, probs, names)
-        return (result, values) if with_sorted else result
-    if smallest > small_group_values:
-        result, sorted_values = _ranked_statistics(values, keys, value, probs, names)
-        return (result, sorted_values) if with_sorted else result
-    big_keys = sizes.where(F.col("__n") > small_group_values).select(*keys)
-    small = _listed_statistics(null_safe_filter(values, big_keys, keys, keep=False),
-                               keys, value, probs, names)
-    big, _ = _ranked_statistics(
-        null_safe_filter(values, big_keys, keys, keep=True), keys, value, probs, names)
-    result = small.unionByName(big)
-    if not with_sorted:
-        return result
-    return result, values
+    result, sorted_values = _ranked_statistics(values, keys, value, probs, names)
+    return (result, sorted_values) if with_sorted else result
 
 
 def _ranked_statistics(values: DataFrame, keys: list[str], value: str,
                        probs: Sequence[float], names: list[str]):
-    """Exact order statistics of large groups by a range-partitioned sort."""
+    """Exact order statistics of every group by a range-partitioned sort."""
     s = sort_with_positions(values.select(*keys, value), keys, [value])
     offsets = partition_offsets(s, keys)
 

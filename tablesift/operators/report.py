@@ -28,7 +28,7 @@ def run_time() -> dt.datetime:
 
 
 def report_id(source: Column, *keys: Column) -> Column:
-    """A stable id per source and group: rerunning gives the same id."""
+    """A stable id per source and keys: the same ones give the same id."""
     text = F.concat_ws("\u0001", source, *[k.cast("string") for k in keys])
     digest = F.sha2(F.concat(F.lit(str(REPORT_NAMESPACE)), text), 256)
     return F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4),
@@ -68,7 +68,9 @@ def build_reports(parts: AuditParts, df: DataFrame, source: Column | str,
     out = merged.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c)
                                     for c in fields])
     src = F.lit(source) if isinstance(source, str) else source
-    keys = [F.col(b) for b in by]
+    # A group's report is written once; a whole table is audited again and again,
+    # so its report is told apart by the run's time.
+    keys = [F.col(b) for b in by] or [F.lit(created.isoformat())]
     return out.select(
         report_id(src, *keys).alias("id"), src.alias("source"),
         F.lit(created).cast("timestamp_ntz").alias("created_at"),

@@ -248,7 +248,7 @@ INTAKE_SOURCE = "intake_rows"
 def intake_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """All findings of the intake audit in one long table, in schema order."""
     df, spec = _load(spark, data_dir)
-    return audit_parts(df, spec).issues().select(*ISSUE_COLUMNS)
+    return audit_parts(df, spec).issues().orderBy("ordinal", "kind").select(*ISSUE_COLUMNS)
 
 
 def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:

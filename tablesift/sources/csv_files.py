@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.functions.lexical import BOOL_VALUES, FLOAT_PATTERN, INT_PATTERN
-from tablesift.sources.uploads import dedupe_names, is_na
+from tablesift.sources.uploads import unique_names, is_na
 
 READ_OPTIONS = {
     "header": "true",
@@ -37,7 +37,7 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     if line.startswith("﻿"):
         line = line[1:]
     fields = next(csv.reader(io.StringIO(line)), [])
-    return dedupe_names(fields)
+    return unique_names(fields)
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False

@@ -27,9 +27,14 @@ STORE_COLUMNS = ["report_id", "source_name", "created_at", "report"]
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return (F.ltrim(text).startswith("{")
-            & F.try_parse_json(text).isNotNull())
+    """True when the text is one valid JSON object and nothing else.
+
+    Read as the only element of an array, an object cannot be followed by
+    prose; white space around it and repeated keys are fine.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
 
 
 def parse_reports(df: DataFrame, column: str = "report") -> DataFrame:

@@ -24,9 +24,8 @@ OPTIONS_SCHEMA = "analysis_id string, cleaning_options map<string,string>"
 
 
 def parsable(options: Column) -> Column:
-    inner = F.get_json_object(options, "$.cleaning_options")
-    return is_json_object(options) & F.coalesce(
-        F.ltrim(inner).startswith("{"), F.lit(False))
+    inner = F.from_json(options, OPTIONS_SCHEMA)["cleaning_options"]
+    return is_json_object(options) & inner.isNotNull()
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

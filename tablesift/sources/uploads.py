@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -49,19 +50,23 @@ SPLIT_SCHEMA = StructType([
 ])
 
 
-def dedupe_names(names: list[str]) -> list[str]:
-    """Blank headers become 'Unnamed: k'; a repeated name gets '.1', '.2', ..."""
-    out, counts = [], {}
-    for k, name in enumerate(names):
-        col = name if name != "" else f"Unnamed: {k}"
-        seen = counts.get(col, 0)
-        while seen > 0:
-            counts[col] = seen + 1
-            col = f"{col}.{seen}"
-            seen = counts.get(col, 0)
-        out.append(col)
-        counts[col] = seen + 1
-    return out
+def unique_names(headers: list[str | None]) -> list[str]:
+    """Column names of a header line, each used once.
+
+    A blank header at position k is named 'Unnamed: k'.  From left to right, a
+    name that is taken gets the first free ending of '.1', '.2', ...
+    """
+    taken: dict[str, None] = {}
+    for place, header in enumerate(headers):
+        base = header or f"Unnamed: {place}"
+        endings = (f"{base}.{n}" for n in itertools.count(1))
+        taken[base if base not in taken else next(e for e in endings if e not in taken)] = None
+    return list(taken)
+
+
+@pandas_udf(ArrayType(StringType()))
+def name_columns(headers: pd.Series) -> pd.Series:
+    return headers.map(lambda h: unique_names(list(h)))
 
 
 def split_body(body: str | None) -> dict:
@@ -70,11 +75,12 @@ def split_body(body: str | None) -> dict:
         return {"names": [], "records": [], "widest": 0}
     if body.startswith("﻿"):
         body = body[1:]
+    csv.field_size_limit(max(len(body), csv.field_size_limit()))
     rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
     if not rows:
         return {"names": [], "records": [], "widest": 0}
     header, records = rows[0], rows[1:]
-    return {"names": dedupe_names(header), "records": records,
+    return {"names": unique_names(header), "records": records,
             "widest": max((len(r) for r in records), default=0)}
 
 
@@ -198,15 +204,10 @@ def sheet_cells_table(cells: DataFrame) -> DataFrame:
         "file_id", "col_index", F.col("text").alias("__header"))
     columns = extent.select("file_id", F.explode(
         F.sequence(F.lit(0), F.col("__last_col"))).alias("col_index"))
-    columns = columns.join(headers, ["file_id", "col_index"], "left").withColumn(
-        "__base", F.coalesce(F.col("__header"),
-                             F.concat(F.lit("Unnamed: "), F.col("col_index").cast("string"))))
-    seen = Window.partitionBy("file_id", "__base").orderBy("col_index")
-    columns = columns.withColumn("__n", F.row_number().over(seen) - 1).select(
-        "file_id", "col_index",
-        F.when(F.col("__n") == 0, F.col("__base")).otherwise(
-            F.concat(F.col("__base"), F.lit("."), F.col("__n").cast("string"))
-        ).alias("column_name"))
+    columns = (columns.join(headers, ["file_id", "col_index"], "left").groupBy("file_id")
+               .agg(F.array_sort(F.collect_list(F.struct("col_index", "__header"))).alias("__h"))
+               .select("file_id", F.posexplode(name_columns(F.col("__h")["__header"]))
+                       .alias("col_index", "column_name")))
     # The grid of data rows by columns is generated from each file's extent
     # (two sequences), then names and cells are looked up by position.
     grid = extent.where(F.col("__last_row") >= 1).select(

@@ -15,7 +15,8 @@ from tablesift.sources.reports import STORE_COLUMNS, latest_reports, merge_into_
 from tablesift.sources.tables import INTAKE_DATA, INTAKE_ORDER, intake_spec
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 files_per_batch: int | None = None) -> DataFrame:
     """A named Parquet table read as a stream of its files.
 
     The table may be one file or a folder of files; a one-character glob
@@ -23,8 +24,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = join_path(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema).options(**limit)
             .parquet(pattern))
 
 

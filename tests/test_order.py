@@ -1,5 +1,4 @@
-"""Exact order statistics on both paths (per-group sorted lists and the
-range-partitioned sort) against plain Python, including a hot group that
+"""Exact order statistics against plain Python, including a hot group that
 holds a third of all rows and a null group key."""
 
 from __future__ import annotations
@@ -8,6 +7,7 @@ import random
 
 import pytest
 
+from tablesift.operators.detect import is_outside
 from tablesift.operators.order import order_statistics
 from tests import brute
 
@@ -29,12 +29,11 @@ def _expected(rows, probs):
             for g, vs in groups.items()}
 
 
-@pytest.mark.parametrize("limit", [0, 100, 100_000])
-def test_quantiles_match_python(spark, limit):
+def test_quantiles_match_python(spark):
     probs = [0.25, 0.5, 0.75]
     rows, df = _data(spark)
     got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in
-           order_statistics(df, ["g"], "v", probs, small_group_values=limit).collect()}
+           order_statistics(df, ["g"], "v", probs).collect()}
     exp = _expected(rows, probs)
     assert set(got) == set(exp)
     for g, e in exp.items():
@@ -45,25 +44,11 @@ def test_quantiles_match_python(spark, limit):
 
 def test_sorted_values_come_back_whole(spark):
     rows, df = _data(spark)
-    for limit in (0, 100_000):
-        _, values = order_statistics(df, ["g"], "v", [0.5], with_sorted=True,
-                                     small_group_values=limit)
-        assert values.count() == len(rows)
+    _, values = order_statistics(df, ["g"], "v", [0.5], with_sorted=True)
+    assert values.count() == len(rows)
 
 
-def test_grouped_audit_same_on_every_path(spark, small_dir, monkeypatch):
-    """The per-account audit (one hot account, a null-account group and many
-    small ones) gives the same rows whichever quantile path each group takes."""
-    from tablesift.operators import order
-    from tablesift.plans import intake_groups
-
-    def rows():
-        return sorted((tuple(r) for r in intake_groups.audit_by_account(spark, small_dir).collect()),
-                      key=repr)
-
-    default = rows()
-    monkeypatch.setattr(order, "SMALL_GROUP_VALUES", 10)
-    mixed = rows()
-    monkeypatch.setattr(order, "SMALL_GROUP_VALUES", 0)
-    ranked = rows()
-    assert default == mixed == ranked
+def test_nothing_lies_outside_infinite_quartiles(spark):
+    df = spark.createDataFrame([(1.0,), (float("nan"),)], "v double")
+    nan = float("nan")
+    assert df.where(is_outside(df["v"], nan, nan)).count() == 0
