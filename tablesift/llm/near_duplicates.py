@@ -199,8 +199,10 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
         .select("set_key", "own", F.explode(F.slice(
             F.col("shared")["value"], F.lit(1),
             (first - F.col("own")).cast("int"))).alias("value")))
+    # Among equals, lists agree on one of a few centres, so that most pairs recur.
+    turn = F.pmod("value", F.lit(8))
     centres = (listed.groupBy("value")
-               .agg(F.min(F.struct("own", F.xxhash64("value", "set_key").alias("h"),
+               .agg(F.min(F.struct("own", F.xxhash64(turn, "set_key").alias("h"),
                                    F.col("set_key").alias("key")))["key"].alias("centre")))
     sketches = classes.select("set_key", "sketch")
     union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
