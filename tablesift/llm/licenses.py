@@ -62,27 +62,49 @@ def telling_terms(rows: list[tuple], least_score: float) -> list[str]:
     return sorted(chosen)
 
 
+def _lookup(entries: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for item in sorted(entries.items()) for x in item])
+
+
 def _best_licence(units: DataFrame, unit: Column, templates: tuple, least_score: float) -> DataFrame:
-    """The most similar template of every text unit (path, unit text)."""
-    spark = units.sparkSession
+    """The most similar template of every path's text units.
+
+    The templates are few and fixed, so their weights are literals and each
+    unit's cosines are worked out where it is read; only matches are shuffled.
+    """
     rows, other = template_weights(templates)
-    telling = telling_terms(rows, least_score)
-    table = F.broadcast(spark.createDataFrame(rows, "licence string, term string, w double, idf double"))
-    vocabulary = F.broadcast(spark.createDataFrame(
-        sorted({(r[1], r[3]) for r in rows}), "term string, idf double"))
+    idf = _lookup({term: value for _, term, _, value in rows})
+    telling = F.array(*map(F.lit, telling_terms(rows, least_score)))
     terms = F.filter(F.split(F.lower(unit), _SPLIT), lambda t: t != "")
-    bags = (units.select("path", terms.alias("terms"))
-            .where(F.arrays_overlap("terms", F.array(*map(F.lit, telling))))
-            .select("path", F.array_join("terms", " ").alias("unit"), "terms").distinct()
-            .select("path", "unit", F.explode("terms").alias("term"))
-            .groupBy("path", "unit", "term").agg(F.count("*").alias("n")))
-    lengths = (bags.join(vocabulary, "term", "left")
-               .groupBy("path", "unit").agg(F.sqrt(F.sum(F.pow(
-                   F.col("n") * F.coalesce("idf", F.lit(other)), F.lit(2)))).alias("length")))
-    dots = (bags.join(table, "term").groupBy("path", "unit", "licence")
-            .agg(F.sum(F.col("n") * F.col("idf") * F.col("w")).alias("dot")))
-    return (dots.join(lengths, ["path", "unit"])
-            .select("path", "licence", (F.col("dot") / F.col("length")).alias("score"))
+
+    def total(values: Column, of) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda acc, t: acc + of(t))
+
+    dots = []
+    for name, _ in templates:
+        weights = _lookup({t: w * value for licence, t, w, value in rows if licence == name})
+        dots.append(F.struct(
+            total(F.col("terms"), lambda t, w=weights: F.coalesce(w[t], F.lit(0.0))).alias("dot"),
+            F.lit(name).alias("licence")))
+    # No template can score more than all of a unit's terms at their best weight.
+    most: dict[str, float] = {}
+    for _, term, weight, value in rows:
+        most[term] = max(most.get(term, 0.0), weight * value)
+    best_weights = _lookup(most)
+    ceiling = total(F.col("terms"), lambda t: F.coalesce(best_weights[t], F.lit(0.0)))
+    # Counting every term once gives a lower bound of the length, which settles
+    # nearly all units before their terms are counted.
+    once = F.sqrt(total(F.array_distinct("terms"), lambda t: F.pow(
+        F.coalesce(idf[t], F.lit(other)), F.lit(2.0))))
+    length = F.sqrt(total(F.array_distinct("terms"), lambda t: F.pow(
+        F.coalesce(idf[t], F.lit(other))
+        * (F.size("terms") - F.size(F.array_remove("terms", t))), F.lit(2.0))))
+    # Filters are not moved below explode, so every unit is split only once.
+    return (units.select("path", F.explode(F.array(terms)).alias("terms"))
+            .where(F.arrays_overlap("terms", telling) & (ceiling >= once * least_score))
+            .withColumn("best", F.array_max(F.array(*dots)))
+            .where(F.col("best.dot") >= once * least_score)
+            .select("path", "best.licence", (F.col("best.dot") / length).alias("score"))
             .where(F.col("score") >= least_score)
             .groupBy("path").agg(F.max(F.struct("score", "licence")).alias("best"))
             .select("path", "best.licence", "best.score"))
