@@ -12,6 +12,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.llm.storage import stored
+
 # Licence notices as their publishers word them, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -126,7 +128,8 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     """
     rows = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     lines = rows.select("path", F.explode(F.split("text", "\n")).alias("line"))
-    own = _best_licence(lines.where("path is not null"), F.col("line"), templates, least_score)
+    own = stored(_best_licence(lines.where("path is not null"), F.col("line"), templates,
+                               least_score))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     kept = (own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("folder"))
             .agg(F.max(F.struct("score", "licence")).alias("from_folder")))
