@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.functions.lexical import lexical_kind, only_numeric_kinds
-from tablesift.operators.cell_audit import audit_cells
+from tablesift.operators.cell_audit import audit_cells, cell_issues, cell_profile
 from tablesift.operators.detect import pct as detect_pct
 from tablesift.session import join_path, list_names
 from tablesift.sources import uploads as up
@@ -87,17 +87,34 @@ def audit_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_upload_batch(spark, data_dir, files)
 
 
-def audit_upload_batch(spark: SparkSession, data_dir: str,
-                       files: DataFrame) -> DataFrame:
-    """Audit the accepted uploads among ``files`` (rows of upload_files)."""
+def upload_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finding of every accepted upload, per column and with examples."""
+    files, _ = _tables(spark, data_dir)
+    return cell_issues(accepted_cells(spark, data_dir, files))
+
+
+def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, counts and numeric statistics of every column of every accepted
+    upload."""
+    files, _ = _tables(spark, data_dir)
+    return cell_profile(accepted_cells(spark, data_dir, files))
+
+
+def accepted_cells(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
+    """Cells of the accepted uploads among ``files``, CSV and workbook alike."""
     _, sheet = _tables(spark, data_dir)
     sheet = sheet.join(files.select("file_id"), "file_id", "left_semi")
     screened = up.with_reason(up.split_uploads(files), sheet).where(F.col("accepted"))
     csv_cells = up.csv_cells(screened.where(F.col("format") == "csv"))
     books = screened.where(F.col("format") == "xlsx").select("file_id")
     book_cells = up.sheet_cells_table(sheet.join(books, "file_id", "left_semi"))
-    cells = up.csv_audit_cells(csv_cells).unionByName(up.workbook_audit_cells(book_cells))
-    audits = audit_cells(cells)
+    return up.csv_audit_cells(csv_cells).unionByName(up.workbook_audit_cells(book_cells))
+
+
+def audit_upload_batch(spark: SparkSession, data_dir: str,
+                       files: DataFrame) -> DataFrame:
+    """Audit the accepted uploads among ``files`` (rows of upload_files)."""
+    audits = audit_cells(accepted_cells(spark, data_dir, files))
     names = files.select("file_id", "file_name")
     return audits.join(names, "file_id").select(
         "file_id", "file_name", *[c for c in audits.columns if c != "file_id"])

@@ -234,7 +234,7 @@ def csv_audit_cells(cells: DataFrame) -> DataFrame:
     """
     numeric = F.col("dtype").isin("int64", "float64")
     return cells.select(
-        "file_id", "row_id", "ordinal", "value",
+        "file_id", "row_id", "ordinal", "column_name", "dtype", "value",
         F.when(numeric, F.col("value").cast("double")).alias("num"),
         numeric.alias("numeric"),
         F.when(F.col("dtype") == "object", F.col("value")).alias("pad_text"),
@@ -247,14 +247,22 @@ def workbook_audit_cells(cells: DataFrame) -> DataFrame:
     A column is numeric when all its present cells are int or float; str
     cells are checked for padding; stored kinds may mix.
     """
-    kinds = cells.where(F.col("value").isNotNull()).groupBy("file_id", "ordinal").agg(
-        F.count_if(~F.col("kind").isin("int", "float")).alias("__other"))
-    typed = cells.join(kinds, ["file_id", "ordinal"], "left")
-    numeric = F.coalesce(F.col("__other"), F.lit(0)) == 0
-    return typed.select(
-        "file_id", "row_id", "ordinal", "value",
-        F.when(numeric & F.col("value").isNotNull(),
-               F.col("value").try_cast("double")).alias("num"),
+    present, kind = F.col("value").isNotNull(), F.col("kind")
+    kinds = cells.groupBy("file_id", "ordinal").agg(
+        F.count_if(~present).alias("__miss"),
+        F.count_if(present & (kind != "int")).alias("__not_int"),
+        F.count_if(present & ~kind.isin("int", "float")).alias("__not_number"),
+        F.count_if(present & (kind != "bool")).alias("__not_bool"),
+        F.count_if(present & (kind != "datetime")).alias("__not_time"))
+    dtype = (F.when((F.col("__miss") == 0) & (F.col("__not_int") == 0), "int64")
+             .when(F.col("__not_number") == 0, "float64")
+             .when((F.col("__miss") == 0) & (F.col("__not_bool") == 0), "bool")
+             .when(F.col("__not_time") == 0, "datetime64")
+             .otherwise("object"))
+    numeric = F.col("__not_number") == 0
+    return cells.join(kinds, ["file_id", "ordinal"]).select(
+        "file_id", "row_id", "ordinal", "column_name", dtype.alias("dtype"), "value",
+        F.when(numeric & present, F.col("value").try_cast("double")).alias("num"),
         numeric.alias("numeric"),
-        F.when(F.col("kind") == "str", F.col("value")).alias("pad_text"),
+        F.when(kind == "str", F.col("value")).alias("pad_text"),
         F.col("kind"))
