@@ -75,7 +75,8 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     spark = df.sparkSession
     rows = numeric_as_double(df, spec)
     spec = AuditSpec.from_schema(rows.schema, spec.columns)
-    plans = materialize(plans)
+    # A plan for a group without rows has nothing to clean or to log.
+    plans = materialize(plans.join(rows.select(key).distinct(), key, "left_semi"))
     # Which actions occur at each step position: a few rows, read once, so
     # that each iteration computes only the statistics its steps need.
     positions = plans.select(F.posexplode("steps").alias("__k", "__s")).select(
@@ -165,9 +166,7 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                 spec, c, F.col("__mode")[_slot(spec, c)]))
             fill_text = fill_text.when(act == "fill_mode", mode_text)
         fence = act.isin("cap_outliers", "remove_outliers")
-        log = tagged.where(act.isNotNull()).groupBy(key).agg(
-            F.first("request_id").alias("request_id"),
-            F.first("__col").alias("column_name"), F.first("__act").alias("action"),
+        counts = tagged.groupBy(key).agg(
             F.max(F.col("__runs").cast("int")).alias("__ran"),
             F.count_if(F.col("__changed")).alias("affected"),
             F.first(fill_text, ignorenulls=True).alias("fill_value"),
@@ -175,7 +174,12 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
             F.first(F.when(fence, round_even(F.col("__hi"), 2)), ignorenulls=True).alias("upper_fence"),
             F.count(F.lit(1)).alias("rows_before"),
             F.count_if(~F.col("__removed")).alias("rows_after"))
-        logs.append(log.where(F.col("__ran") == 1).select(
+        # A group that an earlier step emptied still runs its steps, on no rows;
+        # only a mode has nothing to fill with there.
+        log = step.withColumnsRenamed({"__col": "column_name", "__act": "action"}).join(
+            counts, key, "left").fillna(0, ["affected", "rows_before", "rows_after"])
+        ran = F.coalesce(F.col("__ran") == 1, F.col("action") != "fill_mode")
+        logs.append(log.where(ran).select(
             key, "request_id", F.lit(k).alias("__k"), "column_name", "action",
             F.when(F.col("action") == "strip_whitespace", F.lit(None))
              .otherwise(F.col("affected")).cast("bigint").alias("affected"),

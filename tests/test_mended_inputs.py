@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from tablesift.functions.lexical import lexical_kind
 from tablesift.operators.advice import repair_options
+from tablesift.operators.batch_clean import clean_groups
+from tablesift.operators.spec import AuditSpec
 from tablesift.sources.reports import is_json_object, parse_reports
 from tablesift.sources.requests import parsable
 from tablesift.sources.uploads import split_body, unique_names
@@ -43,3 +45,20 @@ def test_finding_without_examples(spark):
     report = '{"inconsistencies": [{"column": "c", "count": 1, "examples": []}]}'
     df = spark.createDataFrame([("r", report)], "report_id string, report string")
     assert repair_options(parse_reports(df)).count() == 0
+
+
+def test_emptied_batch_logs_its_later_steps(spark):
+    rows = spark.createDataFrame([(1, 1, None, "a"), (1, 2, None, " b"), (2, 1, 5.0, "c")],
+                                 "batch_id bigint, line_no bigint, amount double, region string")
+    steps = [("amount", "drop_missing"), ("amount", "fill_mean"), ("region", "fill_mode"),
+             ("region", "strip_whitespace")]
+    plans = spark.createDataFrame(
+        [(1, 10, steps, True), (9, 11, steps, True)],
+        "batch_id bigint, request_id bigint, "
+        "steps array<struct<column_name string, action string>>, dedupe boolean")
+    result = clean_groups(rows, AuditSpec.from_schema(rows.schema, ["amount", "region"]), plans)
+    log = [(r.batch_id, r.step, r.action, r.affected, r.rows_before, r.rows_after)
+           for r in result.changes.orderBy("batch_id", "step").collect()]
+    assert log == [(1, 1, "drop_missing", 2, 2, 0), (1, 2, "fill_mean", 0, 0, 0),
+                   (1, 3, "strip_whitespace", None, 0, 0), (1, 4, "yes", 0, 0, 0)]
+    assert [r.batch_id for r in result.data.collect()] == [2]
