@@ -150,14 +150,16 @@ def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
                         F.explode("hashes").alias("value")))
     counts = shingles.groupBy("value").agg(F.count("*").alias("holders"))
     size = F.col("n")
+    first = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     rare = stored(
         shingles.join(counts, "value")
         .groupBy("set_key", "component", "n")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("all"))
-        .withColumn("prefix", F.slice("all", F.lit(1), (
-            size - F.ceil(size * percent / 100) + 1).cast("int"))["value"])
-        .select("set_key", "component", "n", "prefix", F.posexplode("prefix").alias("at", "value"))
-        .join(counts.where("holders > 1").select("value"), "value"))
+        .select("set_key", "component", "n",
+                F.filter(first, lambda e: e["holders"] > 1)["value"].alias("prefix"),
+                F.posexplode(first).alias("at", "e"))
+        .where("e.holders > 1")
+        .select("set_key", "component", "n", "prefix", "at", F.col("e.value").alias("value")))
     main = (rare.groupBy("value", "component").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                   F.count("*").alias("parts")).where("parts > 1"))
