@@ -36,7 +36,7 @@ from pyspark.sql.types import NumericType
 from tablesift.functions.text import strip_ws
 from tablesift.operators import detect
 from tablesift.operators.order import order_statistics
-from tablesift.operators.spec import AuditSpec
+from tablesift.operators.spec import AuditSpec, named
 
 ACTIONS = (
     "drop_missing", "fill_mean", "fill_median", "fill_mode",
@@ -62,7 +62,7 @@ def step_problem(spec: AuditSpec, column: str, action: str) -> str | None:
 
 def stripped(spec: AuditSpec, column: str) -> Column:
     """The column with white space stripped from its text."""
-    col = F.col(column)
+    col = named(column)
     if column in spec.cells:
         return F.when(col.isNull(), col).otherwise(F.struct(
             col["kind"].alias("kind"),
@@ -81,9 +81,10 @@ def remove_duplicates(df: DataFrame, spec: AuditSpec, order: Sequence[str],
     """
     keys = list(dict.fromkeys([*by, *spec.columns]))
     rest = [c for c in df.columns if c not in keys and c not in order]
-    kept = df.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("__keep"))
-    return kept.select(*[F.col(f"__keep.{c}").alias(c) if c not in keys
-                         else F.col(c) for c in df.columns])
+    kept = df.groupBy(*map(named, keys)).agg(
+        F.min(F.struct(*map(named, [*order, *rest]))).alias("__keep"))
+    return kept.select(*[F.col("__keep")[c].alias(c) if c not in keys
+                         else named(c) for c in df.columns])
 
 
 @dataclass
@@ -142,7 +143,7 @@ def whole_table_fences(df: DataFrame, spec: AuditSpec, column: str):
 def whole_table_median(df: DataFrame, spec: AuditSpec, column: str):
     values = detect.numeric_values(df, spec, columns=[column])
     return _scalar(order_statistics(values, ["__ord"], "__v", [0.5],
-                                    names=["median"]).select("median"))
+                                    names=["median"], few_groups=True).select("median"))
 
 
 def whole_table_mode(df: DataFrame, spec: AuditSpec, column: str):
@@ -160,7 +161,7 @@ def apply_step(df: DataFrame, spec: AuditSpec, column: str, action: str,
                step: int, rows_before: int, with_log: bool = True
                ) -> tuple[DataFrame, StepLog]:
     """Apply one valid step to a whole table."""
-    col = F.col(column)
+    col = named(column)
     miss = spec.missing(column)
     log = StepLog(step, column, action, None, rows_before=rows_before)
     if action == "drop_missing":

@@ -19,7 +19,7 @@ from tablesift.functions.lexical import only_numeric_kinds
 from tablesift.functions.numbers import round_even
 from tablesift.functions.text import is_padded
 from tablesift.operators.order import order_statistics
-from tablesift.operators.spec import AuditSpec
+from tablesift.operators.spec import AuditSpec, named
 from tablesift.session import join_stats, null_safe_join
 
 ROWS = "__rows"
@@ -124,7 +124,7 @@ def fences(values: DataFrame, by: Sequence[str] = (),
     if exact:
         q, sorted_values = order_statistics(values, [*by, "__ord"], "__v",
                                             [0.25, 0.75], names=["q1", "q3"],
-                                            with_sorted=True)
+                                            with_sorted=True, few_groups=not by)
     else:
         sketch = values.groupBy(*by, "__ord").agg(
             F.count(F.lit(1)).alias("n"),
@@ -152,7 +152,7 @@ def outlier_counts(values: DataFrame, fence_table: DataFrame,
                    by: Sequence[str] = ()) -> DataFrame:
     """Outliers per group and column: by..., __ord, n, ..., issue_count."""
     joined = join_stats(values, fence_table, [*by, "__ord"],
-                        null_safe=bool(by))
+                        null_safe=bool(by), bounded=not by)
     counts = joined.groupBy(*by, "__ord").agg(F.count_if(is_outside(
         F.col("__v"), F.col("lower_fence"), F.col("upper_fence"))).alias(
             "issue_count"))
@@ -180,7 +180,7 @@ def duplicate_counts(df: DataFrame, spec: AuditSpec,
     set of copies collapses on the map side.
     """
     keys = list(dict.fromkeys([*by, *spec.columns]))
-    sets = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
+    sets = df.groupBy(*map(named, keys)).agg(F.count(F.lit(1)).alias("__copies"))
     return sets.groupBy(*by).agg(
         F.sum(F.col("__copies") - 1).alias("total_duplicates"))
 
@@ -194,7 +194,7 @@ def kind_counts(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
     """
     parts = []
     for c in spec.kinded:
-        per_kind = df.where(F.col(c).isNotNull()).groupBy(
+        per_kind = df.where(named(c).isNotNull()).groupBy(
             *by, spec.kind_of(c).alias("__kind")).agg(
             F.count(F.lit(1)).alias("__n"),
             *([F.min(F.struct(*order)).alias("__first")] if order else []))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablesift.functions.numbers import round_even
 from tablesift.operators import detect
-from tablesift.operators.spec import AuditSpec
+from tablesift.operators.spec import AuditSpec, named
 from tablesift.session import join_stats
 
 MISSING_EXAMPLES = 5
@@ -63,7 +63,7 @@ def outlier_examples(df: DataFrame, spec: AuditSpec, fence_table: DataFrame,
     values = df.select(*order, F.explode(F.array(*entries)).alias("__e")).select(
         *order, "__e.*").where(F.col("__v").isNotNull())
     active = fence_table.where(F.col("n") > min_values)
-    joined = join_stats(values, active, ["__ord"])
+    joined = join_stats(values, active, ["__ord"], bounded=True)
     outside = joined.where(detect.is_outside(
         F.col("__v"), F.col("lower_fence"), F.col("upper_fence")))
     top = first_k(outside.select(*order, "__ord", "__v"), ["__ord"], order, k)
@@ -74,7 +74,7 @@ def outlier_examples(df: DataFrame, spec: AuditSpec, fence_table: DataFrame,
 
 
 def _equal_rows_window(spec: AuditSpec, order: Sequence[str]) -> Window:
-    return Window.partitionBy(*spec.columns).orderBy(*order)
+    return Window.partitionBy(*map(named, spec.columns)).orderBy(*order)
 
 
 def duplicate_examples(df: DataFrame, spec: AuditSpec, order: Sequence[str],
@@ -84,7 +84,7 @@ def duplicate_examples(df: DataFrame, spec: AuditSpec, order: Sequence[str],
     Within each set of equal rows only the first k + 1 positions can matter,
     so the set is cut there before the global top k.
     """
-    ranked = df.select(*order, *spec.columns).withColumn(
+    ranked = df.select(*order, *map(named, spec.columns)).withColumn(
         "__rn", F.row_number().over(_equal_rows_window(spec, order))).where(
         F.col("__rn") <= k + 1)
     repeats = ranked.where(F.col("__rn") > 1).select(*order)
@@ -97,7 +97,7 @@ def duplicate_examples(df: DataFrame, spec: AuditSpec, order: Sequence[str],
 def duplicate_groups(df: DataFrame, spec: AuditSpec,
                      order: Sequence[str]) -> DataFrame:
     """Each set of two or more equal rows with its first position and size."""
-    sets = df.groupBy(*spec.columns).agg(
+    sets = df.groupBy(*map(named, spec.columns)).agg(
         F.min(F.struct(*order)).alias("__first"),
         F.count(F.lit(1)).alias("copies"))
     return sets.where(F.col("copies") > 1).select(
@@ -105,6 +105,34 @@ def duplicate_groups(df: DataFrame, spec: AuditSpec,
         F.col("copies").cast("bigint").alias("copies"))
 
 
+def with_examples(issues: DataFrame, df: DataFrame, spec: AuditSpec,
+                  fence_table: DataFrame | None, order: Sequence[str]) -> DataFrame:
+    """Add ``examples`` (texts) to the findings of a whole table.
+
+    Missing cells are shown by their position, outliers by their value and mixed
+    types by the kinds in order of appearance; padded text has no examples.
+    """
+    shown = [missing_examples(df, spec, order).select(
+        F.lit("missing").alias("kind"), "column_name", "rank",
+        F.concat_ws(":", *order).alias("text"))]
+    if fence_table is not None:
+        shown.append(outlier_examples(df, spec, fence_table, order).select(
+            F.lit("outlier").alias("kind"), "column_name", "rank",
+            F.col("value").cast("string").alias("text")))
+    kinds = detect.kind_counts(df, spec, order=order) if spec.kinded else None
+    if kinds is not None:
+        shown.append(detect.mixed_type_issues(kinds, spec).select(
+            "kind", "column_name", F.posexplode("kinds").alias("rank", "text")))
+    rows = shown[0]
+    for more in shown[1:]:
+        rows = rows.unionByName(more)
+    lists = rows.groupBy("kind", "column_name").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "text"))),
+        lambda e: e["text"]).alias("examples"))
+    return issues.join(lists, ["kind", "column_name"], "left").withColumn(
+        "examples", F.coalesce("examples", F.array().cast("array<string>")))
+
+
 def preview(df: DataFrame, order: Sequence[str | Column], rows: int = 20
             ) -> DataFrame:
     """The first ``rows`` rows in ``order``."""

@@ -72,7 +72,8 @@ def number_rows(df: DataFrame, order: Sequence[str | Column],
     """
     s = sort_with_positions(df, keys, order)
     offsets = partition_offsets(s, keys)
-    joined = join_stats(s, offsets, [*keys, PART], null_safe=bool(keys))
+    joined = join_stats(s, offsets, [*keys, PART], null_safe=bool(keys),
+                        bounded=not keys)
     return joined.withColumn(
         name, F.col(POS) - F.col(FIRST) + F.col(OFFSET)
     ).drop(POS, PART, FIRST, COUNT, OFFSET)
@@ -92,7 +93,7 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float],
                      names: Sequence[str] | None = None,
-                     with_sorted: bool = False):
+                     with_sorted: bool = False, few_groups: bool = False):
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
@@ -104,6 +105,9 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     well, checkpointed and sorted, so a caller can make a second pass over
     them, counting values outside fences, say.
 
+    ``few_groups`` says that the number of groups does not grow with the data
+    (one per column, say); finding their ranks then shuffles nothing.
+
     Groups of every size take the same way: a range-partitioned sort, which
     cuts a large group over many tasks.
     """
@@ -113,12 +117,13 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         # Locating ranks joins on the keys; without one that join would be
         # a cross join.  Key a single series by a constant column instead.
         raise ValueError("order_statistics needs at least one key column")
-    result, sorted_values = _ranked_statistics(values, keys, value, probs, names)
+    result, sorted_values = _ranked_statistics(
+        values, keys, value, probs, names, few_groups)
     return (result, sorted_values) if with_sorted else result
 
 
 def _ranked_statistics(values: DataFrame, keys: list[str], value: str,
-                       probs: Sequence[float], names: list[str]):
+                       probs: Sequence[float], names: list[str], few_groups: bool):
     """Exact order statistics of every group by a range-partitioned sort."""
     s = sort_with_positions(values.select(*keys, value), keys, [value])
     offsets = partition_offsets(s, keys)
@@ -147,7 +152,7 @@ def _ranked_statistics(values: DataFrame, keys: list[str], value: str,
         (F.col("__lfirst") + F.col("__rank") - F.col("__loff")).alias(POS))
 
     picked = join_stats(s.select(POS, F.col(value).alias("__v")),
-                        wanted, [POS])
+                        wanted, [POS], bounded=few_groups)
     aggs = []
     for i, name in enumerate(names):
         is_p = F.col("__pr.__pi") == i

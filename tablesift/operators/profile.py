@@ -77,7 +77,7 @@ def numeric_profile(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
         F.avg("__v").alias("mean"), F.stddev_samp("__v").alias("std"),
         F.min("__v").alias("min"), F.max("__v").alias("max"))
     median = order_statistics(values, [*by, "__ord"], "__v", [0.5],
-                              names=["median"])
+                              names=["median"], few_groups=not by)
     stats = null_safe_join(moments, median.drop("n"), [*by, "__ord"])
     std = F.when(~F.isnan("std"), F.col("std"))
     return stats.select(
@@ -131,7 +131,8 @@ def histograms(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
     def edge(i):
         return F.col("__lo") + i * width
 
-    binned = join_stats(values, frame, [*by, "__ord"], null_safe=bool(by))
+    binned = join_stats(values, frame, [*by, "__ord"], null_safe=bool(by),
+                        bounded=not by)
     raw = F.floor((F.col("__v") - F.col("__lo"))
                   * (F.lit(float(bins)) / (F.col("__hi") - F.col("__lo"))))
     idx = F.least(raw, F.lit(bins - 1))

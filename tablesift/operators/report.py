@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.operators import detect, profile
+from tablesift.operators import detect, evidence, profile
 from tablesift.operators.audit import SUMMARY_COLUMNS, AuditParts
 from tablesift.session import join_path, list_names, null_safe_join
 
@@ -37,16 +38,22 @@ def report_id(source: Column, *keys: Column) -> Column:
 
 
 def build_reports(parts: AuditParts, df: DataFrame, source: Column | str,
-                  created_at: dt.datetime | None = None) -> DataFrame:
+                  created_at: dt.datetime | None = None,
+                  order: Sequence[str] = ()) -> DataFrame:
     """One nested report per ``parts.by`` group of ``df``.
 
     ``source`` names where the rows came from: a literal name, or a column
-    that is constant within each group (such as a batch's file name).
+    that is constant within each group (such as a batch's file name).  With the
+    columns that give the load ``order``, the report of a whole table also has
+    examples of its findings and the positions of the first repeated rows.
     """
     by = list(parts.by)
     created = created_at or run_time()
     summary = parts.summary()
     issues = parts.issues()
+    shown = bool(order) and not by
+    if shown:
+        issues = evidence.with_examples(issues, df, parts.spec, parts.fences, order)
     columns = profile.column_profile(df, parts.spec, by)
     numbers = profile.numeric_profile(df, parts.spec, by).withColumnRenamed(
         "__ord", "ordinal")
@@ -54,7 +61,8 @@ def build_reports(parts: AuditParts, df: DataFrame, source: Column | str,
 
     issue_arr = issues.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
         F.col("ordinal"), F.col("kind"), F.col("column_name"),
-        F.col("issue_count"), F.col("percentage")))).alias("issues"))
+        F.col("issue_count"), F.col("percentage"),
+        *(["examples"] if shown else [])))).alias("issues"))
     prof_arr = prof.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
         "ordinal", "column_name", "dtype", "non_null_count", "null_count",
         "unique_count", "mean", "std", "min", "max", "median"))).alias("profile"))
@@ -64,6 +72,11 @@ def build_reports(parts: AuditParts, df: DataFrame, source: Column | str,
     # as one group).
     merged = summary.unionByName(issue_arr, allowMissingColumns=True).unionByName(
         prof_arr, allowMissingColumns=True)
+    if shown:
+        repeats = evidence.duplicate_examples(df, parts.spec, order)
+        merged = merged.unionByName(repeats.agg(F.transform(
+            F.array_sort(F.collect_list(F.struct("rank", F.struct(*order).alias("at")))),
+            lambda e: e["at"]).alias("positions")), allowMissingColumns=True)
     fields = [c for c in merged.columns if c not in by]
     out = merged.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c)
                                     for c in fields])
@@ -78,8 +91,8 @@ def build_reports(parts: AuditParts, df: DataFrame, source: Column | str,
         F.coalesce(F.col("issues"), F.array()).alias("issues"),
         F.col("profile"),
         F.struct(F.col("duplicate_rows").alias("total"),
-                 detect.pct(F.col("duplicate_rows"), F.col("total_rows")).alias("percentage")
-                 ).alias("duplicates"))
+                 detect.pct(F.col("duplicate_rows"), F.col("total_rows")).alias("percentage"),
+                 *(["positions"] if shown else [])).alias("duplicates"))
 
 
 def reported_ids(spark: SparkSession, store_path: str) -> DataFrame | None:

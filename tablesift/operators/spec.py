@@ -28,6 +28,11 @@ def is_cell_type(dtype: DataType) -> bool:
             and isinstance(names.get("text"), StringType))
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 @dataclass(frozen=True)
 class AuditSpec:
     """The audited data columns of a table, in schema order.
@@ -94,8 +99,8 @@ class AuditSpec:
     def kind_of(self, name: str) -> Column:
         """A value's kind: a cell's stored kind, or the type a text spells."""
         if name in self.cells:
-            return F.col(name)["kind"]
-        return lexical_kind(F.col(name))
+            return named(name)["kind"]
+        return lexical_kind(named(name))
 
     @property
     def padded_checked(self) -> tuple[str, ...]:
@@ -103,11 +108,11 @@ class AuditSpec:
         return tuple(c for c in self.columns if c in self.text or c in self.cells)
 
     def missing(self, name: str) -> Column:
-        return is_missing(F.col(name), self.dtype(name))
+        return is_missing(named(name), self.dtype(name))
 
     def value(self, name: str) -> Column:
         """The column with NaN read as null."""
-        col = F.col(name)
+        col = named(name)
         if is_float_type(self.dtype(name)):
             return F.when(~F.isnan(col), col)
         return col
@@ -118,7 +123,7 @@ class AuditSpec:
 
     def text_of(self, name: str) -> Column:
         """The text checked for padding: the string, or a ``str`` cell's text."""
-        col = F.col(name)
+        col = named(name)
         if name in self.cells:
             return F.when(col["kind"] == "str", col["text"])
         return col

@@ -105,10 +105,8 @@ def missing_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five outlying values of each numeric column in load order."""
     df, spec = _load(spark, data_dir)
-    fences, values = detect.fences(detect.numeric_values(df, spec), with_sorted=True)
-    counts = detect.outlier_counts(values, fences)
-    active = counts.where(F.col("issue_count") > 0)
-    return evidence.outlier_examples(df, spec, active, list(INTAKE_ORDER))
+    fences = detect.fences(detect.numeric_values(df, spec))
+    return evidence.outlier_examples(df, spec, fences, list(INTAKE_ORDER))
 
 
 def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,15 +244,17 @@ INTAKE_SOURCE = "intake_rows"
 
 
 def intake_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All findings of the intake audit in one long table, in schema order."""
+    """All findings of the intake audit with examples, in schema order."""
     df, spec = _load(spark, data_dir)
-    return audit_parts(df, spec).issues().orderBy("ordinal", "kind").select(*ISSUE_COLUMNS)
+    parts = audit_parts(df, spec)
+    issues = evidence.with_examples(parts.issues(), df, spec, parts.fences, list(INTAKE_ORDER))
+    return issues.select(*ISSUE_COLUMNS, "examples").orderBy("ordinal", "kind")
 
 
 def intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake audit as one nested report record."""
     df, spec = _load(spark, data_dir)
-    return build_reports(audit_parts(df, spec), df, INTAKE_SOURCE)
+    return build_reports(audit_parts(df, spec), df, INTAKE_SOURCE, order=INTAKE_ORDER)
 
 
 def run_intake_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -270,6 +270,6 @@ def run_intake_audit(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         join_path(out_dir, "profile"))
     profile.histograms(df, spec).write.mode("overwrite").parquet(
         join_path(out_dir, "histogram"))
-    append_reports(spark, build_reports(parts, df, INTAKE_SOURCE),
+    append_reports(spark, build_reports(parts, df, INTAKE_SOURCE, order=INTAKE_ORDER),
                    join_path(out_dir, "reports"))
     return spark.read.parquet(join_path(out_dir, "summary"))

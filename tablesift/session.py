@@ -39,19 +39,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def join_stats(big: DataFrame, stats: DataFrame, keys: list[str],
-               how: str = "inner", null_safe: bool = False) -> DataFrame:
+               how: str = "inner", null_safe: bool = False,
+               bounded: bool = False) -> DataFrame:
     """Join a per-group statistics table to the rows it describes.
 
-    No broadcast is forced.  With adaptive execution (on by default) Spark
+    ``bounded`` statistics, which have one row per column or partition however
+    many rows there are, are broadcast, so the rows are not shuffled.  For
+    others no broadcast is forced.  With adaptive execution (on by default) Spark
     measures the statistics side once its shuffle stage has run and
     broadcasts it only if it is below ``spark.sql.adaptive.
     autoBroadcastJoinThreshold``; beyond that the sort-merge join stays,
     and a key partition much larger than the others (a hot group) is split
-    over several tasks by the skew-join rule.  For a whole-table audit the
-    statistics have one row per column; for a grouped audit they grow with
-    the number of groups, which is why the size is checked at run time.
+    over several tasks by the skew-join rule.  The statistics of a grouped
+    audit grow with the number of groups, which is why their size is checked at
+    run time.
     With ``null_safe`` a null key matches a null key.
     """
+    if bounded:
+        stats = F.broadcast(stats)
     if not null_safe:
         return big.join(stats, on=keys, how=how)
     return null_safe_join(big, stats, keys, how)
