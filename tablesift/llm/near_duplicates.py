@@ -117,9 +117,15 @@ def _pairs(a: Column, b: Column) -> list[Column]:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+    """The pairs (a, b) whose full sets reach the threshold.
+
+    Pairs are stored first: Spark then knows their size, and only sets that occur
+    in a pair need to be shuffled.
+    """
+    pairs = stored(pairs)
     one = sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("ha"))
-    two = sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("hb"))
+    two = (sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("hb"))
+           .join(pairs.select("b").distinct(), "b", "left_semi"))
     return (pairs.join(one, "a").join(two, "b")
             .where(_similar(F.col("ha"), F.col("hb"), percent)).select("a", "b"))
 
