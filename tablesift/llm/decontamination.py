@@ -1,8 +1,9 @@
 """Benchmark items that leaked into a corpus, exact, edited or paraphrased.
 
-Word n-grams of the items that are rare in the corpus are the seeds that bring
-a document and an item together; a Smith-Waterman alignment of the item with
-the passage around the seeds then says how much of it is there.
+The word n-grams of the items are the seeds that bring a document and an item
+together; a Smith-Waterman alignment of the item with the passage around the
+seeds then says how much of it is there.  All n-grams count: those that an
+edited copy keeps can be the most frequent ones, as exact copies hold them too.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tablesift.llm.hashing import text_slices, windows, words
@@ -101,12 +101,18 @@ def _documents_with_seeds(docs: DataFrame, bits: np.ndarray, size: int) -> DataF
     return docs.mapInArrow(run, schema)
 
 
-def _aligned(pairs: DataFrame) -> DataFrame:
+def _aligned(pairs: DataFrame, least_score: float) -> DataFrame:
+    def score(passage: np.ndarray, item: np.ndarray) -> float:
+        # No alignment matches more words than the passage has of the item.
+        if np.isin(item, passage).mean() < least_score:
+            return 0.0
+        return alignment_score(passage, item)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passages = [w for p in text_slices(batch.column("text")) for w in _word_lists(p)]
             items = [w for p in text_slices(batch.column("item_text")) for w in _word_lists(p)]
-            scores = [alignment_score(p[max(a, 0):b], i) for p, i, a, b in zip(
+            scores = [score(p[max(a, 0):b], i) for p, i, a, b in zip(
                 passages, items, batch.column("first").to_pylist(),
                 batch.column("last").to_pylist())]
             yield pa.RecordBatch.from_arrays(
@@ -129,24 +135,18 @@ def _leaks(docs: DataFrame, items: DataFrame, seed_words: int,
     found = stored(_documents_with_seeds(docs, _seed_filter(grams), seed_words))
 
     texts = found.select("text_key", "places", "codes").dropDuplicates(["text_key"])
-    hits = stored(texts.select("text_key", F.explode(F.arrays_zip("places", "codes")).alias("h"))
-                  .select("text_key", F.col("h.places").alias("at"), F.col("h.codes").alias("code")))
-    holders = hits.groupBy("code").agg(F.count_distinct("text_key").alias("holders"))
-    by_item = W.partitionBy("item_key")
-    seeds = (grams.join(holders, "code")
-             .withColumn("n", F.count("*").over(by_item))
-             .withColumn("rank", F.row_number().over(by_item.orderBy("holders", "place")))
-             .where(F.col("rank") * 2 <= F.col("n") + 1))
+    hits = (texts.select("text_key", F.explode(F.arrays_zip("places", "codes")).alias("h"))
+            .select("text_key", F.col("h.places").alias("at"), F.col("h.codes").alias("code")))
     # Seeds on one diagonal belong to one passage; half an item of drift is let in.
     begin = F.col("at") - F.col("place")
     half = F.greatest(F.floor(F.col("n_words") / 2), F.lit(1))
-    places = (hits.join(seeds, "code")
+    places = (hits.join(grams, "code")
               .groupBy("text_key", "item_key", F.floor(begin / F.col("n_words")).alias("band"))
               .agg(F.min(begin - half).cast("int").alias("first"),
                    F.max(begin + F.col("n_words") + half).cast("int").alias("last")))
     pairs = (places.join(found.select("text_key", "text").dropDuplicates(["text_key"]), "text_key")
              .join(distinct.withColumnRenamed("text", "item_text"), "item_key"))
-    leaks = (_aligned(pairs).where(F.col("score") >= least_score)
+    leaks = (_aligned(pairs, least_score).where(F.col("score") >= least_score)
              .groupBy("text_key", "item_key").agg(F.max("score").alias("score")))
     return found, leaks
 
@@ -164,9 +164,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     Returns the id columns of both and ``score``, the aligned share of the item,
     where it is at least ``least_score``.  Words are compared with A-Z
-    lower-cased.  Half of each item's n-grams, those in the fewest documents,
-    are its seeds.  Items of fewer than ``seed_words`` words, and null or empty
-    texts, match nothing.  Repeated rows repeat their results.
+    lower-cased.  A copy is found if it has ``seed_words`` words in a row of the
+    item.  Items of fewer than ``seed_words`` words, and null or empty texts,
+    match nothing.  Repeated rows repeat their results.
     """
     test = _keyed(items, item_id_column, item_text_column).toDF("item_id", "item_text", "item_key")
     found, leaks = _leaks(_keyed(docs, id_column, text_column), test, seed_words, least_score)

@@ -127,6 +127,15 @@ def test_leaks(spark):
     assert drop_leaks(docs, items).count() == len(ODD) + 1
 
 
+def test_edited_copy_beside_exact_ones_is_a_leak(spark):
+    item = sentence(7, 30)
+    edited = " ".join("changed" if k % 7 == 3 else w for k, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(1, item), (2, "again " + item), (3, edited)], DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    found = {r["doc_id"]: r["score"] for r in find_leaks(docs, items).collect()}
+    assert found == {1: 1.0, 2: 1.0, 3: pytest.approx(0.8)}
+
+
 def test_quality_ledger(spark):
     junk = "spam ham eggs ham spam " * 9
     ledger = quality_ledger(spark.createDataFrame(ODD + [(40, junk), (41, sentence(4, 40))], DOCS))
