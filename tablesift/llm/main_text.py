@@ -5,7 +5,8 @@ streams of a host are aligned one after another: what only some pages have
 becomes optional, what recurs in a row becomes a repeated group, and the texts
 become slots.  The resulting regular expression has no alternatives.  Matching
 it to a page tells which slot each text fills, and so whether it is article
-text.
+text.  Tags are aligned only with tags on the same side of the article's border,
+by the elements open in their own page, so a slot means the same in all pages.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 from ast import literal_eval
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -48,32 +50,76 @@ ARTICLE = ("article", "main")
 _LONGEST_GROUP = 8
 
 
+@dataclass
+class _Element:
+    """An element of a page; ``marked`` if its tag or a name puts it outside the article."""
+
+    name: str
+    parent: _Element | None = None
+    marked: bool = False
+    inside: bool = False
+    outside: bool = False
+
+
+def _label(elements: list[_Element]) -> None:
+    """Set ``inside`` and ``outside`` of elements in document order."""
+    root = next((a for a in ARTICLE if any(e.name == a for e in elements)), None)
+    for e in elements:
+        up = e.parent or e
+        e.inside = root is None or e.name == root or up.inside
+        e.outside = e.marked or up.outside or (root is None and e.name == "header")
+
+
 def page_stream(page: str) -> tuple[list[str], list[str]]:
     """Block tags of a page and the text after each, character references decoded.
 
-    A tag named or labelled as outside the article ends in ``!``.
+    A tag ends in ``=`` if the text after it belongs to the article.
     """
+    top = _Element("")
     tags, texts, at = ["page"], [""], 0
+    elements, stack, around = [top], [top], [top]
     for token in regex.finditer(_TOKEN, page):
         texts[-1] += page[at:token.start()]
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
-        outside = name in OUTSIDE or any(
-            word in OUTSIDE_NAMES for found in regex.findall(_NAMES, token[4] or "")
-            for word in regex.split(r"[^a-z]+", "".join(found).lower()))
-        if name in INLINE and not outside:
-            continue
         if name == "br":
             texts[-1] += " "
             continue
-        tags.append(token[2] + name + "!" * (outside and not token[2]))
+        if token[2]:
+            if any(e.name == name for e in stack):
+                while stack.pop().name != name:
+                    pass
+            elif name in INLINE:
+                continue
+            # An inline element ended within one of its kind.
+            if name in INLINE and stack[-1] is around[-1]:
+                continue
+        else:
+            named = any(
+                word in OUTSIDE_NAMES for found in regex.findall(_NAMES, token[4] or "")
+                for word in regex.split(r"[^a-z]+", "".join(found).lower()))
+            marked = named or name in OUTSIDE
+            if name in INLINE and not marked:
+                if stack[-1].name == name:
+                    stack.append(stack[-1])
+                continue
+            if name in OPEN_ENDED and stack[-1].name == name:
+                stack.pop()
+            if name not in VOID:
+                stack.append(_Element(name, stack[-1], marked))
+                elements.append(stack[-1])
+        tags.append(token[2] + name)
         texts.append("")
+        around.append(stack[-1])
     texts[-1] += page[at:]
+    texts = [" ".join(html.unescape(t).split()) for t in texts]
+    _label(elements)
     kept = [k for k, tag in enumerate(tags)
-            if not (tag[0] == "/" and tag[1:] in OPEN_ENDED and not texts[k].strip())]
-    return [tags[k] for k in kept], [" ".join(html.unescape(texts[k]).split()) for k in kept]
+            if texts[k] or not (tag[0] == "/" and tag[1:] in OPEN_ENDED)]
+    return ([tags[k] + "=" * (around[k].inside and not around[k].outside) for k in kept],
+            [texts[k] for k in kept])
 
 
 def folded(tags: list) -> tuple:
@@ -123,26 +169,12 @@ def wrapper_pattern(shapes: list[tuple]) -> str:
     wrapper = [(node, False) for node in shapes[0]]
     for shape in shapes[1:]:
         wrapper = aligned(wrapper, shape)
-    names = str([n for n, _ in wrapper])
-    root = next((a for a in ARTICLE if f"'{a}'" in names), None)
-    stack: list[str] = []
 
     def write(node) -> str:
         if isinstance(node, tuple):
             return f"(?:{''.join(write(n) for n in node[1:])})+"
-        name = node.strip("/!")
-        if node[0] == "/":
-            if name in [s.strip("!") for s in stack]:
-                while stack.pop().strip("!") != name:
-                    pass
-        elif name not in VOID:
-            if name in OPEN_ENDED and stack and stack[-1].strip("!") == name:
-                stack.pop()
-            stack.append(node)
-        inside = root is None or root in stack
-        outside = any(s[-1] == "!" for s in stack) or ("header" in stack and root is None)
         slot = f"{regex.escape(node)} "
-        return f"(?P<text>{slot})" if inside and not outside else f"(?:{slot})"
+        return f"(?P<text>{slot})" if node[-1] == "=" else f"(?:{slot})"
 
     return "".join(write(n) + "?" * optional if not isinstance(n, tuple) or not optional
                    else f"(?:{write(n)})?" for n, optional in wrapper)
@@ -155,7 +187,7 @@ def _compiled(pattern: str) -> regex.Pattern:
 
 def article_text(page: str, pattern: str | None) -> str:
     """Article blocks of a page, joined by spaces; a page that does not fit its
-    host's wrapper, or has no part of its article, gets one of its own."""
+    host's wrapper gets one of its own."""
     tags, texts = page_stream(page)
     line = "".join(f"{t} " for t in tags)
     found = None
@@ -164,7 +196,7 @@ def article_text(page: str, pattern: str | None) -> str:
             found = _compiled(pattern).fullmatch(line, timeout=2)
         except TimeoutError:
             found = None
-    if found is None or "text" not in found.re.groupindex or not found.spans("text"):
+    if found is None:
         found = regex.fullmatch(wrapper_pattern([tuple(tags)]), line)
     starts = {at for at, _ in found.spans("text")} if "text" in found.re.groupindex else set()
     out, at = [], 0

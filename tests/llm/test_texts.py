@@ -160,6 +160,19 @@ def test_main_text(spark):
         9: "", 10: "plain text"}
 
 
+def articles(spark, pages):
+    df = spark.createDataFrame([(k, "http://host.example/", p) for k, p in enumerate(pages)],
+                               "page_id int, url string, html string")
+    return [r["text"] for r in extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_main_text_where_pages_have_other_blocks_at_one_place(spark):
+    page = "<body><article><h1>Head</h1>{}<p>One</p><h2>Two</h2></article><div>End</div></body>"
+    blocks = ["<div class='ad'>Buy</div>", "<div>Plain</div>", "<p>A <a class=share>Share</a> b</p>"]
+    assert articles(spark, [page.format(b) for b in blocks]) == [
+        "Head One Two", "Head Plain One Two", "Head A b One Two"]
+
+
 def test_licences_of_files_and_folders(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"),
              ("a/b/d.py", "# Licensed under the Apache License, Version 2.0.\nx = 1"),
