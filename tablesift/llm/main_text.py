@@ -47,6 +47,10 @@ OUTSIDE_NAMES = frozenset(
     "navigation newsletter notice popup promo promotion related replies reply search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE = ("article", "main")
+# Elements whose class, id or role names describe the page, not a part beside the article.
+_FRAMES = frozenset(("html", "body", *ARTICLE))
+# Some sites put the whole page into one of these.
+_MAY_HOLD_ARTICLE = frozenset(("form", "object"))
 _LONGEST_GROUP = 8
 
 
@@ -57,13 +61,31 @@ class _Element:
     name: str
     parent: _Element | None = None
     marked: bool = False
+    marks: int = 0              # marked elements from here upwards
+    beside: bool = False        # in an element that never holds the article
     inside: bool = False
     outside: bool = False
 
 
-def _label(elements: list[_Element]) -> None:
-    """Set ``inside`` and ``outside`` of elements in document order."""
-    root = next((a for a in ARTICLE if any(e.name == a for e in elements)), None)
+def _label(elements: list[_Element], blocks: list[_Element]) -> None:
+    """Set ``inside`` and ``outside`` of elements in document order.
+
+    The article is the ``article`` or else ``main`` element in the fewest marked
+    ones, and what holds it is not outside.  ``blocks`` are the elements of the
+    texts, longest first: in a page without such an element that has all its
+    texts in marked ones, the longest text shows which of them hold the article.
+    """
+    roots = [e for e in elements if e.name in ARTICLE and not e.beside]
+    known = roots or [e for e in blocks if not e.beside]
+    least = min((e.marks for e in known), default=0)
+    known = [e for e in known if e.marks == least]
+    root = None
+    if roots:
+        root = next(a for a in ARTICLE if any(e.name == a for e in known))
+        known = [e for e in known if e.name == root]
+    for above in known[:None if roots else 1]:
+        while above is not None and above.marks:
+            above.marked, above.marks, above = False, 0, above.parent
     for e in elements:
         up = e.parent or e
         e.inside = root is None or e.name == root or up.inside
@@ -97,7 +119,7 @@ def page_stream(page: str) -> tuple[list[str], list[str]]:
             if name in INLINE and stack[-1] is around[-1]:
                 continue
         else:
-            named = any(
+            named = name not in _FRAMES and any(
                 word in OUTSIDE_NAMES for found in regex.findall(_NAMES, token[4] or "")
                 for word in regex.split(r"[^a-z]+", "".join(found).lower()))
             marked = named or name in OUTSIDE
@@ -105,17 +127,24 @@ def page_stream(page: str) -> tuple[list[str], list[str]]:
                 if stack[-1].name == name:
                     stack.append(stack[-1])
                 continue
+            if name == "body":              # the end tag of the head can be left out
+                stack = [e for e in stack if e.name not in ("head", "title")]
             if name in OPEN_ENDED and stack[-1].name == name:
                 stack.pop()
             if name not in VOID:
-                stack.append(_Element(name, stack[-1], marked))
+                up = stack[-1]
+                stack.append(_Element(
+                    name, up, marked, up.marks + marked,
+                    up.beside or name == "header"
+                    or (name in OUTSIDE and name not in _MAY_HOLD_ARTICLE)))
                 elements.append(stack[-1])
         tags.append(token[2] + name)
         texts.append("")
         around.append(stack[-1])
     texts[-1] += page[at:]
     texts = [" ".join(html.unescape(t).split()) for t in texts]
-    _label(elements)
+    order = sorted((k for k, text in enumerate(texts) if text), key=lambda k: -len(texts[k]))
+    _label(elements, [around[k] for k in order])
     kept = [k for k, tag in enumerate(tags)
             if texts[k] or not (tag[0] == "/" and tag[1:] in OPEN_ENDED)]
     return ([tags[k] + "=" * (around[k].inside and not around[k].outside) for k in kept],

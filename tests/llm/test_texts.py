@@ -173,6 +173,17 @@ def test_main_text_where_pages_have_other_blocks_at_one_place(spark):
         "Head One Two", "Head Plain One Two", "Head A b One Two"]
 
 
+def test_main_text_in_elements_named_after_their_surroundings(spark):
+    aside = "<div class='related'><article>Other</article></div><footer>End</footer>"
+    assert articles(spark, [
+        f"<body class='has-sidebar'><article><p>Text</article>{aside}</body>",
+        f"<body><article class='post comments-open'><p>Text</article>{aside}</body>",
+        f"<main class='no-sidebar'><p>Text<div class='comments'><article>No</article></div></main>{aside}",
+        f"<div class='with-sidebar'><article><p>Text</article><div class='sidebar'>{aside}</div></div>",
+        "<header>Site</header><div id='no-sidebar'><p>Text</div><footer>End</footer>",
+    ]) == ["Text"] * 5
+
+
 def test_licences_of_files_and_folders(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.py", "x = 1"),
              ("a/b/d.py", "# Licensed under the Apache License, Version 2.0.\nx = 1"),
