@@ -27,6 +27,72 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+    "Public License as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version.")
+_GNU_TITLE = (
+    "GNU {}General Public License Version {} Copyright (C) {} Free Software Foundation, Inc. {} "
+    "Everyone is permitted to copy and distribute verbatim copies of this license document, but "
+    "changing it is not allowed.")
+_FSF_ADDRESS = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    "provided that the following conditions are met: 1. Redistributions of source code must retain "
+    "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+    '"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED '
+    "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+# Standard headers and the openings of licence texts, which go over several lines:
+# by identifier, the number of words at the start that must be there as they are, and the text.
+PASSAGES = (
+    ("MIT", 4, "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+     'software and associated documentation files (the "Software"), to deal in the Software without '
+     "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+     "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+     "Software is furnished to do so, subject to the following conditions: The above copyright "
+     "notice and this permission notice shall be included in all copies or substantial portions of "
+     "the Software."),
+    ("Apache-2.0", 5, 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
+     "this file except in compliance with the License. You may obtain a copy of the License at "
+     "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", 2, "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS "
+     "AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions."),
+    ("GPL-3.0", 3, _GNU_HEADER.format("", 3)),
+    ("GPL-2.0", 3, _GNU_HEADER.format("", 2)),
+    ("GPL-1.0", 3, _GNU_HEADER.format("", 1)),
+    ("LGPL-3.0", 3, _GNU_HEADER.format("Lesser ", 3)),
+    ("LGPL-2.1", 3, _GNU_HEADER.format("Lesser ", 2.1)),
+    ("LGPL-2.0", 3, _GNU_HEADER.format("Library ", 2)),
+    ("GPL-3.0", 4, _GNU_TITLE.format("", "3, 29 June 2007", 2007, "http://fsf.org/")),
+    ("GPL-2.0", 4, _GNU_TITLE.format("", "2, June 1991", "1989, 1991", _FSF_ADDRESS)),
+    ("GPL-1.0", 4, _GNU_TITLE.format("", "1, February 1989", 1989, _FSF_ADDRESS)),
+    ("LGPL-3.0", 5, _GNU_TITLE.format("Lesser ", "3, 29 June 2007", 2007, "http://fsf.org/")),
+    ("LGPL-2.1", 5, _GNU_TITLE.format("Lesser ", "2.1, February 1999", "1991, 1999", _FSF_ADDRESS)),
+    ("LGPL-2.0", 5, _GNU_TITLE.format("Library ", "2, June 1991", 1991, _FSF_ADDRESS)),
+    ("BSD-2-Clause", 4, _BSD.format("")),
+    ("BSD-3-Clause", 4, _BSD.format(
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission. ")),
+    ("MPL-2.0", 5, "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+     "2.0. If a copy of the MPL was not distributed with this file, You can obtain one at "
+     "http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", 3, 'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each '
+     "individual or legal entity that creates, contributes to the creation of, or owns Covered "
+     "Software."),
+    *((f"CC-{code}-4.0", 3, f"Creative Commons {name} 4.0 International Public License By exercising the "
+       "Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+       f"of this Creative Commons {name} 4.0 International Public License")
+      for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                         ("BY-NC", "Attribution-NonCommercial"))),
+)
+# Every passage has one of these words.
+_PASSAGE_WORDS = "(?i)licen[cs]e|redistribution|hereby"
+_ID = r"\(?[A-Za-z0-9.+]+(?:-[A-Za-z0-9.+]+)*\)?"
+_SPDX = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{_ID})*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _SPLIT = r"[^a-z0-9.]+|\.(?![0-9])"
 
@@ -112,14 +178,59 @@ def _best_licence(units: DataFrame, unit: Column, templates: tuple, least_score:
             .select("path", "best.licence", "best.score"))
 
 
+def _best_passage(files: DataFrame, passages: tuple, least_score: float) -> DataFrame:
+    """Passages of the files' texts that resemble a template of several lines.
+
+    Line breaks and comment signs do not count.  Wherever a text has the first
+    words of a template, as many terms as the template has are compared.
+    """
+    rows, other = template_weights(tuple((str(k), text) for k, (_, _, text) in enumerate(passages)))
+    idf = _lookup({term: value for _, term, _, value in rows})
+    known = []
+    for k, (name, n_first, text) in enumerate(passages):
+        terms = _terms(text)
+        known.append(F.struct(
+            F.lit(name).alias("licence"), F.lit(f" {' '.join(terms[:n_first])} ").alias("first"),
+            F.lit(len(terms)).alias("size"),
+            _lookup({t: w * value for at, t, w, value in rows if at == str(k)}).alias("weights")))
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), f"(?:{_SPLIT})+", " "), F.lit(" "))
+    pieces = F.split("plain", F.concat(F.lit(r"\Q"), F.col("t.first"), F.lit(r"\E")))
+    terms = F.slice(F.split(F.trim(F.concat("t.first", "piece")), " "), F.lit(1), F.col("t.size"))
+    dot = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + F.coalesce(
+        F.col("t.weights")[t], F.lit(0.0)))
+    length = F.sqrt(F.aggregate(F.array_distinct("terms"), F.lit(0.0), lambda acc, t: acc + F.pow(
+        F.coalesce(idf[t], F.lit(other))
+        * (F.size("terms") - F.size(F.array_remove("terms", t))), F.lit(2.0))))
+    return (files.where(F.col("text").rlike(_PASSAGE_WORDS))
+            .select("path", F.explode(F.array(plain)).alias("plain"))
+            .select("path", "plain", F.explode(F.array(*known)).alias("t"))
+            .where(F.col("plain").contains(F.col("t.first")))
+            .select("path", "t", F.posexplode(pieces).alias("n", "piece")).where("n > 0")
+            .select("path", "t", F.explode(F.array(terms)).alias("terms"))
+            .select("path", "t.licence", (dot / length).alias("score"))
+            .where(F.col("score") >= least_score))
+
+
+def _identifiers(files: DataFrame) -> DataFrame:
+    """Licences that the files name by SPDX identifier, without "only" or "or later"."""
+    found = F.explode(F.regexp_extract_all("text", F.lit(_SPDX), F.lit(1)))
+    return (files.where(F.col("text").contains("SPDX-License-Identifier:"))
+            .select("path", found.alias("licence"))
+            .where(~F.col("licence").isin("NONE", "NOASSERTION"))
+            .select("path", F.regexp_replace("licence", r"(-only|-or-later|\+)(?![\w.-])", "")
+                    .alias("licence"), F.lit(1.0).alias("score")))
+
+
 def scan_licences(files: DataFrame, path_column: str = "path", text_column: str = "text",
-                  templates: tuple = TEMPLATES, least_score: float = 0.7) -> DataFrame:
+                  templates: tuple = TEMPLATES, passages: tuple = PASSAGES,
+                  least_score: float = 0.7) -> DataFrame:
     """Find the licence of every file.
 
-    Each line of a text is compared with the templates by the cosine of their
-    TF-IDF vectors.  A file without a notice of its own takes the licence of the
-    nearest directory above it that has a licence file (named LICENSE, COPYING
-    or NOTICE).  Ties go to the name that sorts last.
+    Each line of a text is compared with the templates, and its longer passages
+    with standard headers and licence texts, by the cosine of their TF-IDF
+    vectors; an SPDX identifier counts as it is.  A file without a notice of its
+    own takes the licence of the nearest directory above it that has a licence
+    file (named LICENSE, COPYING or NOTICE).  Ties go to the name that sorts last.
 
     Returns per row the path, ``licence`` and ``score`` (null if none applies)
     and ``origin``: ``own``, ``inherited`` or ``none``.  Null or empty texts have
@@ -127,9 +238,13 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     best notice found under it.
     """
     rows = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
-    lines = rows.select("path", F.explode(F.split("text", "\n")).alias("line"))
-    own = stored(_best_licence(lines.where("path is not null"), F.col("line"), templates,
-                               least_score))
+    named = rows.where("path is not null")
+    lines = named.select("path", F.explode(F.split("text", "\n")).alias("line"))
+    own = stored(
+        _best_licence(lines, F.col("line"), templates, least_score)
+        .unionByName(_best_passage(named, passages, least_score)).unionByName(_identifiers(named))
+        .groupBy("path").agg(F.max(F.struct("score", "licence")).alias("best"))
+        .select("path", "best.licence", "best.score"))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     kept = (own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("folder"))
             .agg(F.max(F.struct("score", "licence")).alias("from_folder")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablesift.llm.bpe import codec, decode_ids, encode_texts, rank_file, shared_ranks
 from tablesift.llm.decontamination import drop_leaks, find_leaks
 from tablesift.llm.language import identify_languages, train_language_model
-from tablesift.llm.licenses import scan_licences
+from tablesift.llm.licenses import PASSAGES, scan_licences
 from tablesift.llm.main_text import extract_main_text
 from tablesift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tablesift.llm.quality import ablations, quality_ledger
@@ -195,6 +195,30 @@ def test_licences_of_files_and_folders(spark):
         "f": (None, "none")}
 
 
+def test_standard_headers_and_licence_texts(spark):
+    gpl = """# Tool is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    bsd = dict((name, text) for name, _, text in PASSAGES if name.startswith("BSD"))
+    files = {
+        "GPL-3.0": gpl.format(3), "GPL-2.0": "This is free software.\n" + gpl.format(2) + "\nx = 1",
+        "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n"
+                    "                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software "
+                    "Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute "
+                    "verbatim copies\n of this license document, but changing it is not allowed.\n",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+                   " * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+                   " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "ISC": "/* SPDX-License-Identifier: ISC */", "AGPL-3.0": "# SPDX-License-Identifier: AGPL-3.0-or-later",
+        "MIT OR Apache-2.0": "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}",
+        **{name: "Copyright 2020 A\n\n" + text.replace(", ", ",\n * ") for name, text in bsd.items()}}
+    rows = [(f"{name}/LICENSE", text) for name, text in files.items()]
+    rows += [(f"{name}/src/a.py", "x = 1") for name in files]
+    found = scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_held_out_accuracy(spark):
     """Made-up texts: two languages, and insults that are spelt anew when held out."""
     tongues = {"en": "the thing that they think", "fr": "une fois que nous avons eu"}
