@@ -16,6 +16,7 @@ from tablesift.llm.storage import schema_with
 
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
+_DRAWS = 1_000_000_007
 
 
 @dataclass
@@ -27,20 +28,39 @@ class LanguageModel:
     bits: int
 
 
+def _rows_per_language(counts: list[int], max_rows: int) -> float:
+    """The most rows that each language may have for ``max_rows`` in all."""
+    left = max_rows
+    for k, n in enumerate(sorted(counts)):
+        share = left / (len(counts) - k)
+        if n > share:
+            return share
+        left -= n
+    return float("inf")
+
+
 def train_language_model(rows: DataFrame, text_column: str = "text",
                          language_column: str = "lang", max_rows: int = 20_000,
                          bits: int = 16) -> LanguageModel:
-    """Fit a model on about ``max_rows`` of the labelled rows, chosen by a hash
-    of their text; all rows are used if there are no more than that.
+    """Fit a model on about ``max_rows`` of the labelled rows, chosen per language
+    by a hash of their text; all rows are used if there are no more than that.
 
-    Rows without a language are left out.  Languages weigh the same however
+    Rows without a language or a letter are left out.  Every language of the
+    others is learned: rare ones keep all their rows and frequent ones share the
+    rest, with one text each at least.  Languages weigh the same however
     many rows they have.  The counts are summed in Spark; what reaches the
     driver is bounded by languages times buckets.
     """
-    known = rows.where(F.col(language_column).isNotNull()).select(
-        F.col(text_column).alias("text"), F.col(language_column).alias("language"))
-    share = max_rows / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * share)
+    known = (rows.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+             .select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
+             .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS))))
+    found = known.groupBy("language").agg(F.count("*").alias("n"), F.min("draw").alias("least")).collect()
+    most = _rows_per_language([r["n"] for r in found], max_rows)
+    limits = rows.sparkSession.createDataFrame(
+        [(r["language"], max(r["least"], int(_DRAWS * min(most / r["n"], 1)))) for r in found],
+        "language string, last bigint")
+    chosen = (known.join(F.broadcast(limits), "language").where("draw <= last")
+              .select("text", "language"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -240,6 +240,15 @@ def test_held_out_accuracy(spark):
     assert insult > 10 * clean and 0 < empty < 1
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(sentence(k, 5), "common") for k in range(600)]
+    rows += [(f"{sentence(k, 4)} rare", f"rare{k % 8}") for k in range(16)] + [(None, "rare0")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    for most in (40, 4):
+        assert train_language_model(docs, max_rows=most).languages == [
+            "common", *(f"rare{k}" for k in range(8))]
+
+
 def test_empty_tables(spark, ranks):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id int, text string")
