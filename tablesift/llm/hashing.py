@@ -25,6 +25,9 @@ _SHIFT = np.uint64(32)
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Bytes that separate terms: ASCII other than letters and digits.
+IS_MARK = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+
 
 def _symbols(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(
@@ -106,14 +109,12 @@ class Words:
     borders: np.ndarray     # int64, rows + 1 offsets into the word arrays
 
 
-def words(part: TextSlice, lower: bool = True) -> Words:
-    """Words of every row, hashed; ``lower`` folds A-Z to a-z first."""
+def word_spans(part: TextSlice, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word, a run of bytes that ``apart`` doesn't mark."""
     data, n = part.data, len(part.data)
     if n == 0:
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none.astype(np.uint64),
-                     np.zeros(part.rows + 1, np.int64))
-    inside = ~IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~apart[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -121,8 +122,15 @@ def words(part: TextSlice, lower: bool = True) -> Words:
     cuts = cuts[(cuts > 0) & (cuts < n)]
     begins[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
-    start = np.flatnonzero(begins)
-    end = np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def words(part: TextSlice, lower: bool = True, apart: np.ndarray = IS_SPACE) -> Words:
+    """Words of every row, hashed; ``lower`` folds A-Z to a-z first."""
+    data, n = part.data, len(part.data)
+    start, end = word_spans(part, apart)
+    if n == 0:
+        return Words(start, end, start.astype(np.uint64), np.zeros(part.rows + 1, np.int64))
     power, inverse = _powers(max(int(n).bit_length(), 20))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWERED if lower else _CASED)[data] * power[:n], out=total[1:])

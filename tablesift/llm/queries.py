@@ -12,12 +12,17 @@ from tablesift.llm.main_text import extract_main_text
 from tablesift.llm.near_duplicates import near_duplicate_groups
 from tablesift.llm.quality import fails, quality_ledger
 from tablesift.llm.repeated_spans import without_repeats
+from tablesift.llm.resampling import resample
+from tablesift.llm.search import best_documents
 from tablesift.llm.token_counts import count_section_tokens
 from tablesift.llm.toxicity import held_out, score_toxicity, train_toxicity_model
+from tablesift.llm.url_filter import judge_urls
 from tablesift.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.3
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = held_out(F.col("doc_id"), parts=3, part=1)
     found = identify_languages(docs, train_language_model(docs.where(~apart)))
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rule or by its path template."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return best_documents(read_table(spark, data_dir, "documents"),
+                          read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark."""
+    return resample(read_table(spark, data_dir, "documents"),
+                    read_table(spark, data_dir, "benchmark"))
