@@ -138,9 +138,8 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
     fence_table = counts = None
     if spec.numeric:
         values = detect.numeric_values(df, spec, by)
-        fence_table, sorted_values = detect.fences(values, by, with_sorted=True,
-                                                   exact=exact)
-        counts = detect.outlier_counts(sorted_values, fence_table, by)
+        fence_table = detect.fences(values, by, exact=exact)
+        counts = detect.outlier_counts(values, fence_table, by)
     dups = detect.duplicate_counts(df, spec, by)
     kinds = detect.kind_counts(df, spec, by) if spec.kinded else None
     return AuditParts(spec, by, base, fence_table, counts, dups, kinds,

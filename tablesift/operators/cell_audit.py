@@ -4,13 +4,13 @@ Uploaded files each have their own columns, so they are audited from a long
 table with one row per (file, data row, column) instead of one wide schema.
 The input needs these columns:
 
-    <key>, row_id, ordinal, value (text, null when missing),
+    <key>, row_id, ordinal, dtype, value (text, null when missing),
     num        - the value as double in numeric columns, else null,
     numeric    - whether the cell's column is numeric,
     pad_text   - the text checked for padding, else null,
     kind       - the cell's stored kind where kinds can mix, else null;
 
-the findings and the profile per column also need column_name and dtype.
+the findings and the profile per column also need column_name.
 
 Every statistic is a grouped aggregate over (file, column) or (file, row),
 so any number of files is audited in one job, and a large file is spread
@@ -40,13 +40,22 @@ def mixed_kinds(kinds: Column) -> Column:
     return (F.size(kinds) > 1) & ~only_numeric_kinds(kinds)
 
 
-def _row_contents(cells: DataFrame, key: str) -> DataFrame:
-    """Each row's cells as one comparable value, numbers compared as numbers."""
+def cell_content() -> Column:
+    """What makes two cells of a column equal: the number in numeric columns,
+    else kind and exact text.
+
+    Doubles merge neighbouring large whole numbers, so int64 keeps the digits too.
+    """
+    return F.struct(
+        "num", F.when(F.col("dtype") == "int64", F.col("value").try_cast("decimal(38,0)")).alias("whole"),
+        F.when(~F.col("numeric"), F.col("kind")).alias("kind"),
+        F.when(~F.col("numeric"), F.col("value")).alias("text"))
+
+
+def row_contents(cells: DataFrame, key: str) -> DataFrame:
+    """Each row's cells as one comparable value, ``__sig``."""
     return cells.groupBy(key, "row_id").agg(F.array_sort(F.collect_list(
-        F.struct("ordinal", "num",
-                 F.when(~F.col("numeric"), F.col("kind")).alias("kind"),
-                 F.when(~F.col("numeric"), F.col("value")).alias("value"))
-    )).alias("__sig"))
+        F.struct("ordinal", cell_content().alias("content")))).alias("__sig"))
 
 
 def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:
@@ -71,12 +80,12 @@ def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:
 
     values = cells.where(F.col("numeric") & F.col("num").isNotNull()).select(
         key, F.col("ordinal").alias("__ord"), F.col("num").alias("__v"))
-    fences, sorted_values = detect.fences(values, [key], with_sorted=True)
+    fences = detect.fences(values, [key])
     counts = detect.outlier_counts(
-        sorted_values, fences.where(F.col("n") > MIN_OUTLIER_VALUES), [key])
+        values, fences.where(F.col("n") > MIN_OUTLIER_VALUES), [key])
     outliers = counts.groupBy(key).agg(F.sum("issue_count").alias("outlier_cells"))
 
-    dups = _row_contents(cells, key).groupBy(key, "__sig").agg(F.count(F.lit(1)).alias("__c")).groupBy(
+    dups = row_contents(cells, key).groupBy(key, "__sig").agg(F.count(F.lit(1)).alias("__c")).groupBy(
         key).agg(F.sum(F.col("__c") - 1).alias("duplicate_rows"))
 
     out = per_table.join(outliers, key, "left").join(dups, key, "left")
@@ -157,7 +166,7 @@ def cell_issues(cells: DataFrame, key: str = "file_id") -> DataFrame:
     mixed = mixed.where(mixed_kinds(F.col("__kinds"))).join(columns, column)
 
     # Only the first places within a set of equal rows can be examples.
-    contents = _row_contents(cells, key)
+    contents = row_contents(cells, key)
     copy = F.row_number().over(Window.partitionBy(key, "__sig").orderBy("row_id"))
     repeats = contents.withColumn("__copy", copy).where(
         F.col("__copy").between(2, DUPLICATE_EXAMPLES + 1)).withColumn("num", F.lit(None))
@@ -190,11 +199,8 @@ def cell_profile(cells: DataFrame, key: str = "file_id") -> DataFrame:
     """
     cells = materialize(cells)
     column = [key, "ordinal"]
-    # Doubles merge neighbouring large whole numbers, so int64 keeps the digits too.
-    value = F.struct(
-        "num", F.when(F.col("dtype") == "int64", F.col("value").try_cast("decimal(38,0)")),
-        F.when(~F.col("numeric"), F.col("kind")), F.when(~F.col("numeric"), F.col("value")))
-    distinct = cells.where("value is not null").select(*column, value.alias("__value")).distinct()
+    distinct = cells.where("value is not null").select(
+        *column, cell_content().alias("__value")).distinct()
     unique = distinct.groupBy(*column).agg(F.count(F.lit(1)).alias("__unique"))
     counts = cells.groupBy(*column).agg(
         F.first("column_name").alias("column_name"), F.first("dtype").alias("dtype"),

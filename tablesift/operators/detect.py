@@ -111,32 +111,27 @@ def numeric_values(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
 
 
 def fences(values: DataFrame, by: Sequence[str] = (),
-           k: float = IQR_FACTOR, with_sorted: bool = False,
-           exact: bool = True, accuracy: int = 10_000):
+           k: float = IQR_FACTOR, exact: bool = True,
+           accuracy: int = 10_000) -> DataFrame:
     """Interpolated quartiles and Tukey fences per group and column.
 
-    Returns by..., __ord, n, q1, q3, lower_fence, upper_fence; with
-    ``with_sorted`` also the values for a second pass (checkpointed and
-    sorted when the exact range sort ran).  With ``exact=False`` the
-    quartiles come from a bounded-memory sketch whose rank error is at most
-    n / ``accuracy``.
+    Returns by..., __ord, n, q1, q3, lower_fence, upper_fence.  With
+    ``exact=False`` the quartiles come from a bounded-memory sketch whose rank
+    error is at most n / ``accuracy``.
     """
     if exact:
-        q, sorted_values = order_statistics(values, [*by, "__ord"], "__v",
-                                            [0.25, 0.75], names=["q1", "q3"],
-                                            with_sorted=True, few_groups=not by)
+        q = order_statistics(values, [*by, "__ord"], "__v", [0.25, 0.75],
+                             names=["q1", "q3"], few_groups=not by)
     else:
         sketch = values.groupBy(*by, "__ord").agg(
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("__v", [0.25, 0.75], accuracy).alias("__q"))
         q = sketch.select(*by, "__ord", "n", F.col("__q")[0].alias("q1"),
                           F.col("__q")[1].alias("q3"))
-        sorted_values = values
     iqr = F.col("q3") - F.col("q1")
-    out = q.select(*by, "__ord", "n", "q1", "q3",
-                   (F.col("q1") - iqr * k).alias("lower_fence"),
-                   (F.col("q3") + iqr * k).alias("upper_fence"))
-    return (out, sorted_values) if with_sorted else out
+    return q.select(*by, "__ord", "n", "q1", "q3",
+                    (F.col("q1") - iqr * k).alias("lower_fence"),
+                    (F.col("q3") + iqr * k).alias("upper_fence"))
 
 
 def is_outside(v, lower, upper):

@@ -1,14 +1,16 @@
 """Positions in a total order, computed without a single-task window.
 
-Two jobs need exact ranks: numbering rows in load order and exact quantiles
-(quartiles, medians).  A window without ``partitionBy`` would sort everything
-in one task, and a window per group puts a hot group into one task.  Instead
-the rows are range-partitioned on (keys, order) - Spark samples the data, so a
-group holding a third of all rows is cut across many partitions - sorted
-within each partition, and tagged with their position in the partition.  A
-small table of per-partition counts then gives every partition its offset
-inside each group.  The sorted data is checkpointed so that every later read
-sees the same partitions.
+Rows are numbered in load order by a range-partitioned sort.  A window without
+``partitionBy`` would sort everything in one task, and a window per group puts a
+hot group into one task.  Instead the rows are range-partitioned on (keys, order)
+- Spark samples the data, so a group holding a third of all rows is cut across
+many partitions - sorted within each partition, and tagged with their position in
+the partition.  A small table of per-partition counts then gives every partition
+its offset inside each group.  The sorted data is checkpointed so that every later
+read sees the same partitions.
+
+Exact quantiles (quartiles, medians) need no sort of all values: see
+``order_statistics``.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesift.session import join_stats, materialize
+from tablesift.session import join_stats, materialize, stored
 
 POS = "__pos"
 PART = "__part"
@@ -30,6 +32,11 @@ OFFSET = "__offset"
 # and the row's place within the partition in the lower 33 bits.
 _PARTITION_SHIFT = 33
 
+# Quantile sketches are off by at most 1 / ACCURACY of a group's values.
+ACCURACY = 2000
+# How far from a probability its bracket may end, as shares of the group.
+REACH = tuple(4.0**k / ACCURACY for k in range(1, 7))
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -90,81 +97,107 @@ def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
             .otherwise(lo + (hi - lo) * frac))
 
 
+def _brackets(values: DataFrame, keys: list[str], value: str,
+              probs: Sequence[float]) -> DataFrame:
+    """Per key group: ``__n`` values, and for probability i a range from ``__lo{i}``
+    to ``__hi{i}`` that certainly holds the two order statistics around it.
+
+    The ends are sketched quantiles to both sides of the probability.  Their
+    distance covers the sketch's error and two ranks more, so it is wider in small
+    groups; the widest ends are the group's least and greatest value.
+    """
+    asked = [min(max(p + side * r, 0.0), 1.0) for p in probs for side in (-1, 1) for r in REACH]
+    width = F.expr(f"least({len(REACH) - 1}, size(filter(array({', '.join(map(repr, REACH))}), "
+                   f"r -> __n * (r - {2 / ACCURACY}) < 2)))")
+    return values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(value, asked, ACCURACY).alias("__ends"),
+    ).withColumn("__width", width).select(*keys, "__n", *[
+        F.expr(f"__ends[{place * len(REACH)} + __width]").alias(f"__{'lo' if place % 2 == 0 else 'hi'}{place // 2}")
+        for place in range(2 * len(probs))])
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over a group's earlier rows, without one task per
+    group: the rows are cut into ranges, and each range starts from the sum of
+    those before it."""
+    parts = materialize(df.repartitionByRange(_partitions(df), *keys, *order)
+                        .withColumn(PART, F.spark_partition_id()))
+    before = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy(*keys, PART).agg(F.sum(amount).alias(COUNT)).select(
+        *keys, PART, F.coalesce(F.sum(COUNT).over(before), F.lit(0)).alias(OFFSET))
+    within = Window.partitionBy(*keys, PART).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    summed = parts.withColumn(name, F.coalesce(F.sum(amount).over(within), F.lit(0)))
+    return (join_stats(summed, offsets, [*keys, PART], null_safe=True)
+            .withColumn(name, F.col(name) + F.col(OFFSET)).drop(PART, OFFSET))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str], name: str = "previous") -> DataFrame:
+    """Add the ``columns`` of the row before, within ``keys`` and by ``order``, as
+    the struct ``name``; null for the first row.
+
+    ``lag`` would put each group into one task.  Here the rows are cut into ranges,
+    and the last row of each range is carried to the group's next one.
+    """
+    parts = materialize(df.repartitionByRange(_partitions(df), *keys, *order)
+                        .withColumn(PART, F.spark_partition_id()))
+    row = F.struct(*columns)
+    earlier = Window.partitionBy(*keys).orderBy(PART)
+    carried = (parts.groupBy(*keys, PART).agg(F.max_by(row, F.struct(*order)).alias("__last"))
+               .select(*keys, PART, F.lag("__last").over(earlier).alias("__carried")))
+    within = Window.partitionBy(*keys, PART).orderBy(*order)
+    return (join_stats(parts.withColumn(name, F.lag(row).over(within)), carried, [*keys, PART],
+                       null_safe=True)
+            .withColumn(name, F.coalesce(name, "__carried")).drop(PART, "__carried"))
+
+
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
-                     probs: Sequence[float],
-                     names: Sequence[str] | None = None,
-                     with_sorted: bool = False, few_groups: bool = False):
+                     probs: Sequence[float], names: Sequence[str] | None = None,
+                     few_groups: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
     sits at 0-based rank (n-1)*p of the sorted values.  The result has the
     keys, ``n`` and one column per probability; groups without values are
-    absent.  Only the rows at the wanted ranks leave the sorted data.
+    absent.
 
-    With ``with_sorted`` the values (keys and ``value``) are returned as
-    well, checkpointed and sorted, so a caller can make a second pass over
-    them, counting values outside fences, say.
+    A sketch brackets every wanted rank.  A second pass counts what lies outside
+    the brackets and keeps only the distinct values within them, which are a few
+    thousandths of a large group; these alone are sorted.  ``values`` is read
+    twice, and neither sorted nor stored.
 
     ``few_groups`` says that the number of groups does not grow with the data
-    (one per column, say); finding their ranks then shuffles nothing.
-
-    Groups of every size take the same way: a range-partitioned sort, which
-    cuts a large group over many tasks.
+    (one per column, say); the brackets are then broadcast.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
     if not keys:
-        # Locating ranks joins on the keys; without one that join would be
-        # a cross join.  Key a single series by a constant column instead.
+        # Brackets are joined on the keys; without one that join would be a cross
+        # join.  Key a single series by a constant column instead.
         raise ValueError("order_statistics needs at least one key column")
-    result, sorted_values = _ranked_statistics(
-        values, keys, value, probs, names, few_groups)
-    return (result, sorted_values) if with_sorted else result
-
-
-def _ranked_statistics(values: DataFrame, keys: list[str], value: str,
-                       probs: Sequence[float], names: list[str], few_groups: bool):
-    """Exact order statistics of every group by a range-partitioned sort."""
-    s = sort_with_positions(values.select(*keys, value), keys, [value])
-    offsets = partition_offsets(s, keys)
-
-    totals = offsets.groupBy(*keys).agg(F.sum(COUNT).alias("n"))
-    prob_rows = F.array(*[
-        F.struct(F.lit(i).alias("__pi"), F.lit(float(p)).alias("__p"))
-        for i, p in enumerate(probs)])
-    targets = (totals
-               .withColumn("__pr", F.explode(prob_rows))
-               .withColumn("__at", (F.col("n") - 1) * F.col("__pr.__p"))
-               .withColumn("__lo", F.floor("__at"))
-               .withColumn("__rank", F.explode(F.array_distinct(
-                   F.array(F.col("__lo"), F.ceil("__at"))))))
-
-    located = offsets.select(
-        *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)],
-        F.col(FIRST).alias("__lfirst"), F.col(COUNT).alias("__lcnt"),
-        F.col(OFFSET).alias("__loff"))
-    cond = ((F.col("__rank") >= F.col("__loff"))
-            & (F.col("__rank") < F.col("__loff") + F.col("__lcnt")))
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__key{i}"))
-    wanted = targets.join(located, on=cond, how="inner").select(
-        *keys, "n", "__pr", "__at", "__lo", "__rank",
-        (F.col("__lfirst") + F.col("__rank") - F.col("__loff")).alias(POS))
-
-    picked = join_stats(s.select(POS, F.col(value).alias("__v")),
-                        wanted, [POS], bounded=few_groups)
-    aggs = []
-    for i, name in enumerate(names):
-        is_p = F.col("__pr.__pi") == i
-        lo = F.max(F.when(is_p & (F.col("__rank") == F.col("__lo")), F.col("__v")))
-        hi = F.max(F.when(is_p & (F.col("__rank") != F.col("__lo")), F.col("__v")))
-        frac = F.max(F.when(is_p, F.col("__at") - F.col("__lo")))
-        aggs += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"), frac.alias(f"__f{i}")]
-    grouped = picked.groupBy(*keys, "n").agg(*aggs)
-    result = grouped.select(
-        *keys, "n",
-        *[_interpolate(F.col(f"__lo{i}"),
-                       F.coalesce(F.col(f"__hi{i}"), F.col(f"__lo{i}")),
-                       F.col(f"__f{i}")).alias(name)
-          for i, name in enumerate(names)])
-    return result, s.select(*keys, value)
+    brackets = stored(_brackets(values, keys, value, probs))
+    near = join_stats(values.select(*keys, F.col(value).alias("__at")), brackets, keys,
+                      null_safe=True, bounded=few_groups)
+    inside = " or ".join(f"__at between __lo{i} and __hi{i}" for i in range(len(probs)))
+    # Values outside count as a lump right after the bracket below them, if any.
+    below = ", ".join(f"if(__hi{i} < __at, __hi{i}, null)" for i in range(len(probs)))
+    counted = stored(near.selectExpr(
+        *[f"`{k}`" for k in keys], "__n", f"not ({inside}) as __lump",
+        f"if({inside}, __at, array_max(array({below}))) as __at")
+        .groupBy(*keys, "__n", "__at", "__lump").agg(F.count(F.lit(1)).alias("__same")))
+    ranked = running_totals(counted, keys, ["__at", "__lump"], "__same", "__first")
+
+    def value_at(rank: str) -> Column:
+        return F.expr(f"max(if(not __lump and {rank} between __first and __first + __same - 1, "
+                      "__at, null))")
+
+    ranks = [f"(__n - 1) * {float(p)!r}D" for p in probs]
+    found = ranked.groupBy(*keys, "__n").agg(
+        *[value_at(f"floor({r})").alias(f"__lo{i}") for i, r in enumerate(ranks)],
+        *[value_at(f"ceil({r})").alias(f"__hi{i}") for i, r in enumerate(ranks)])
+    return found.select(*keys, F.col("__n").alias("n"), *[
+        _interpolate(F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.expr(f"{r} - floor({r})")).alias(name)
+        for i, (r, name) in enumerate(zip(ranks, names))])

@@ -66,8 +66,8 @@ def outliers_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences and outlier counts per batch and numeric column (n > 3)."""
     df, spec = _load(spark, data_dir)
     by = ["batch_id"]
-    fences, values = detect.fences(detect.numeric_values(df, spec, by), by,
-                                   with_sorted=True)
+    values = detect.numeric_values(df, spec, by)
+    fences = detect.fences(values, by)
     counts = detect.outlier_counts(values, fences.where(F.col("n") > 3), by)
     name = F.element_at(F.array(*[F.lit(c) for c in spec.columns]),
                         F.col("__ord") + 1)

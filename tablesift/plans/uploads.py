@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tablesift.functions.lexical import lexical_kind, only_numeric_kinds
 from tablesift.operators.cell_audit import audit_cells, cell_issues, cell_profile
+from tablesift.operators.cell_clean import clean_cells
 from tablesift.operators.detect import pct as detect_pct
 from tablesift.session import join_path, list_names
 from tablesift.sources import uploads as up
+from tablesift.sources.csv_export import write_cell_tables
 from tablesift.sources.tables import read_table
 
 
@@ -100,6 +102,28 @@ def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_profile(accepted_cells(spark, data_dir, files))
 
 
+def clean_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted upload cleaned as its own table: missing numbers filled with
+    the column's median, text stripped, repeated rows dropped."""
+    return _cleaned_uploads(spark, data_dir).select(
+        "file_id", "row_id", "ordinal", "column_name", F.col("num").alias("number"),
+        F.when(~F.col("numeric"), F.col("value")).alias("text"))
+
+
+def write_cleaned_uploads(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every cleaned upload under ``out_dir`` as a CSV file with its own
+    header, in a folder named by its file_id.  The uploads are only read."""
+    # Whole numbers keep their digits, which a double may not hold.
+    text = F.when(F.col("dtype") == "int64", F.col("value")).when(
+        F.col("numeric"), F.col("num").cast("string")).otherwise(F.col("value"))
+    write_cell_tables(_cleaned_uploads(spark, data_dir).withColumn("text", text), out_dir)
+
+
+def _cleaned_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, _ = _tables(spark, data_dir)
+    return clean_cells(accepted_cells(spark, data_dir, files))
+
+
 def accepted_cells(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
     """Cells of the accepted uploads among ``files``, CSV and workbook alike."""
     _, sheet = _tables(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType, TimestampNTZType, TimestampType
 
@@ -45,6 +45,32 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def csv_field(text: Column) -> Column:
+    """A text as a CSV field: missing as nothing, an empty text as \"\"."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    plain = (text != "") & ~text.rlike('[",\r\n]')
+    return F.when(text.isNull(), "").when(plain, text).otherwise(quoted)
+
+
+def write_cell_tables(cells: DataFrame, path: str, key: str = "file_id") -> str:
+    """Write tables held as long cells as CSV, one folder and file per ``key``.
+
+    ``cells`` has ``key``, row_id, ordinal, column_name and ``text``.  Every file
+    starts with its own header; rows follow by row_id.  A file is written by one
+    task, which streams its sorted rows.
+    """
+    header = cells.groupBy(key, "ordinal").agg(F.first("column_name").alias("text")).select(
+        key, F.lit(-1).cast("bigint").alias("row_id"), "ordinal", "text")
+    fields = cells.select(key, "row_id", "ordinal", "text").unionByName(header)
+    lines = fields.groupBy(key, "row_id").agg(F.array_join(F.array_sort(F.collect_list(
+        F.struct("ordinal", csv_field(F.col("text")).alias("field"))))["field"], ",").alias("line"))
+    # A row of one missing field would be a blank line, which readers skip.
+    lines = lines.withColumn("line", F.when(F.col("line") == "", '""').otherwise(F.col("line")))
+    (lines.repartition(key).sortWithinPartitions(key, "row_id").select(key, "line")
+     .write.mode("errorifexists").partitionBy(key).text(path))
+    return path
+
+
 # On reading, an unquoted empty field is reported as the null marker and a
 # quoted empty field as ''.  A marker no text can hold keeps the two apart.
 _NULL_SENTINEL = "\u0000"

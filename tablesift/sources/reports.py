@@ -29,12 +29,16 @@ STORE_COLUMNS = ["report_id", "source_name", "created_at", "report"]
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object and nothing else.
 
-    Read as the only element of an array, an object cannot be followed by
-    prose; white space around it and repeated keys are fine.
+    The text is read as the first of two elements of an array.  The second holds
+    the text's own digest, which the text cannot contain, so the text can neither
+    close the array itself nor add elements.  White space around the object and
+    repeated keys are fine.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
-                          {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(wrapped) == 1) & wrapped[0].isNotNull(), F.lit(False))
+    end = F.md5(text)
+    array = F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]'))
+    parts = F.from_json(array, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parts) == 2) & parts[0].isNotNull() & (parts[1]["end"] == end),
+                      F.lit(False))
 
 
 def parse_reports(df: DataFrame, column: str = "report") -> DataFrame:

@@ -22,7 +22,8 @@ def test_long_field_and_open_quote():
 
 def test_json_objects(spark):
     texts = {'{"a": 1}': True, ' \n{"a": 1, "a": 2}\n': True, '{"a": 1} Hope this helps': False,
-             '{"a": 1}, {"b": 2}': False, "[1]": False, '{"a": ': False, "": False, "1": False,
+             '{"a": 1}, {"b": 2}': False, '{"a": 1}]': False, '{"a": 1}] and more': False,
+             '{"a": 1},{"end": "1"}]': False, "[1]": False, '{"a": ': False, "": False, "1": False,
              '"{}"': False, "{}": True}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r[0]: r[1] for r in df.select("t", is_json_object(df["t"])).collect()} == texts

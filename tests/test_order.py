@@ -7,8 +7,11 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from tablesift.operators import order
 from tablesift.operators.detect import is_outside
-from tablesift.operators.order import order_statistics
+from tablesift.operators.order import order_statistics, running_totals
 from tests import brute
 
 
@@ -42,10 +45,30 @@ def test_quantiles_match_python(spark):
             assert a == pytest.approx(b, rel=1e-12, abs=1e-12), (g, got[g], e)
 
 
-def test_sorted_values_come_back_whole(spark):
-    rows, df = _data(spark)
-    _, values = order_statistics(df, ["g"], "v", [0.5], with_sorted=True)
-    assert values.count() == len(rows)
+def test_quantiles_of_many_shapes_match_python(spark):
+    """Groups of 1 to 30,000 values, spread over partitions in sorted order, with
+    ties, gaps and long tails: more than a sketch keeps exactly."""
+    rnd = random.Random(11)
+    shapes = [lambda i: float(i), lambda i: float(i % 7), lambda i: rnd.gauss(0, 1) ** 9,
+              lambda i: 0.0 if i % 3 else float(-i), lambda i: float("-inf") if i % 2 else 1e300]
+    rows = [(f"{s}-{n}", shape(i)) for s, shape in enumerate(shapes)
+            for n in (1, 2, 3, 4, 5, 9, 40, 300, 2100, 30_000) for i in range(n)]
+    probs = [0.25, 0.5, 0.75, 0.0, 1.0, 0.999]
+    df = spark.createDataFrame(rows, "g string, v double").repartitionByRange(6, "v")
+    exp = _expected(rows, probs)
+    got = {r[0]: tuple(r[1:]) for r in order_statistics(df, ["g"], "v", probs).collect()}
+    assert set(got) == set(exp)
+    for g, e in exp.items():
+        assert got[g] == pytest.approx(e, rel=1e-12, nan_ok=True), g
+
+
+def test_only_values_near_the_ranks_are_kept(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(order, "running_totals",
+                        lambda df, *a: kept.append(df.count()) or running_totals(df, *a))
+    df = spark.range(200_000).select(F.lit("all").alias("g"), F.rand(3).alias("v"))
+    order_statistics(df, ["g"], "v", [0.25, 0.75]).collect()
+    assert kept[0] < 0.02 * 200_000
 
 
 def test_nothing_lies_outside_infinite_quartiles(spark):
