@@ -62,7 +62,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int,
         T.StructField("id", source.schema["id"].dataType),
         T.StructField("row_key", T.BinaryType()),
         T.StructField("n_shingles", T.LongType()),
-        T.StructField("set_key", T.BinaryType()),
+        T.StructField("digest", T.BinaryType()),
         T.StructField("sketch", T.ArrayType(T.LongType())),
     ])
 
@@ -88,7 +88,7 @@ def _full_sets(texts: DataFrame, size: int) -> DataFrame:
                 [batch.column("set_key"), _lists(list(shingle_sets(batch.column("text"), size)))],
                 names=["set_key", "hashes"])
     return texts.select("set_key", "text").mapInArrow(
-        run, "set_key binary, hashes array<bigint>")
+        run, "set_key bigint, hashes array<bigint>")
 
 
 def least_shared(n: int, percent: int) -> int:
@@ -123,7 +123,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     in a pair need to be shuffled.
     """
     pairs = stored(pairs)
-    one = sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("ha"))
+    one = (sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("ha"))
+           .join(pairs.select("a").distinct(), "a", "left_semi"))
     two = (sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("hb"))
            .join(pairs.select("b").distinct(), "b", "left_semi"))
     return (pairs.join(one, "a").join(two, "b")
@@ -154,18 +155,18 @@ def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
     shingles = (nodes.join(sets, "set_key")
                 .select("set_key", "component", F.size("hashes").alias("n"),
                         F.explode("hashes").alias("value")))
-    counts = shingles.groupBy("value").agg(F.count("*").alias("holders"))
+    counts = shingles.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     size = F.col("n")
-    first = F.slice("all", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    # A set's own shingles are its rarest; only the shared ones can be met in others.
+    left = (size - F.ceil(size * percent / 100) + 1 - F.col("own")).cast("int")
     rare = stored(
         shingles.join(counts, "value")
         .groupBy("set_key", "component", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("all"))
-        .select("set_key", "component", "n",
-                F.filter(first, lambda e: e["holders"] > 1)["value"].alias("prefix"),
-                F.posexplode(first).alias("at", "e"))
-        .where("e.holders > 1")
-        .select("set_key", "component", "n", "prefix", "at", F.col("e.value").alias("value")))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
+        .withColumn("own", size - F.size("shared")).where(left > 0)
+        .withColumn("prefix", F.slice("shared", F.lit(1), left))
+        .select("set_key", "component", "n", "own", "prefix", F.posexplode("prefix").alias("at", "value"))
+        .withColumn("at", F.col("at") + F.col("own")).drop("own"))
     main = (rare.groupBy("value", "component").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                   F.count("*").alias("parts")).where("parts > 1"))
@@ -184,14 +185,16 @@ def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
              percent: int, sketch_size: int) -> tuple[DataFrame, DataFrame]:
-    """All rows (id, row_key, n_shingles, set_key) and, for every set, its group's
-    first row."""
+    """All rows (id, row_key, n_shingles, digest) and, for every set's digest, its
+    group's first row."""
     k = sketch_size
     rows = stored(_sketches(docs, id_column, text_column, shingle_words, k))
+    # Short numbers stand for the distinct sets in all that follows.
     classes = stored(
-        rows.where("n_shingles > 0").groupBy("set_key")
+        rows.where("n_shingles > 0").groupBy("digest")
         .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"),
-             F.min("sketch").alias("sketch")))
+             F.min("sketch").alias("sketch"))
+        .withColumn("set_key", F.monotonically_increasing_id()))
 
     # Inverted lists: of each sketch only the rarest values, of which two
     # sketches at the threshold must share one.
@@ -235,9 +238,9 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
         found = _confirmed(more, sets, percent)
         components = connected_components(links.union(found), "a", "b")
 
-    groups = _labelled(classes.select("set_key", "first"), components)
+    groups = _labelled(classes.select("set_key", "digest", "first"), components)
     least = groups.groupBy("component").agg(F.min("first").alias("leader"))
-    return rows, groups.join(least, "component").select("set_key", "leader")
+    return rows, groups.join(least, "component").select("digest", "leader")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
@@ -262,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id",
     its own; pairs that this leaves open are compared by their rarest shingles.
     """
     rows, leaders = _grouped(docs, id_column, text_column, shingle_words, percent, sketch_size)
-    return (rows.join(leaders, "set_key", "left")
+    return (rows.join(leaders, "digest", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("leader.id"))
                     .otherwise(F.col("id")).alias("component_id"))
