@@ -136,51 +136,99 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "set_key")))
 
 
-def _open_pairs(listed: DataFrame, sets: DataFrame, components: DataFrame,
+def _sharing_pairs(items: DataFrame, apart: str, unit: int, ahead: int) -> DataFrame:
+    """Pairs that share enough values, by their rarest ones; none is missed.
+
+    ``items`` has one row per value of a document: scope, set_key, component, ref,
+    ``size`` (its number of values), ``least`` (how many it shares with any partner
+    at least) and ``cost``.  Two documents of a scope are a pair if they differ in
+    ``apart`` and in component, and if ``unit`` times the number of shared values
+    can reach the sum of their costs.  The rarest ``ahead`` values beyond those that
+    propose a pair are compared as well; what no longer follows makes this exact.
+    """
+    spot = ["scope", "value"]
+    own_columns = ["scope", "set_key", "component", "ref", "size", "least", "cost"]
+    counts = items.groupBy(*spot).agg(F.count("*").alias("holders")).where("holders > 1")
+    # A document's own values are its rarest; only shared ones can be met in others.
+    left = (F.col("size") - F.col("least") + 1 - F.col("own")).cast("int")
+    rare = stored(
+        items.join(counts, spot).groupBy(*own_columns)
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
+        .withColumn("own", F.col("size") - F.size("shared")).where(left > 0)
+        .withColumn("rarest", F.slice("shared", F.lit(1), left + ahead))
+        .select(*own_columns, "rarest", (F.size("shared") - F.size("rarest")).alias("rest"),
+                F.explode(F.slice("rarest", F.lit(1), left)).alias("value")))
+    main = (rare.groupBy(*spot, apart).agg(F.count("*").alias("n"))
+            .groupBy(*spot).agg(F.max(F.struct("n", apart))[apart].alias("main"),
+                                F.count("*").alias("parts")).where("parts > 1"))
+    rest = rare.join(main, spot).where(F.col(apart) != F.col("main")).select(
+        *spot, *[F.col(c).alias(f"x_{c}")
+                 for c in ("set_key", "component", "ref", "cost", "rarest", "rest")])
+    # A pair is met once, at its first common value.
+    common = F.array_intersect("x_rarest", "rarest")
+    first = F.element_at(common, 1) == F.col("value")
+    most = F.size(common) + F.greatest("rest", "x_rest")
+    enough = most * unit >= F.col("cost") + F.col("x_cost")
+    return (rest.join(rare, spot)
+            .where((F.col("component") != F.col("x_component"))
+                   & (F.col(apart) != F.col(f"x_{apart}")) & enough & first)
+            .select(*_pairs(F.col("x_set_key"), F.col("set_key"))).distinct())
+
+
+def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components: DataFrame,
                 percent: int) -> DataFrame | None:
     """Pairs across components that comparing with the centres left open.
 
-    Only lists of three or more documents in several components matter.  Their
-    documents' full sets are compared by the prefix rule, which misses nothing:
-    two sets at the threshold share one of their rarest shingles.
+    Only lists of three or more documents in several components matter.  Each of
+    their documents refers to the most popular centre it has met.  Documents with
+    different references are compared by the rarest shingles of their full sets.
+    Those with the same one, such as letters from one form, share most shingles;
+    they are compared by their differences from it.  With r the reference's set and
+    x, y what two sets lack of it, the sets share |r| - |x| - |y| shingles and as
+    many more as they have differences in common.
     """
     labelled = _labelled(listed, components)
     lists = (labelled.groupBy("value")
              .agg(F.count("*").alias("n"), F.min("component").alias("low"),
                   F.max("component").alias("high"))
              .where((F.col("n") > 2) & (F.col("low") != F.col("high"))).select("value"))
-    nodes = stored(labelled.join(lists, "value").select("set_key", "component").distinct())
+    popular = met.groupBy("centre").agg(F.count("*").alias("n"))
+    refs = (met.join(popular, "centre").groupBy("set_key")
+            .agg(F.max(F.struct("n", "centre"))["centre"].alias("ref")))
+    nodes = stored(labelled.join(lists, "value").select("set_key", "component").distinct()
+                   .join(refs, "set_key"))
     if nodes.isEmpty():
         return None
-    shingles = (nodes.join(sets, "set_key")
-                .select("set_key", "component", F.size("hashes").alias("n"),
-                        F.explode("hashes").alias("value")))
-    counts = shingles.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    size = F.col("n")
-    # A set's own shingles are its rarest; only the shared ones can be met in others.
-    left = (size - F.ceil(size * percent / 100) + 1 - F.col("own")).cast("int")
-    rare = stored(
-        shingles.join(counts, "value")
-        .groupBy("set_key", "component", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
-        .withColumn("own", size - F.size("shared")).where(left > 0)
-        .withColumn("prefix", F.slice("shared", F.lit(1), left))
-        .select("set_key", "component", "n", "own", "prefix", F.posexplode("prefix").alias("at", "value"))
-        .withColumn("at", F.col("at") + F.col("own")).drop("own"))
-    main = (rare.groupBy("value", "component").agg(F.count("*").alias("n"))
-            .groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
-                                  F.count("*").alias("parts")).where("parts > 1"))
-    rest = (rare.join(main, "value").where(F.col("component") != F.col("main"))
-            .select("value", F.col("set_key").alias("x"), F.col("component").alias("cx"),
-                    F.col("n").alias("nx"), F.col("at").alias("ax"), F.col("prefix").alias("px")))
-    # A pair is met once, at its first common shingle; what can follow in both
-    # sets must be enough for the threshold.
-    enough = (F.least(size - F.col("at"), F.col("nx") - F.col("ax")) * (100 + percent)
-              >= (size + F.col("nx")) * percent)
-    return (rest.join(rare, "value")
-            .where((F.col("component") != F.col("cx")) & enough
-                   & (F.element_at(F.array_intersect("px", "prefix"), 1) == F.col("value")))
-            .select(*_pairs(F.col("x"), F.col("set_key"))).distinct())
+
+    unit = 2 * (100 + percent)
+    held = nodes.join(sets, "set_key").withColumn("n", F.size("hashes"))
+    whole = held.select(
+        F.lit(0).alias("scope"), "set_key", "component", "ref", F.col("n").alias("size"),
+        F.ceil(F.col("n") * percent / 100).alias("least"), (F.col("n") * 2 * percent).alias("cost"),
+        F.explode("hashes").alias("value"))
+
+    models = nodes.select("ref").distinct().join(
+        sets.select(F.col("set_key").alias("ref"), F.col("hashes").alias("model")), "ref")
+    lacking = F.array_except("model", "hashes")
+    changed = stored(held.join(models, "ref").select(
+        "set_key", "component", "ref",
+        (F.col("n") * 2 * percent + F.size(lacking) * unit - F.size("model") * (unit // 2)).alias("cost"),
+        # Shingles that a set lacks are told from those it adds by their sign.
+        F.concat(F.transform(lacking, lambda v: -v - 1), F.array_except("hashes", "model"))
+        .alias("changes")))
+    cheapest = changed.groupBy("ref").agg(F.min(F.struct("cost", "set_key")).alias("low"))
+    compared = changed.join(cheapest, "ref")
+    # Pairs that need no common difference are all linked with the cheapest set.
+    both = F.col("cost") + F.col("low.cost")
+    certain = compared.where((both <= 0) & (F.col("set_key") != F.col("low.set_key"))).select(
+        *_pairs(F.col("set_key"), F.col("low.set_key")))
+    different = compared.select(
+        F.col("ref").alias("scope"), "set_key", "component", "ref", F.size("changes").alias("size"),
+        F.greatest(F.ceil(both / unit), F.lit(1)).alias("least"), "cost",
+        F.explode("changes").alias("value"))
+    return (_sharing_pairs(whole, "ref", unit, ahead=0)
+            .union(_sharing_pairs(different, "component", unit, ahead=64))
+            .union(certain).distinct())
 
 
 def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
@@ -218,8 +266,9 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     sketches = classes.select("set_key", "sketch")
     union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
     estimate = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
+    met = stored(listed.join(centres, "value").select("set_key", "centre").distinct())
     proposed = (
-        listed.join(centres, "value").where(F.col("set_key") != F.col("centre"))
+        met.where(F.col("set_key") != F.col("centre"))
         .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct()
         .join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
         .where(estimate >= _shared_at_threshold(F.size(union), k, percent))
@@ -233,7 +282,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     sets = stored(_full_sets(texts, shingle_words))
     links = stored(_confirmed(proposed, sets, percent))
     components = connected_components(links, "a", "b")
-    more = _open_pairs(listed, sets, components, percent)
+    more = _open_pairs(listed, met, sets, components, percent)
     if more is not None:
         found = _confirmed(more, sets, percent)
         components = connected_components(links.union(found), "a", "b")
