@@ -136,27 +136,28 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "set_key")))
 
 
-def _sharing_pairs(items: DataFrame, apart: str, unit: int, ahead: int) -> DataFrame:
+def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
+                   ahead: int) -> DataFrame:
     """Pairs that share enough values, by their rarest ones; none is missed.
 
-    ``items`` has one row per value of a document: scope, set_key, component, ref,
-    ``size`` (its number of values), ``least`` (how many it shares with any partner
-    at least) and ``cost``.  Two documents of a scope are a pair if they differ in
-    ``apart`` and in component, and if ``unit`` times the number of shared values
-    can reach the sum of their costs.  The rarest ``ahead`` values beyond those that
-    propose a pair are compared as well; what no longer follows makes this exact.
+    ``docs`` has one row per document: scope, set_key, component, ref, ``least`` (how
+    many values it shares with any partner at least) and ``cost``; ``values`` has scope, set_key and value.  Two documents of a scope are
+    a pair if they differ in ``apart`` and in component, and if ``unit`` times the
+    number of shared values can reach the sum of their costs.  The rarest ``ahead``
+    values beyond those that propose a pair are compared as well; what no longer
+    follows makes this exact.
     """
     spot = ["scope", "value"]
-    own_columns = ["scope", "set_key", "component", "ref", "size", "least", "cost"]
-    counts = items.groupBy(*spot).agg(F.count("*").alias("holders")).where("holders > 1")
+    counts = values.groupBy(*spot).agg(F.count("*").alias("holders")).where("holders > 1")
     # A document's own values are its rarest; only shared ones can be met in others.
-    left = (F.col("size") - F.col("least") + 1 - F.col("own")).cast("int")
+    left = (F.size("shared") - F.col("least") + 1).cast("int")
     rare = stored(
-        items.join(counts, spot).groupBy(*own_columns)
+        values.join(counts, spot).groupBy("scope", "set_key")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
-        .withColumn("own", F.col("size") - F.size("shared")).where(left > 0)
+        .join(docs, ["scope", "set_key"]).where(left > 0)
         .withColumn("rarest", F.slice("shared", F.lit(1), left + ahead))
-        .select(*own_columns, "rarest", (F.size("shared") - F.size("rarest")).alias("rest"),
+        .select("scope", "set_key", "component", "ref", "cost", "rarest",
+                (F.size("shared") - F.size("rarest")).alias("rest"),
                 F.explode(F.slice("rarest", F.lit(1), left)).alias("value")))
     main = (rare.groupBy(*spot, apart).agg(F.count("*").alias("n"))
             .groupBy(*spot).agg(F.max(F.struct("n", apart))[apart].alias("main"),
@@ -175,12 +176,20 @@ def _sharing_pairs(items: DataFrame, apart: str, unit: int, ahead: int) -> DataF
             .select(*_pairs(F.col("x_set_key"), F.col("set_key"))).distinct())
 
 
+def _references(met: DataFrame) -> DataFrame:
+    """For every document the most popular centre that is about half like it."""
+    near = met.where(F.col("shared") * 2 >= F.col("total"))
+    popular = near.groupBy("centre").agg(F.count("*").alias("n"))
+    return (near.join(popular, "centre").groupBy("set_key")
+            .agg(F.max(F.struct("n", "centre"))["centre"].alias("ref")))
+
+
 def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components: DataFrame,
                 percent: int) -> DataFrame | None:
     """Pairs across components that comparing with the centres left open.
 
     Only lists of three or more documents in several components matter.  Each of
-    their documents refers to the most popular centre it has met.  Documents with
+    their documents refers to a centre like it, or to itself.  Documents with
     different references are compared by the rarest shingles of their full sets.
     Those with the same one, such as letters from one form, share most shingles;
     they are compared by their differences from it.  With r the reference's set and
@@ -192,30 +201,34 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
              .agg(F.count("*").alias("n"), F.min("component").alias("low"),
                   F.max("component").alias("high"))
              .where((F.col("n") > 2) & (F.col("low") != F.col("high"))).select("value"))
-    popular = met.groupBy("centre").agg(F.count("*").alias("n"))
-    refs = (met.join(popular, "centre").groupBy("set_key")
-            .agg(F.max(F.struct("n", "centre"))["centre"].alias("ref")))
     nodes = stored(labelled.join(lists, "value").select("set_key", "component").distinct()
-                   .join(refs, "set_key"))
+                   .join(_references(met), "set_key", "left")
+                   .withColumn("ref", F.coalesce("ref", "set_key")))
     if nodes.isEmpty():
         return None
 
     unit = 2 * (100 + percent)
     held = nodes.join(sets, "set_key").withColumn("n", F.size("hashes"))
     whole = held.select(
-        F.lit(0).alias("scope"), "set_key", "component", "ref", F.col("n").alias("size"),
-        F.ceil(F.col("n") * percent / 100).alias("least"), (F.col("n") * 2 * percent).alias("cost"),
-        F.explode("hashes").alias("value"))
+        F.lit(0).alias("scope"), "set_key", "component", "ref",
+        F.ceil(F.col("n") * percent / 100).alias("least"), (F.col("n") * 2 * percent).alias("cost"))
+    shingles = held.select(F.lit(0).alias("scope"), "set_key", F.explode("hashes").alias("value"))
 
-    models = nodes.select("ref").distinct().join(
+    others = F.col("ref") != F.col("set_key")
+    models = nodes.where(others).select("ref").distinct().join(
         sets.select(F.col("set_key").alias("ref"), F.col("hashes").alias("model")), "ref")
     lacking = F.array_except("model", "hashes")
-    changed = stored(held.join(models, "ref").select(
-        "set_key", "component", "ref",
-        (F.col("n") * 2 * percent + F.size(lacking) * unit - F.size("model") * (unit // 2)).alias("cost"),
-        # Shingles that a set lacks are told from those it adds by their sign.
-        F.concat(F.transform(lacking, lambda v: -v - 1), F.array_except("hashes", "model"))
-        .alias("changes")))
+    changed = stored(
+        held.where(others).join(models, "ref").select(
+            "set_key", "component", "ref",
+            (F.col("n") * 2 * percent + F.size(lacking) * unit
+             - F.size("model") * (unit // 2)).alias("cost"),
+            # Shingles that a set lacks are told from those it adds by their sign.
+            F.concat(F.transform(lacking, lambda v: -v - 1), F.array_except("hashes", "model"))
+            .alias("changes"))
+        .union(held.where(~others).select(
+            "set_key", "component", "ref", F.col("n") * (2 * percent - unit // 2),
+            F.array().cast("array<bigint>"))))
     cheapest = changed.groupBy("ref").agg(F.min(F.struct("cost", "set_key")).alias("low"))
     compared = changed.join(cheapest, "ref")
     # Pairs that need no common difference are all linked with the cheapest set.
@@ -223,11 +236,11 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
     certain = compared.where((both <= 0) & (F.col("set_key") != F.col("low.set_key"))).select(
         *_pairs(F.col("set_key"), F.col("low.set_key")))
     different = compared.select(
-        F.col("ref").alias("scope"), "set_key", "component", "ref", F.size("changes").alias("size"),
-        F.greatest(F.ceil(both / unit), F.lit(1)).alias("least"), "cost",
-        F.explode("changes").alias("value"))
-    return (_sharing_pairs(whole, "ref", unit, ahead=0)
-            .union(_sharing_pairs(different, "component", unit, ahead=64))
+        F.col("ref").alias("scope"), "set_key", "component", "ref",
+        F.greatest(F.ceil(both / unit), F.lit(1)).alias("least"), "cost")
+    changes = changed.select(F.col("ref").alias("scope"), "set_key", F.explode("changes").alias("value"))
+    return (_sharing_pairs(whole, shingles, "ref", unit, ahead=0)
+            .union(_sharing_pairs(different, changes, "component", unit, ahead=64))
             .union(certain).distinct())
 
 
@@ -266,13 +279,14 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     sketches = classes.select("set_key", "sketch")
     union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
     estimate = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
-    met = stored(listed.join(centres, "value").select("set_key", "centre").distinct())
-    proposed = (
-        met.where(F.col("set_key") != F.col("centre"))
-        .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct()
-        .join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-        .where(estimate >= _shared_at_threshold(F.size(union), k, percent))
-        .select("a", "b"))
+    # How much of the union's sketch a document and its centres share.
+    met = stored(
+        listed.join(centres, "value").where(F.col("set_key") != F.col("centre"))
+        .select("set_key", "centre").distinct()
+        .join(sketches.toDF("set_key", "sa"), "set_key").join(sketches.toDF("centre", "sb"), "centre")
+        .select("set_key", "centre", estimate.alias("shared"), F.size(union).alias("total")))
+    proposed = (met.where(F.col("shared") >= _shared_at_threshold(F.col("total"), k, percent))
+                .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct())
 
     wanted = listed.select("set_key").distinct().join(classes, "set_key")
     source = docs.select(_row_key(id_column, text_column).alias("row_key"),
