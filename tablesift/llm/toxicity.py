@@ -27,7 +27,8 @@ PADDING = 200
 
 def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per slice the n-gram buckets in row order and the rows' borders in them."""
-    for part in text_slices(column):
+    # Positions and order of the n-grams take some hundred bytes per character.
+    for part in text_slices(column, 1 << 18):
         points, borders = letters(part)
         found = [ngrams(points, size, BITS) for size in SIZES]
         at = np.concatenate([a for a, _ in found])
