@@ -208,7 +208,7 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
         return None
 
     unit = 2 * (100 + percent)
-    held = nodes.join(sets, "set_key").withColumn("n", F.size("hashes"))
+    held = nodes.join(sets.withColumn("n", F.size("hashes")), "set_key")
     whole = held.select(
         F.lit(0).alias("scope"), "set_key", "component", "ref",
         F.ceil(F.col("n") * percent / 100).alias("least"), (F.col("n") * 2 * percent).alias("cost"))
@@ -288,10 +288,12 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     proposed = (met.where(F.col("shared") >= _shared_at_threshold(F.col("total"), k, percent))
                 .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct())
 
-    wanted = listed.select("set_key").distinct().join(classes, "set_key")
+    # Stored, so that Spark knows its size and shuffles whole texts only if it must.
+    wanted = stored(listed.select("set_key").distinct().join(classes, "set_key")
+                    .select("first.row_key", "set_key"))
     source = docs.select(_row_key(id_column, text_column).alias("row_key"),
                          F.col(text_column).alias("text"))
-    texts = (source.join(wanted.select("first.row_key", "set_key"), "row_key")
+    texts = (source.join(wanted, "row_key")
              .groupBy("set_key").agg(F.first("text").alias("text")))
     sets = stored(_full_sets(texts, shingle_words))
     links = stored(_confirmed(proposed, sets, percent))
