@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from tablesift.llm.storage import schema_with, text_key
 
+# Longer runs of white space overflow the stack of the library's pattern matcher.
+LONG_GAP = regex.compile(r"\s{100000,}")
+
 # The pre-token pattern that the rank files were made with.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -53,6 +56,17 @@ class Codec:
         self.sizes = np.array([len(t) for t in self.tokens], dtype=np.int64)
 
     def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text.  A very long gap is one pre-token, but for its last
+        character if more text follows, and is encoded without the matcher."""
+        ids, done = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            ids += [self._matched(text[done:gap.start()]),
+                    np.array(self.encoding._encode_single_piece(text[gap.start():end]), np.int32)]
+            done = end
+        return np.concatenate([*ids, self._matched(text[done:])])
+
+    def _matched(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
