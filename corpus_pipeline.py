@@ -10,13 +10,14 @@ from tablesift.llm.decontamination import drop_leaks
 from tablesift.llm.near_duplicates import drop_near_duplicates
 from tablesift.llm.queries import RANKS, TOXIC_FROM
 from tablesift.llm.repeated_spans import without_repeats
-from tablesift.llm.storage import stored
+from tablesift.llm.storage import bound_text_batches, stored
 from tablesift.llm.toxicity import score_toxicity, train_toxicity_model
 from tablesift.sources.tables import read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones calls toxic."""
+    bound_text_batches(spark)
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     scored = score_toxicity(docs, model, score_column="__toxicity")
     return scored.where(F.col("__toxicity") < TOXIC_FROM).select(*docs.columns)
@@ -24,11 +25,13 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
+    bound_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that repeat anywhere in the corpus."""
+    bound_text_batches(spark)
     return (without_repeats(docs.withColumnRenamed("text", "__text"), "__text", as_text=True)
             .withColumn("text", F.when(F.col("__text").isNotNull(), F.col("kept")))
             .withColumn("n_chars", F.length("text").cast("long"))
@@ -37,11 +40,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def reject_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    bound_text_batches(spark)
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids, and whether they decode to the text again."""
+    bound_text_batches(spark)
     ranks = shared_ranks(spark, rank_file(RANKS))
     decoded = decode_ids(encode_texts(docs, ranks), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")

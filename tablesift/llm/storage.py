@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send at most ``rows`` rows at a time to Python.
+
+    Spark's usual 10,000 whole texts take much memory on both sides, which
+    executors keep for later steps.  A smaller number set by the user stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def schema_with(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` followed by more fields, given as DDL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
