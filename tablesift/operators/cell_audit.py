@@ -10,7 +10,8 @@ The input needs these columns:
     pad_text   - the text checked for padding, else null,
     kind       - the cell's stored kind where kinds can mix, else null;
 
-the findings and the profile per column also need column_name.
+the findings and the profile per column also need column_name.  Cells that are
+read several times are checkpointed first, unless the caller says they are ``ready``.
 
 Every statistic is a grouped aggregate over (file, column) or (file, row),
 so any number of files is audited in one job, and a large file is spread
@@ -58,13 +59,13 @@ def row_contents(cells: DataFrame, key: str) -> DataFrame:
         F.struct("ordinal", cell_content().alias("content")))).alias("__sig"))
 
 
-def audit_cells(cells: DataFrame, key: str = "file_id") -> DataFrame:
+def audit_cells(cells: DataFrame, key: str = "file_id", ready: bool = False) -> DataFrame:
     """Headline audit numbers per ``key`` (one table each) from long cells.
 
     The cells feed four aggregates; they are checkpointed once so that
     whatever produced them (parsing uploaded files, say) runs once.
     """
-    cells = materialize(cells)
+    cells = cells if ready else materialize(cells)
     per_col = cells.groupBy(key, "ordinal").agg(
         F.count_if(F.col("value").isNull()).alias("__miss"),
         F.count_if(is_padded(F.col("pad_text"))).alias("__pad"),
@@ -117,14 +118,14 @@ def _with_examples(found: DataFrame, keys: list[str], most: int) -> DataFrame:
     return found.groupBy(*keys).agg(F.count(F.lit(1)).alias("issue_count")).join(first, keys)
 
 
-def cell_issues(cells: DataFrame, key: str = "file_id") -> DataFrame:
+def cell_issues(cells: DataFrame, key: str = "file_id", ready: bool = False) -> DataFrame:
     """Every finding behind ``audit_cells``, one row each.
 
     ``kind`` is missing, outlier, mixed_type, whitespace (per column) or
     duplicate (per table, without a column).  Examples are the lowest row ids
     concerned; a duplicate is a row that repeats an earlier one.
     """
-    cells = materialize(cells)
+    cells = cells if ready else materialize(cells)
     column = [key, "ordinal"]
     present = F.col("value").isNotNull()
     columns = cells.groupBy(*column).agg(
@@ -191,13 +192,13 @@ def cell_issues(cells: DataFrame, key: str = "file_id") -> DataFrame:
                                  example_rows, name=F.lit(None))))
 
 
-def cell_profile(cells: DataFrame, key: str = "file_id") -> DataFrame:
+def cell_profile(cells: DataFrame, key: str = "file_id", ready: bool = False) -> DataFrame:
     """Type, counts, distinct values and numeric statistics of every column.
 
     Numbers are distinct as numbers (1 and 1.0 are one value), other cells by
     kind and exact text.  Statistics are null for columns without numbers.
     """
-    cells = materialize(cells)
+    cells = cells if ready else materialize(cells)
     column = [key, "ordinal"]
     distinct = cells.where("value is not null").select(
         *column, cell_content().alias("__value")).distinct()

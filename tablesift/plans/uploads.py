@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tablesift.functions.lexical import lexical_kind, only_numeric_kinds
 from tablesift.operators.cell_audit import audit_cells, cell_issues, cell_profile
 from tablesift.operators.cell_clean import clean_cells
+from tablesift.operators.cell_report import cell_reports, report_documents
 from tablesift.operators.detect import pct as detect_pct
+from tablesift.operators.report import run_time
 from tablesift.session import join_path, list_names
 from tablesift.sources import uploads as up
 from tablesift.sources.csv_export import write_cell_tables
@@ -102,6 +104,22 @@ def upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_profile(accepted_cells(spark, data_dir, files))
 
 
+def upload_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full audit report of every accepted upload: score, findings with
+    examples, duplicates and column statistics."""
+    files, _ = _tables(spark, data_dir)
+    reports = cell_reports(accepted_cells(spark, data_dir, files))
+    names = files.select("file_id", F.col("file_name").alias("filename"))
+    return names.join(reports, "file_id")
+
+
+def write_upload_reports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every upload's report as a JSON document into the table
+    ``audit_reports`` under ``out_dir``, which the report jobs read."""
+    documents = report_documents(upload_reports(spark, data_dir), "file_id", run_time())
+    documents.write.mode("errorifexists").parquet(join_path(out_dir, "audit_reports.parquet"))
+
+
 def clean_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted upload cleaned as its own table: missing numbers filled with
     the column's median, text stripped, repeated rows dropped."""
