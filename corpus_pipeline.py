@@ -48,7 +48,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids, and whether they decode to the text again."""
     bound_text_batches(spark)
     ranks = shared_ranks(spark, rank_file(RANKS))
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    # Stored, so that a core runs one Python worker at a time and not two.
+    decoded = decode_ids(stored(encode_texts(docs, ranks)), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("round_trip", same).drop("decoded")
 
