@@ -22,6 +22,7 @@ from pyspark.sql.types import NumericType
 
 from tablesift.functions.numbers import round_even
 from tablesift.operators import detect
+from tablesift.operators.change_text import plain_value
 from tablesift.operators.clean import remove_duplicates, stripped
 from tablesift.operators.order import order_statistics
 from tablesift.operators.spec import AuditSpec
@@ -40,6 +41,8 @@ CHANGE_COLUMNS = [
 class GroupCleanResult:
     data: DataFrame
     changes: DataFrame
+    # The changes with the cells missing before each step and the mode as plain text.
+    steps: DataFrame
 
 
 def _pick(spec: AuditSpec, columns: Sequence[str], make) -> Column:
@@ -161,14 +164,19 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
 
         fill_text = (F.when(act == "fill_mean", round_even(F.col("__mean"), 2).cast("string"))
                      .when(act == "fill_median", round_even(F.col("__med"), 2).cast("string")))
+        plain_mode = F.lit(None).cast("string")
         if "fill_mode" in actions:
             mode_text = _pick(spec, spec.columns, lambda c: _as_text(
                 spec, c, F.col("__mode")[_slot(spec, c)]))
             fill_text = fill_text.when(act == "fill_mode", mode_text)
+            plain_mode = F.when(act == "fill_mode", _pick(spec, spec.columns, lambda c: _plain(
+                spec, c, F.col("__mode")[_slot(spec, c)])))
         fence = act.isin("cap_outliers", "remove_outliers")
         counts = tagged.groupBy(key).agg(
             F.max(F.col("__runs").cast("int")).alias("__ran"),
             F.count_if(F.col("__changed")).alias("affected"),
+            F.count_if(F.col("__m")).alias("missing"),
+            F.first(plain_mode, ignorenulls=True).alias("mode"),
             F.first(fill_text, ignorenulls=True).alias("fill_value"),
             F.first(F.when(fence, round_even(F.col("__lo"), 2)), ignorenulls=True).alias("lower_fence"),
             F.first(F.when(fence, round_even(F.col("__hi"), 2)), ignorenulls=True).alias("upper_fence"),
@@ -177,14 +185,15 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
         # A group that an earlier step emptied still runs its steps, on no rows;
         # only a mode has nothing to fill with there.
         log = step.withColumnsRenamed({"__col": "column_name", "__act": "action"}).join(
-            counts, key, "left").fillna(0, ["affected", "rows_before", "rows_after"])
+            counts, key, "left").fillna(0, ["affected", "missing", "rows_before", "rows_after"])
         ran = F.coalesce(F.col("__ran") == 1, F.col("action") != "fill_mode")
         logs.append(log.where(ran).select(
             key, "request_id", F.lit(k).alias("__k"), "column_name", "action",
             F.when(F.col("action") == "strip_whitespace", F.lit(None))
              .otherwise(F.col("affected")).cast("bigint").alias("affected"),
             "fill_value", "lower_fence", "upper_fence",
-            F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint")))
+            F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint"),
+            "missing", "mode"))
         staged.unpersist()
 
         outputs = []
@@ -224,7 +233,8 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                                              "column_name string, action string, "
                                              "affected bigint, fill_value string, "
                                              "lower_fence double, upper_fence double, "
-                                             "rows_before bigint, rows_after bigint")
+                                             "rows_before bigint, rows_after bigint, "
+                                             "missing bigint, mode string")
     executed = materialize(executed.withColumn(
         "step", F.row_number().over(step_order).cast("int")))
     done = executed.groupBy(key).agg(F.max("step").alias("__done"))
@@ -248,10 +258,16 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
                           F.lit(None).cast("double").alias("upper_fence"),
                           F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
                           F.coalesce(F.col("rows_after"), F.lit(0)).cast("bigint").alias("rows_after")))
-    changes = executed.drop("__k").unionByName(dedupe_log)
+    changes = executed.drop("__k").unionByName(
+        dedupe_log, allowMissingColumns=True)
     data = rest.unionByName(kept.select(*rows.columns))
-    return GroupCleanResult(data, changes.select(
-        F.col(key).alias("batch_id"), *CHANGE_COLUMNS[1:]))
+    steps = changes.select(F.col(key).alias("batch_id"), *CHANGE_COLUMNS[1:], "missing", "mode")
+    return GroupCleanResult(data, steps.select(*CHANGE_COLUMNS), steps)
+
+
+def _plain(spec: AuditSpec, c: str, value: Column) -> Column:
+    """A fill value in full, as people write it."""
+    return value["text"] if c in spec.cells else plain_value(value, spec.dtype(c))
 
 
 def _as_text(spec: AuditSpec, c: str, value: Column) -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesift.operators.batch_clean import clean_groups
-from tablesift.session import join_path
+from tablesift.operators.change_text import change_text
+from tablesift.operators.spec import AuditSpec
+from tablesift.session import join_path, materialize
 from tablesift.sources import requests as rq
 from tablesift.sources.csv_export import WRITE_OPTIONS, as_text
 from tablesift.sources.tables import INTAKE_LINEAGE, intake, intake_spec, read_table
 
+PREVIEW_ROWS = 20
+
 
 def _parsed(spark: SparkSession, data_dir: str):
     df = intake(spark, data_dir)
@@ -40,7 +44,10 @@ def plan_step_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str):
     df, spec, parsed, steps = _parsed(spark, data_dir)
-    plans = rq.latest_plans(parsed, steps)
+    return _cleaned(df, spec, rq.latest_plans(parsed, steps))
+
+
+def _cleaned(df: DataFrame, spec: AuditSpec, plans: DataFrame):
     return clean_groups(df, spec, plans, key="batch_id", order=["line_no"])
 
 
@@ -54,6 +61,30 @@ def clean_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).changes
 
 
+def batch_cleaning_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch's cleaning request did: a sentence per executed step, row
+    counts, and the first cleaned rows."""
+    df, spec, parsed, steps = _parsed(spark, data_dir)
+    plans = materialize(rq.latest_plans(parsed, steps))
+    result = _cleaned(df, spec, plans)
+    cleaned = materialize(result.data.join(plans.select("batch_id"), "batch_id", "left_semi"))
+    before = df.groupBy("batch_id").agg(F.count("*").alias("original_rows"))
+    after = cleaned.groupBy("batch_id").agg(F.count("*").alias("cleaned_rows"))
+    told = result.steps.groupBy("batch_id").agg(F.array_sort(F.collect_list(
+        F.struct("step", change_text().alias("text"))))["text"].alias("changes_made"))
+    # Every task keeps only its own first rows of a batch before they are shuffled.
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no"))
+    shown = (cleaned.withColumn("place", place).where(F.col("place") <= PREVIEW_ROWS)
+             .groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct(
+                 "place", F.struct(*spec.columns).alias("row"))))["row"].alias("preview")))
+    none = F.array()
+    return (plans.join(before, "batch_id").join(after, "batch_id", "left")
+            .join(told, "batch_id", "left").join(shown, "batch_id", "left")
+            .select("batch_id", "request_id", F.coalesce("changes_made", none).alias("changes_made"),
+                    "original_rows", F.coalesce("cleaned_rows", F.lit(0)).alias("cleaned_rows"),
+                    F.coalesce("preview", none).alias("preview")))
+
+
 def write_cleaned_batches(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Run the requests and write under ``out_dir``: ``batches`` (each cleaned
     batch as CSV with a header, one folder per batch, lineage columns
