@@ -112,6 +112,15 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return both * 100 >= (F.size(a) + F.size(b) - both) * percent
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """Marks a table to be shuffled in a join and never broadcast.
+
+    Spark counts an array as one value.  It would take a table of exploded or whole
+    sketches and sets for a small one and gather all of it in its driver.
+    """
+    return df.hint("merge")
+
+
 def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -152,7 +161,7 @@ def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
     # A document's own values are its rarest; only shared ones can be met in others.
     left = (F.size("shared") - F.col("least") + 1).cast("int")
     rare = stored(
-        values.join(counts, spot).groupBy("scope", "set_key")
+        values.join(_shuffled(counts), spot).groupBy("scope", "set_key")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
         .join(docs, ["scope", "set_key"]).where(left > 0)
         .withColumn("rarest", F.slice("shared", F.lit(1), left + ahead))
@@ -264,7 +273,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     common = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     first = F.col("n") - _shared_at_threshold(F.col("n"), k, percent) + 1
     listed = stored(
-        values.join(common, "value").groupBy("set_key", "n")
+        values.join(_shuffled(common), "value").groupBy("set_key", "n")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"))
         .withColumn("own", F.col("n") - F.size("shared"))
         .where(first > F.col("own"))
@@ -283,7 +292,8 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     met = stored(
         listed.join(centres, "value").where(F.col("set_key") != F.col("centre"))
         .select("set_key", "centre").distinct()
-        .join(sketches.toDF("set_key", "sa"), "set_key").join(sketches.toDF("centre", "sb"), "centre")
+        .join(_shuffled(sketches.toDF("set_key", "sa")), "set_key")
+        .join(_shuffled(sketches.toDF("centre", "sb")), "centre")
         .select("set_key", "centre", estimate.alias("shared"), F.size(union).alias("total")))
     proposed = (met.where(F.col("shared") >= _shared_at_threshold(F.col("total"), k, percent))
                 .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct())
