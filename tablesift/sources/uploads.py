@@ -1,8 +1,8 @@
 """Uploaded files: which ones the audit accepts, and their cells.
 
-CSV bodies are split into records by a small Arrow-batched helper that runs
-Python's ``csv`` reader on each body (quoted commas, quoted line breaks and
-doubled quotes); Spark does everything else: header names, missing tokens,
+CSV bodies are split into records by a small helper that runs Python's ``csv``
+reader on each body (quoted commas, quoted line breaks and doubled quotes), a few
+bodies at a time; Spark does everything else: header names, missing tokens,
 padding short lines, column types and acceptance.  Workbook uploads arrive
 already as cells (``sheet_cells``) and are pure Spark.
 
@@ -17,8 +17,11 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -43,11 +46,13 @@ CSV_EXTENSIONS = (".csv",)
 WORKBOOK_EXTENSIONS = (".xlsx",)
 LEGACY_WORKBOOK_EXTENSIONS = (".xls",)
 
-SPLIT_SCHEMA = StructType([
+SPLIT_FIELDS = [
     StructField("names", ArrayType(StringType())),
     StructField("records", ArrayType(ArrayType(StringType()))),
     StructField("widest", IntegerType()),
-])
+]
+# Bytes of CSV text that are held as split fields at a time, which take many times as much.
+SPLIT_BYTES = 1 << 20
 
 
 def unique_names(headers: list[str | None]) -> list[str]:
@@ -84,14 +89,35 @@ def split_body(body: str | None) -> dict:
             "widest": max((len(r) for r in records), default=0)}
 
 
-@pandas_udf(SPLIT_SCHEMA)
-def split_csv_bodies(bodies: pd.Series) -> pd.DataFrame:
-    parts = [split_body(b) for b in bodies]
-    return pd.DataFrame({
-        "names": [p["names"] for p in parts],
-        "records": [p["records"] for p in parts],
-        "widest": [p["widest"] for p in parts],
-    })
+def _few_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SPLIT_BYTES`` of bodies, one row at least."""
+    for batch in batches:
+        start = size = 0
+        for row, length in enumerate(pc.binary_length(batch.column("body")).to_pylist()):
+            size += length or 0
+            if size >= SPLIT_BYTES:
+                yield batch.slice(start, row + 1 - start)
+                start, size = row + 1, 0
+        if start < batch.num_rows:
+            yield batch.slice(start)
+
+
+def split_csv_bodies(files: DataFrame) -> DataFrame:
+    """Replace the column ``body`` by the names, records and widest record of its CSV text."""
+    kept = [c for c in files.columns if c != "body"]
+    schema = StructType([*files.select(*kept).schema.fields, *SPLIT_FIELDS])
+    types = {"names": pa.list_(pa.string()), "records": pa.list_(pa.list_(pa.string())),
+             "widest": pa.int32()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_bodies(batches):
+            parts = [split_body(b.as_py()) for b in batch.column("body")]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in kept],
+                 *[pa.array([p[name] for p in parts], kind) for name, kind in types.items()]],
+                names=schema.names)
+
+    return files.select(*kept, "body").mapInArrow(run, schema)
 
 
 def _ends_with(name: Column, extensions) -> Column:
@@ -113,10 +139,16 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     """Every upload with its format and, for CSV files, its split body:
     file_id, file_name, format, names, records, widest."""
     fmt = file_format(F.col("file_name"))
-    with_fmt = uploads.select("file_id", "file_name", "body", fmt.alias("format"))
-    split = split_csv_bodies(F.when(F.col("format") == "csv", F.col("body")))
-    return with_fmt.select("file_id", "file_name", "format", split.alias("s")).select(
-        "file_id", "file_name", "format", "s.names", "s.records", "s.widest")
+    is_csv = F.coalesce(fmt == "csv", F.lit(False))
+    # The format of split files is a constant, so that whoever wants no CSV files splits none.
+    split = split_csv_bodies(uploads.where(is_csv).select("file_id", "file_name", "body"))
+    none = F.array()
+    others = uploads.where(~is_csv).select(
+        "file_id", "file_name", fmt.alias("format"),
+        *[value.cast(field.dataType).alias(field.name)
+          for field, value in zip(SPLIT_FIELDS, (none, none, F.lit(0)))])
+    return split.select("file_id", "file_name", F.lit("csv").alias("format"),
+                        "names", "records", "widest").union(others)
 
 
 def workbook_cells(sheet_cells: DataFrame) -> DataFrame:
