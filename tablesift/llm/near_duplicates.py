@@ -9,7 +9,7 @@ confirm it.  Documents connected by confirmed links form a group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -20,11 +20,15 @@ from pyspark.sql import types as T
 
 from tablesift.llm.components import connected_components
 from tablesift.llm.hashing import one_code, text_slices, windows, words
-from tablesift.llm.storage import stored, text_key
+from tablesift.llm.key_filter import possible_rows
+from tablesift.llm.storage import passing_tables, stored, text_key
 
 # Chance of missing a pair at the threshold through one sketch comparison.
 MISS = 1e-9
 
+# Writes a table and reads it back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct 63-bit shingle hashes of every text in the column."""
@@ -125,13 +129,13 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold.
 
     Pairs are stored first: Spark then knows their size, and only sets that occur
     in a pair need to be shuffled.
     """
-    pairs = stored(pairs)
+    pairs = store(pairs)
     one = (sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("ha"))
            .join(pairs.select("a").distinct(), "a", "left_semi"))
     two = (sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("hb"))
@@ -146,7 +150,7 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
-                   ahead: int) -> DataFrame:
+                   ahead: int, store: Store) -> DataFrame:
     """Pairs that share enough values, by their rarest ones; none is missed.
 
     ``docs`` has one row per document: scope, set_key, component, ref, ``least`` (how
@@ -160,7 +164,7 @@ def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
     counts = values.groupBy(*spot).agg(F.count("*").alias("holders")).where("holders > 1")
     # A document's own values are its rarest; only shared ones can be met in others.
     left = (F.size("shared") - F.col("least") + 1).cast("int")
-    rare = stored(
+    rare = store(
         values.join(_shuffled(counts), spot).groupBy("scope", "set_key")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value")))["value"].alias("shared"))
         .join(docs, ["scope", "set_key"]).where(left > 0)
@@ -194,7 +198,7 @@ def _references(met: DataFrame) -> DataFrame:
 
 
 def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components: DataFrame,
-                percent: int) -> DataFrame | None:
+                percent: int, store: Store) -> DataFrame | None:
     """Pairs across components that comparing with the centres left open.
 
     Only lists of three or more documents in several components matter.  Each of
@@ -210,13 +214,14 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
              .agg(F.count("*").alias("n"), F.min("component").alias("low"),
                   F.max("component").alias("high"))
              .where((F.col("n") > 2) & (F.col("low") != F.col("high"))).select("value"))
-    nodes = stored(labelled.join(lists, "value").select("set_key", "component").distinct()
-                   .join(_references(met), "set_key", "left")
-                   .withColumn("ref", F.coalesce("ref", "set_key")))
+    nodes = store(labelled.join(lists, "value").select("set_key", "component").distinct()
+                  .join(_references(met), "set_key", "left")
+                  .withColumn("ref", F.coalesce("ref", "set_key")))
     if nodes.isEmpty():
         return None
 
     unit = 2 * (100 + percent)
+    sets = possible_rows(sets, "set_key", nodes.select("set_key").union(nodes.select("ref")).distinct())
     held = nodes.join(sets.withColumn("n", F.size("hashes")), "set_key")
     whole = held.select(
         F.lit(0).alias("scope"), "set_key", "component", "ref",
@@ -227,7 +232,7 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
     models = nodes.where(others).select("ref").distinct().join(
         sets.select(F.col("set_key").alias("ref"), F.col("hashes").alias("model")), "ref")
     lacking = F.array_except("model", "hashes")
-    changed = stored(
+    changed = store(
         held.where(others).join(models, "ref").select(
             "set_key", "component", "ref",
             (F.col("n") * 2 * percent + F.size(lacking) * unit
@@ -248,31 +253,21 @@ def _open_pairs(listed: DataFrame, met: DataFrame, sets: DataFrame, components:
         F.col("ref").alias("scope"), "set_key", "component", "ref",
         F.greatest(F.ceil(both / unit), F.lit(1)).alias("least"), "cost")
     changes = changed.select(F.col("ref").alias("scope"), "set_key", F.explode("changes").alias("value"))
-    return (_sharing_pairs(whole, shingles, "ref", unit, ahead=0)
-            .union(_sharing_pairs(different, changes, "component", unit, ahead=64))
+    return (_sharing_pairs(whole, shingles, "ref", unit, 0, store)
+            .union(_sharing_pairs(different, changes, "component", unit, 64, store))
             .union(certain).distinct())
 
 
-def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
-             percent: int, sketch_size: int) -> tuple[DataFrame, DataFrame]:
-    """All rows (id, row_key, n_shingles, digest) and, for every set's digest, its
-    group's first row."""
-    k = sketch_size
-    rows = stored(_sketches(docs, id_column, text_column, shingle_words, k))
-    # Short numbers stand for the distinct sets in all that follows.
-    classes = stored(
-        rows.where("n_shingles > 0").groupBy("digest")
-        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"),
-             F.min("sketch").alias("sketch"))
-        .withColumn("set_key", F.monotonically_increasing_id()))
-
+def _linked(docs: DataFrame, classes: DataFrame, id_column: str, text_column: str,
+            shingle_words: int, percent: int, k: int, store: Store) -> DataFrame:
+    """The component of every set (set_key, first, sketch) that is linked with another."""
     # Inverted lists: of each sketch only the rarest values, of which two
     # sketches at the threshold must share one.
     values = classes.select("set_key", F.size("sketch").alias("n"),
                             F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     first = F.col("n") - _shared_at_threshold(F.col("n"), k, percent) + 1
-    listed = stored(
+    listed = store(
         values.join(_shuffled(common), "value").groupBy("set_key", "n")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"))
         .withColumn("own", F.col("n") - F.size("shared"))
@@ -289,7 +284,7 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
     union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
     estimate = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
     # How much of the union's sketch a document and its centres share.
-    met = stored(
+    met = store(
         listed.join(centres, "value").where(F.col("set_key") != F.col("centre"))
         .select("set_key", "centre").distinct()
         .join(_shuffled(sketches.toDF("set_key", "sa")), "set_key")
@@ -299,20 +294,37 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: i
                 .select(*_pairs(F.col("set_key"), F.col("centre"))).distinct())
 
     # Stored, so that Spark knows its size and shuffles whole texts only if it must.
-    wanted = stored(listed.select("set_key").distinct().join(classes, "set_key")
-                    .select("first.row_key", "set_key"))
+    wanted = store(listed.select("set_key").distinct().join(classes, "set_key")
+                   .select("first.row_key", "set_key"))
     source = docs.select(_row_key(id_column, text_column).alias("row_key"),
                          F.col(text_column).alias("text"))
-    texts = (source.join(wanted, "row_key")
-             .groupBy("set_key").agg(F.first("text").alias("text")))
-    sets = stored(_full_sets(texts, shingle_words))
-    links = stored(_confirmed(proposed, sets, percent))
+    texts = (possible_rows(source, "row_key", wanted).join(wanted, "row_key")
+             .dropDuplicates(["row_key"]))
+    sets = store(_full_sets(texts, shingle_words))
+    links = store(_confirmed(proposed, sets, percent, store))
     components = connected_components(links, "a", "b")
-    more = _open_pairs(listed, met, sets, components, percent)
+    more = _open_pairs(listed, met, sets, components, percent, store)
     if more is not None:
-        found = _confirmed(more, sets, percent)
+        found = _confirmed(more, sets, percent, store)
         components = connected_components(links.union(found), "a", "b")
+    return components
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int,
+             percent: int, sketch_size: int) -> tuple[DataFrame, DataFrame]:
+    """All rows (id, row_key, n_shingles, digest) and, for every set's digest, its
+    group's first row."""
+    k = sketch_size
+    rows = stored(_sketches(docs, id_column, text_column, shingle_words, k))
+    # Short numbers stand for the distinct sets in all that follows.
+    classes = stored(
+        rows.where("n_shingles > 0").groupBy("digest")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"),
+             F.min("sketch").alias("sketch"))
+        .withColumn("set_key", F.monotonically_increasing_id()))
 
+    with passing_tables(docs.sparkSession) as store:
+        components = _linked(docs, classes, id_column, text_column, shingle_words, percent, k, store)
     groups = _labelled(classes.select("set_key", "digest", "first"), components)
     least = groups.groupBy("component").agg(F.min("first").alias("leader"))
     return rows, groups.join(least, "component").select("digest", "leader")
