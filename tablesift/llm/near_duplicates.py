@@ -119,8 +119,9 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
 def _shuffled(df: DataFrame) -> DataFrame:
     """Marks a table to be shuffled in a join and never broadcast.
 
-    Spark counts an array as one value.  It would take a table of exploded or whole
-    sketches and sets for a small one and gather all of it in its driver.
+    Spark counts an array as one value, and a stored table by its compressed files.  It
+    would take a table of exploded or whole sketches and sets for a small one and gather
+    all of it in its driver.
     """
     return df.hint("merge")
 
@@ -175,7 +176,7 @@ def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
     main = (rare.groupBy(*spot, apart).agg(F.count("*").alias("n"))
             .groupBy(*spot).agg(F.max(F.struct("n", apart))[apart].alias("main"),
                                 F.count("*").alias("parts")).where("parts > 1"))
-    rest = rare.join(main, spot).where(F.col(apart) != F.col("main")).select(
+    rest = _shuffled(rare).join(main, spot).where(F.col(apart) != F.col("main")).select(
         *spot, *[F.col(c).alias(f"x_{c}")
                  for c in ("set_key", "component", "ref", "cost", "rarest", "rest")])
     # A pair is met once, at its first common value.
@@ -183,7 +184,7 @@ def _sharing_pairs(docs: DataFrame, values: DataFrame, apart: str, unit: int,
     first = F.element_at(common, 1) == F.col("value")
     most = F.size(common) + F.greatest("rest", "x_rest")
     enough = most * unit >= F.col("cost") + F.col("x_cost")
-    return (rest.join(rare, spot)
+    return (rest.join(_shuffled(rare), spot)
             .where((F.col("component") != F.col("x_component"))
                    & (F.col(apart) != F.col(f"x_{apart}")) & enough & first)
             .select(*_pairs(F.col("x_set_key"), F.col("set_key"))).distinct())
@@ -285,7 +286,7 @@ def _linked(docs: DataFrame, classes: DataFrame, id_column: str, text_column: st
     estimate = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
     # How much of the union's sketch a document and its centres share.
     met = store(
-        listed.join(centres, "value").where(F.col("set_key") != F.col("centre"))
+        _shuffled(listed).join(centres, "value").where(F.col("set_key") != F.col("centre"))
         .select("set_key", "centre").distinct()
         .join(_shuffled(sketches.toDF("set_key", "sa")), "set_key")
         .join(_shuffled(sketches.toDF("centre", "sb")), "centre")
