@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tablesift.llm.memory import returns_memory
 from tablesift.llm.storage import schema_with, text_key
 
 # Longer runs of white space overflow the stack of the library's pattern matcher.
@@ -89,6 +90,7 @@ def _with_ids(rows: DataFrame, text_column: str, ids_column: str, ranks: Broadca
               block: int = 1 << 22) -> DataFrame:
     schema = schema_with(rows, f"`{ids_column}` array<int>")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks.value)
         for batch in batches:
@@ -119,6 +121,7 @@ def _boundaries(text: str, final: bool) -> list[int]:
 
 
 def _chunked(texts: DataFrame, size: int, overlap: int) -> DataFrame:
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
@@ -135,6 +138,7 @@ def _chunked(texts: DataFrame, size: int, overlap: int) -> DataFrame:
 def _pretokenised(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
     schema = schema_with(chunks, "head array<int>, tail array<int>")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             head, tail = [], []
@@ -201,6 +205,7 @@ def decode_ids(rows: DataFrame, ranks: Broadcast, ids_column: str = "token_ids",
     rows = rows.drop(bytes_column)
     schema = schema_with(rows, f"`{bytes_column}` binary")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks.value)
         for batch in batches:

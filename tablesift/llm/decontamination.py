@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.llm.hashing import text_slices, windows, words
+from tablesift.llm.memory import returns_memory
 from tablesift.llm.storage import schema_with, stored, text_key
 
 # The filter of seeds has a fixed size, however many items there are.
@@ -43,6 +44,7 @@ def alignment_score(passage: np.ndarray, item: np.ndarray) -> float:
 
 
 def _item_seeds(items: DataFrame, size: int) -> DataFrame:
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -79,6 +81,7 @@ def _documents_with_seeds(docs: DataFrame, bits: np.ndarray, size: int) -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(bits)
     schema = schema_with(docs, "places array<int>, codes array<bigint>")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
@@ -108,6 +111,7 @@ def _aligned(pairs: DataFrame, least_score: float) -> DataFrame:
             return 0.0
         return alignment_score(passage, item)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passages = [w for p in text_slices(batch.column("text")) for w in _word_lists(p)]

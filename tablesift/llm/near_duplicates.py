@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tablesift.llm.components import connected_components
 from tablesift.llm.hashing import one_code, text_slices, windows, words
 from tablesift.llm.key_filter import possible_rows
+from tablesift.llm.memory import returns_memory
 from tablesift.llm.storage import passing_tables, stored, text_key
 
 # Chance of missing a pair at the threshold through one sketch comparison.
@@ -70,6 +71,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int,
         T.StructField("sketch", T.ArrayType(T.LongType())),
     ])
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, least = [], [], []
@@ -86,6 +88,7 @@ def _sketches(docs: DataFrame, id_column: str, text_column: str, size: int,
 
 def _full_sets(texts: DataFrame, size: int) -> DataFrame:
     """(set_key, hashes) of every row of ``texts`` (set_key, text)."""
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(

@@ -23,10 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.hashing import SLICE_BYTES, TextSlice, mix, text_slices
+from tablesift.llm.hashing import TextSlice, mix, text_slices
+from tablesift.llm.memory import returns_memory
 from tablesift.llm.storage import schema_with, stored, text_key
 
 _PLACE = np.uint64((1 << 22) - 1)
+# Identifiers of all strings of a slice take some hundred bytes per byte of text.
+_SLICE_BYTES = 1 << 18
 
 
 def _identifiers(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,18 +91,19 @@ def _stretches(part: TextSlice, length: int) -> tuple[np.ndarray, ...]:
 
 def _pieces(part: TextSlice, length: int) -> Iterator[tuple[TextSlice, int]]:
     """Cut a slice that holds one very long row; windows are kept whole."""
-    if len(part.data) <= 2 * SLICE_BYTES:
+    if len(part.data) <= 2 * _SLICE_BYTES:
         yield part, 0
         return
-    for at in range(0, len(part.data) - length + 1, SLICE_BYTES):
-        data = part.data[at:at + SLICE_BYTES + length - 1]
+    for at in range(0, len(part.data) - length + 1, _SLICE_BYTES):
+        data = part.data[at:at + _SLICE_BYTES + length - 1]
         yield TextSlice(part.first, data, np.array([0, len(data)])), at
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for whole in text_slices(batch.column("text")):
+            for whole in text_slices(batch.column("text"), _SLICE_BYTES):
                 for part, shift in _pieces(whole, length):
                     row, first, more, place, gram, around = _stretches(part, length)
                     yield pa.RecordBatch.from_arrays(
@@ -131,6 +135,7 @@ _MEMBER = "text_key binary, start bigint, place int, low int, high int, bucket b
 
 def _surroundings(texts: DataFrame, length: int) -> DataFrame:
     """Members of the first buckets, read from ``texts`` (text_key, text, members)."""
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -160,6 +165,7 @@ def _next_bucket(bucket: int, side: bytes, data: bytes) -> int:
 
 def _refined(pairs: DataFrame, length: int) -> DataFrame:
     """Compare members with their pivot: repeated spans and members still open."""
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -263,6 +269,7 @@ def without_repeats(docs: DataFrame, text_column: str = "text", length: int = 20
     schema = schema_with(docs, "n_bytes bigint, n_removed bigint, n_spans bigint, "
                          + ("kept string" if as_text else "kept binary"))
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, runs, kept = [], [], [], []

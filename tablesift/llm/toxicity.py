@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablesift.llm.characters import letters, ngrams
 from tablesift.llm.hashing import text_slices
+from tablesift.llm.memory import returns_memory
 from tablesift.llm.storage import schema_with
 
 SIZES = (3, 4, 5)
@@ -142,6 +143,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
     rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .where("text is not null").join(chosen, "id").select("id", "text", "toxic"))
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bags, toxic, order = [], [], []
         for batch in batches:
@@ -176,6 +178,7 @@ def score_toxicity(docs: DataFrame, model: np.ndarray, text_column: str = "text"
     schema = schema_with(docs, f"`{score_column}` double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
