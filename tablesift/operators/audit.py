audit_by_account: shuffle the values of small groups once

Symptom: auditing many small groups shuffled sixteen times the size of the input table.
Evidence: over 59 MB of intake rows audit_by_account wrote 967 MB of shuffle data; quartiles sent every value through sketches, brackets and ranges, and counting outliers shuffled all values again.
Fix: groups of up to 4,000 values are shuffled once, sorted whole, and their outliers counted in the same pass; only larger groups still use sketches, so no task holds a large group.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2705 -> 1398 s, shuffle 9.79 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.13 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 923 -> 940 MB; at 6 GB of input CPU 11861 -> 5546 s, shuffle 61.00 -> 22.46 GB, spill 0.44 -> 0.00 GB, read 17.43 -> 12.78 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 923 -> 822 MB; with hot keys, at 1 GB of input CPU 2388 -> 1334 s, shuffle 8.96 -> 3.40 GB, spill 0.01 -> 0.00 GB, read 2.71 -> 2.06 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1007 -> 822 MB.

@@ -138,7 +138,7 @@ def audit_parts(df: DataFrame, spec: AuditSpec | None = None,
     fence_table = counts = None
     if spec.numeric:
         values = detect.numeric_values(df, spec, by)
-        fence_table = detect.fences(values, by, exact=exact)
+        fence_table = detect.fences(values, by, exact=exact, counted=bool(by))
         counts = detect.outlier_counts(values, fence_table, by)
     dups = detect.duplicate_counts(df, spec, by)
     kinds = detect.kind_counts(df, spec, by) if spec.kinded else None

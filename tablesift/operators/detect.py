@@ -112,26 +112,29 @@ def numeric_values(df: DataFrame, spec: AuditSpec, by: Sequence[str] = (),
 
 def fences(values: DataFrame, by: Sequence[str] = (),
            k: float = IQR_FACTOR, exact: bool = True,
-           accuracy: int = 10_000) -> DataFrame:
+           accuracy: int = 10_000, counted: bool = False) -> DataFrame:
     """Interpolated quartiles and Tukey fences per group and column.
 
     Returns by..., __ord, n, q1, q3, lower_fence, upper_fence.  With
     ``exact=False`` the quartiles come from a bounded-memory sketch whose rank
-    error is at most n / ``accuracy``.
+    error is at most n / ``accuracy``.  Exact fences can come ``counted``: with
+    ``issue_count``, the number of outliers, found while a group's values are together.
     """
+    iqr = F.col("q3") - F.col("q1")
+    lower, upper = F.col("q1") - iqr * k, F.col("q3") + iqr * k
     if exact:
         q = order_statistics(values, [*by, "__ord"], "__v", [0.25, 0.75],
-                             names=["q1", "q3"], few_groups=not by)
+                             names=["q1", "q3"], few_groups=not by,
+                             matching=is_outside(F.col("__v"), lower, upper) if counted else None)
     else:
         sketch = values.groupBy(*by, "__ord").agg(
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("__v", [0.25, 0.75], accuracy).alias("__q"))
         q = sketch.select(*by, "__ord", "n", F.col("__q")[0].alias("q1"),
                           F.col("__q")[1].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
     return q.select(*by, "__ord", "n", "q1", "q3",
-                    (F.col("q1") - iqr * k).alias("lower_fence"),
-                    (F.col("q3") + iqr * k).alias("upper_fence"))
+                    lower.alias("lower_fence"), upper.alias("upper_fence"),
+                    *([F.col("matching").alias("issue_count")] if exact and counted else []))
 
 
 def is_outside(v, lower, upper):
@@ -145,7 +148,11 @@ def is_outside(v, lower, upper):
 
 def outlier_counts(values: DataFrame, fence_table: DataFrame,
                    by: Sequence[str] = ()) -> DataFrame:
-    """Outliers per group and column: by..., __ord, n, ..., issue_count."""
+    """Outliers per group and column: by..., __ord, n, ..., issue_count.
+
+    Fences that come counted hold the answer already."""
+    if "issue_count" in fence_table.columns:
+        return fence_table
     joined = join_stats(values, fence_table, [*by, "__ord"],
                         null_safe=bool(by), bounded=not by)
     counts = joined.groupBy(*by, "__ord").agg(F.count_if(is_outside(

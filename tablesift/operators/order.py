@@ -9,8 +9,8 @@ the partition.  A small table of per-partition counts then gives every partition
 its offset inside each group.  The sorted data is checkpointed so that every later
 read sees the same partitions.
 
-Exact quantiles (quartiles, medians) need no sort of all values: see
-``order_statistics``.
+Exact quantiles (quartiles, medians) of large groups need no sort of all their
+values: see ``order_statistics``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesift.session import join_stats, materialize, stored
+from tablesift.session import join_stats, materialize, null_safe_filter, stored
 
 POS = "__pos"
 PART = "__part"
@@ -36,6 +36,8 @@ _PARTITION_SHIFT = 33
 ACCURACY = 2000
 # How far from a probability its bracket may end, as shares of the group.
 REACH = tuple(4.0**k / ACCURACY for k in range(1, 7))
+# A group of up to this many values is sorted by one task.
+SMALL_GROUP = 4000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -156,21 +158,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
                      probs: Sequence[float], names: Sequence[str] | None = None,
-                     few_groups: bool = False) -> DataFrame:
+                     few_groups: bool = False, matching: Column | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per key group, interpolated linearly.
 
     ``values`` must hold only present values (no null or NaN).  Quantile p
     sits at 0-based rank (n-1)*p of the sorted values.  The result has the
     keys, ``n`` and one column per probability; groups without values are
-    absent.
+    absent.  With the condition ``matching`` on a value and its group's quantiles
+    it also has ``matching``, the number of values that meet the condition.
 
-    A sketch brackets every wanted rank.  A second pass counts what lies outside
-    the brackets and keeps only the distinct values within them, which are a few
-    thousandths of a large group; these alone are sorted.  ``values`` is read
-    twice, and neither sorted nor stored.
+    Groups of up to ``SMALL_GROUP`` values are shuffled once and sorted whole.
+    Larger ones are spread over many tasks, see ``_large_groups``; there is at most
+    one of them per ``SMALL_GROUP`` values, so their keys are few.
 
     ``few_groups`` says that the number of groups does not grow with the data
-    (one per column, say); the brackets are then broadcast.
+    (one per column, say); all of them then count as large.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = list(keys)
@@ -178,6 +180,51 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
         # Brackets are joined on the keys; without one that join would be a cross
         # join.  Key a single series by a constant column instead.
         raise ValueError("order_statistics needs at least one key column")
+    if few_groups:
+        return _large_groups(values, keys, value, probs, names, True, matching)
+    large = stored(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                   .where(F.col("__n") > SMALL_GROUP).select(*keys))
+    return _small_groups(null_safe_filter(values, large, keys, keep=False),
+                         keys, value, probs, names, matching).unionByName(
+        _large_groups(null_safe_filter(values, large, keys, keep=True),
+                      keys, value, probs, names, False, matching))
+
+
+def _count_matching(beside: DataFrame, keys: list[str], names: list[str],
+                    matching: Column | None) -> DataFrame:
+    """One row per group from values that stand beside their group's quantiles."""
+    count = F.count_if(F.lit(True) if matching is None else matching)
+    found = beside.groupBy(*keys, "n", *names).agg(count.alias("matching"))
+    return found.drop("matching") if matching is None else found
+
+
+def _small_groups(values: DataFrame, keys: list[str], value: str, probs: Sequence[float],
+                  names: list[str], matching: Column | None) -> DataFrame:
+    """``order_statistics`` of groups that one task can sort."""
+    group = Window.partitionBy(*keys)
+    placed = values.select(*keys, value, F.count(F.lit(1)).over(group).alias("n"),
+                           (F.row_number().over(group.orderBy(value)) - 1).alias("__place"))
+
+    def value_at(rank: str) -> Column:
+        return F.max(F.when(F.col("__place") == F.expr(rank), F.col(value))).over(group)
+
+    ranks = [f"(n - 1) * {float(p)!r}D" for p in probs]
+    beside = placed.select(*keys, value, "n", *[
+        _interpolate(value_at(f"floor({r})"), value_at(f"ceil({r})"),
+                     F.expr(f"{r} - floor({r})")).alias(name)
+        for r, name in zip(ranks, names)])
+    return _count_matching(beside, keys, names, matching)
+
+
+def _large_groups(values: DataFrame, keys: list[str], value: str, probs: Sequence[float],
+                  names: list[str], few_groups: bool, matching: Column | None) -> DataFrame:
+    """``order_statistics`` without a task that holds a whole group.
+
+    A sketch brackets every wanted rank.  A second pass counts what lies outside
+    the brackets and keeps only the distinct values within them, which are a few
+    thousandths of a large group; these alone are sorted.  ``values`` is read
+    twice, and neither sorted nor stored.
+    """
     brackets = stored(_brackets(values, keys, value, probs))
     near = join_stats(values.select(*keys, F.col(value).alias("__at")), brackets, keys,
                       null_safe=True, bounded=few_groups)
@@ -198,6 +245,10 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str,
     found = ranked.groupBy(*keys, "__n").agg(
         *[value_at(f"floor({r})").alias(f"__lo{i}") for i, r in enumerate(ranks)],
         *[value_at(f"ceil({r})").alias(f"__hi{i}") for i, r in enumerate(ranks)])
-    return found.select(*keys, F.col("__n").alias("n"), *[
+    quantiles = found.select(*keys, F.col("__n").alias("n"), *[
         _interpolate(F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.expr(f"{r} - floor({r})")).alias(name)
         for i, (r, name) in enumerate(zip(ranks, names))])
+    if matching is None:
+        return quantiles
+    return _count_matching(join_stats(values, stored(quantiles), keys, null_safe=True,
+                                      bounded=few_groups), keys, names, matching)

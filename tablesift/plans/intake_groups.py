@@ -4,9 +4,8 @@ one job: per load batch, per source file name and per customer account.
 Each group gets its own fences, duplicates, findings and score, and the
 result for a group equals auditing that group's rows alone.  Groups are
 never processed one at a time: every statistic is one grouped aggregate,
-exact quantiles come from a range-partitioned sort that splits a hot group
-over many tasks, and per-group statistics are joined back behind a size
-check.
+exact quantiles sort small groups whole and spread a hot group over many
+tasks, and per-group statistics are joined back behind a size check.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesift.operators import order
-from tablesift.operators.detect import is_outside
+from tablesift.operators.detect import fences, is_outside, outlier_counts
 from tablesift.operators.order import order_statistics, running_totals
 from tests import brute
 
@@ -71,6 +71,32 @@ def test_only_values_near_the_ranks_are_kept(spark, monkeypatch):
     assert kept[0] < 0.02 * 200_000
 
 
+def test_small_groups_need_no_brackets(spark, monkeypatch):
+    """Only groups too large for one task are ranked across tasks."""
+    ranked = []
+    monkeypatch.setattr(order, "running_totals", lambda df, *a: ranked.extend(
+        r.g for r in df.select("g").distinct().collect()) or running_totals(df, *a))
+    df = spark.range(9000).select(F.when(F.col("id") < 6000, "large").otherwise(
+        (F.col("id") % 700).cast("string")).alias("g"), F.rand(5).alias("v"))
+    assert order_statistics(df, ["g"], "v", [0.5]).count() == 701
+    assert ranked == ["large"]
+
+
+def test_values_outside_the_fences_are_counted_with_them(spark):
+    """Small, large, single-valued and null groups, compared with a separate count."""
+    rnd = random.Random(13)
+    sizes = {"large": order.SMALL_GROUP + 1, "small": order.SMALL_GROUP, "few": 5, "one": 1, None: 60}
+    rows = [(g, 1, rnd.gauss(0, 1) ** 3) for g, n in sizes.items() for _ in range(n)]
+    rows += [("same", 1, 7.0)] * 9 + [("infinite", 1, v) for v in (1.0, 2.0, 3.0, 4.0, 5.0, float("inf"))]
+    df = spark.createDataFrame(rows, "g string, __ord int, __v double")
+    apart = outlier_counts(df, fences(df, ["g"]), ["g"])
+    together = fences(df, ["g"], counted=True)
+    assert together.count() == len(sizes) + 2
+    assert sorted(map(str, together.select(*apart.columns).collect())) == sorted(map(str, apart.collect()))
+    found = {r.g: r.issue_count for r in together.collect()}
+    assert found["large"] > 0 and found[None] > 0 and found["infinite"] == 1 and found["same"] == 0
+
+
 def test_nothing_lies_outside_infinite_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),)], "v double")
     nan = float("nan")
