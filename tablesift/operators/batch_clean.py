@@ -78,8 +78,31 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     spark = df.sparkSession
     rows = numeric_as_double(df, spec)
     spec = AuditSpec.from_schema(rows.schema, spec.columns)
-    # A plan for a group without rows has nothing to clean or to log.
-    plans = materialize(plans.join(rows.select(key).distinct(), key, "left_semi"))
+    numeric = [c for c in spec.columns if isinstance(spec.dtype(c), NumericType)]
+
+    def step_at(k: int) -> DataFrame:
+        return plans.where(F.size("steps") >= k).select(
+            key, "request_id",
+            F.col("steps")[k - 1]["column_name"].alias("__col"),
+            F.col("steps")[k - 1]["action"].alias("__act"))
+
+    def tagged_rows(step: DataFrame) -> DataFrame:
+        """The rows of groups with a step, with the step, its column's value
+        (if numeric) and whether that is missing; read several times, so kept."""
+        active = null_safe_filter(rows, step.select(key), [key], keep=True)
+        target = _pick(spec, numeric, lambda c: F.col(c))
+        missing = _pick(spec, spec.columns, lambda c: spec.missing(c))
+        return join_stats(active, step, [key], how="inner").withColumn(
+            "__t", target).withColumn("__m", F.coalesce(missing, F.lit(False))).persist()
+
+    # A plan for a group without rows has nothing to clean or to log.  The rows kept
+    # for the first step tell which groups with steps have rows; plans that only
+    # remove duplicates are checked when those are counted.
+    plans = materialize(plans.where(F.col(key).isNotNull()))
+    first = tagged_rows(step_at(1))
+    has_steps = F.size("steps") > 0
+    plans = materialize(plans.where(~has_steps).unionByName(plans.where(has_steps).join(
+        first.select(key).distinct(), key, "left_semi")))
     # Which actions occur at each step position: a few rows, read once, so
     # that each iteration computes only the statistics its steps need.
     positions = plans.select(F.posexplode("steps").alias("__k", "__s")).select(
@@ -88,7 +111,8 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     for r in positions.collect():
         by_position.setdefault(r["__k"], set()).add(r["__a"])
     longest = max(by_position, default=0)
-    numeric = [c for c in spec.columns if isinstance(spec.dtype(c), NumericType)]
+    if not longest:
+        first.unpersist()
     logs = []
     # Rows of groups without a k-th step are set aside before iteration k
     # and passed through untouched, so each iteration rewrites only the
@@ -96,19 +120,10 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
     parked = []
 
     for k in range(1, longest + 1):
-        step = plans.where(F.size("steps") >= k).select(
-            key, "request_id",
-            F.col("steps")[k - 1]["column_name"].alias("__col"),
-            F.col("steps")[k - 1]["action"].alias("__act"))
+        step = step_at(k)
         actions = by_position.get(k, set())
         parked.append(null_safe_filter(rows, step.select(key), [key], keep=False))
-        active = null_safe_filter(rows, step.select(key), [key], keep=True)
-        tagged = join_stats(active, step, [key], how="inner")
-        target = _pick(spec, numeric, lambda c: F.col(c))
-        missing = _pick(spec, spec.columns, lambda c: spec.missing(c))
-        tagged = tagged.withColumn("__t", target).withColumn(
-            "__m", F.coalesce(missing, F.lit(False))).persist()
-        staged = tagged
+        staged = tagged = first if k == 1 else tagged_rows(step)
 
         stats = step.select(key)
         if "fill_mean" in actions:
@@ -239,14 +254,15 @@ def clean_groups(df: DataFrame, spec: AuditSpec, plans: DataFrame,
         "step", F.row_number().over(step_order).cast("int")))
     done = executed.groupBy(key).agg(F.max("step").alias("__done"))
 
-    dedupe_keys = plans.where(F.col("dedupe")).select(key, "request_id")
+    dedupe_keys = plans.where(F.col("dedupe")).select(key, "request_id", has_steps.alias("__steps"))
     flagged = rows.join(dedupe_keys.select(key), key, "left_semi")
     rest = rows.join(dedupe_keys.select(key), key, "left_anti")
-    kept = remove_duplicates(flagged, spec, list(order), by=[key])
-    before = flagged.groupBy(key).agg(F.count(F.lit(1)).alias("rows_before"))
-    after = kept.groupBy(key).agg(F.count(F.lit(1)).alias("rows_after"))
-    dedupe_log = (dedupe_keys.join(before, key, "left").join(after, key, "left")
-                  .join(done, key, "left")
+    kept = remove_duplicates(flagged, spec, list(order), by=[key], copies="__copies")
+    counts = kept.groupBy(key).agg(F.sum("__copies").alias("rows_before"),
+                                   F.count(F.lit(1)).alias("rows_after"))
+    # Steps may have removed all rows of a group; without steps it never had any.
+    dedupe_log = (dedupe_keys.join(counts, key, "left").join(done, key, "left")
+                  .where(F.col("__steps") | F.col("rows_before").isNotNull())
                   .select(key, "request_id",
                           (F.coalesce(F.col("__done"), F.lit(0)) + 1).cast("int").alias("step"),
                           F.lit("remove_duplicates").alias("column_name"),

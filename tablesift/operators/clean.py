@@ -72,8 +72,9 @@ def stripped(spec: AuditSpec, column: str) -> Column:
 
 
 def remove_duplicates(df: DataFrame, spec: AuditSpec, order: Sequence[str],
-                      by: Sequence[str] = ()) -> DataFrame:
+                      by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """Keep, of each set of rows equal on the data columns, the first in order.
+    A column named ``copies`` is added with the size of the set, if asked for.
 
     The other columns of the kept row ride along in a ``min`` over a struct
     led by the order columns, which Spark aggregates partially before the
@@ -82,9 +83,10 @@ def remove_duplicates(df: DataFrame, spec: AuditSpec, order: Sequence[str],
     keys = list(dict.fromkeys([*by, *spec.columns]))
     rest = [c for c in df.columns if c not in keys and c not in order]
     kept = df.groupBy(*map(named, keys)).agg(
-        F.min(F.struct(*map(named, [*order, *rest]))).alias("__keep"))
+        F.min(F.struct(*map(named, [*order, *rest]))).alias("__keep"),
+        *([F.count(F.lit(1)).alias(copies)] if copies else []))
     return kept.select(*[F.col("__keep")[c].alias(c) if c not in keys
-                         else named(c) for c in df.columns])
+                         else named(c) for c in df.columns], *([copies] if copies else []))
 
 
 @dataclass

@@ -19,7 +19,8 @@ PREVIEW_ROWS = 20
 def _parsed(spark: SparkSession, data_dir: str):
     df = intake(spark, data_dir)
     spec = intake_spec(df)
-    parsed = rq.parse_requests(read_table(spark, data_dir, "clean_requests"))
+    # The options are parsed once for all that is read from them.
+    parsed = materialize(rq.parse_requests(read_table(spark, data_dir, "clean_requests")))
     steps = rq.step_rows(parsed, spec.columns, spec.numeric, spec.padded_checked)
     return df, spec, parsed, steps
 

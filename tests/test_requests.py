@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
+from tablesift.operators.batch_clean import clean_groups
+from tablesift.operators.spec import AuditSpec
 from tablesift.plans import requests
 from tests import brute
 
@@ -199,3 +201,34 @@ def test_plan_step_warnings(spark, medium_dir):
     got = {(r.request_id, r.position, r.column_name, r.action, r.reason)
            for r in requests.plan_step_warnings(spark, medium_dir).collect()}
     assert got == exp
+
+
+def test_cleaning_log_reads_the_rows_twice(spark):
+    """Once for the first step and once to remove duplicates, whatever the plans ask;
+    plans without rows or without a batch are not logged, emptied batches are."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    cells = [(1, 1, 5.0), (1, 2, None), (2, 1, None), (2, 2, None), (3, 1, 7.0), (3, 2, 7.0),
+             (4, 1, 1.0), (None, 1, 2.0)]
+    source = spark.createDataFrame(cells, "batch_id long, line_no long, amount double")
+    df = source.mapInArrow(counted, source.schema)
+    drop, fill = (1, "amount", "drop_missing"), (2, "amount", "fill_median")
+    plans = spark.createDataFrame(
+        [(1, 10, [drop, fill], False), (2, 20, [drop], True), (3, 30, [], True),
+         (8, 80, [drop], True), (9, 90, [], True), (None, 99, [drop], True)],
+        "batch_id long, request_id long, "
+        "steps array<struct<position:int,column_name:string,action:string>>, dedupe boolean")
+    result = clean_groups(df, AuditSpec.from_schema(df.schema, ["amount"]), plans)
+    log = sorted(tuple(r) for r in result.changes.select(
+        "batch_id", "step", "action", "affected", "rows_before", "rows_after").collect())
+    assert seen.value <= 2 * len(cells)
+    assert log == [(1, 1, "drop_missing", 1, 2, 1), (1, 2, "fill_median", 0, 1, 1),
+                   (2, 1, "drop_missing", 2, 2, 0), (2, 2, "yes", 0, 0, 0),
+                   (3, 1, "yes", 1, 2, 1)]
+    assert sorted(map(tuple, result.data.collect()), key=str) == [
+        (1, 1, 5.0), (3, 1, 7.0), (4, 1, 1.0), (None, 1, 2.0)]
