stream_audit_uploads: split uploads and read workbook cells once

Symptom: each micro-batch split its CSV bodies twice and read the table of workbook cells six times.
Evidence: over 500,387 workbook cells and 2,600 uploads stream_audit_uploads read 3.01 million rows; the audits and the quarantine each screened the uploads, and every part of the cell table read the workbook cells anew.
Fix: the split uploads with their reasons are stored once for audits and quarantine, and so are the workbook cells of the batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1261 -> 799 s, shuffle 1.40 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 16.15 -> 1.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 407 -> 406 MB; at 6 GB of input CPU 3515 -> 2165 s, shuffle 12.04 -> 10.83 GB, spill 0.68 -> 0.00 GB, read 86.94 -> 7.81 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1267 -> 471 MB; with hot keys, at 1 GB of input CPU 1233 -> 808 s, shuffle 1.40 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 15.94 -> 1.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 407 -> 406 MB.

@@ -179,10 +179,13 @@ def with_reason(split: DataFrame, sheet_cells: DataFrame) -> DataFrame:
         "accepted", F.col("reason").isNull())
 
 
-def acceptance(uploads: DataFrame, sheet_cells: DataFrame) -> DataFrame:
-    """Accept or reject every upload, with the first reason that applies."""
-    return with_reason(split_uploads(uploads), sheet_cells).select(
-        "file_id", "file_name", "accepted", "reason", "format")
+def acceptance(uploads: DataFrame, sheet_cells: DataFrame,
+               screened: DataFrame | None = None) -> DataFrame:
+    """Accept or reject every upload, with the first reason that applies.
+    ``screened`` is what ``with_reason`` gave for these uploads, if it is at hand."""
+    if screened is None:
+        screened = with_reason(split_uploads(uploads), sheet_cells)
+    return screened.select("file_id", "file_name", "accepted", "reason", "format")
 
 
 def is_na(value: Column) -> Column:

@@ -169,7 +169,7 @@ def audit_uploads_stream(spark: SparkSession, data_dir: str, checkpoint: str,
     batches, writes the reports as JSON and the rejected files with their
     reason to a quarantine folder.
     """
-    from tablesift.plans.uploads import audit_upload_batch, upload_acceptance_of
+    from tablesift.plans.uploads import audit_upload_batch, screen_uploads, upload_acceptance_of
 
     files = table_stream(spark, data_dir, "upload_files")
     reports_dir = join_path(out_dir, "reports")
@@ -178,14 +178,16 @@ def audit_uploads_stream(spark: SparkSession, data_dir: str, checkpoint: str,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        audits = audit_upload_batch(session, data_dir, batch)
+        screened = screen_uploads(session, data_dir, batch, reused=True)
+        audits = audit_upload_batch(session, data_dir, batch, screened)
         earlier = reported_files(session, reports_dir)
         if earlier is not None:
             audits = audits.join(
                 earlier.where(F.col("epoch") != epoch_id).select("file_id"),
                 "file_id", "left_anti")
         audits.write.mode("overwrite").json(join_path(reports_dir, f"epoch={epoch_id}"))
-        rejected = upload_acceptance_of(session, data_dir, batch).where(~F.col("accepted"))
+        rejected = upload_acceptance_of(
+            session, data_dir, batch, screened).where(~F.col("accepted"))
         rejected.write.mode("overwrite").parquet(
             join_path(quarantine_dir, f"epoch={epoch_id}"))
         batch.unpersist()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 from tablesift.plans import intake_clean, reports, streams, uploads
+from tablesift.sources import uploads as sources
 from tablesift.streaming import jobs
 
 
@@ -42,6 +43,23 @@ def test_audit_uploads_matches_batch(spark, small_dir):
         uploads.audit_uploaded_files(spark, small_dir))
 
 
+def test_uploads_are_split_once_as_they_arrive(spark, small_dir, monkeypatch):
+    """The audits and the quarantine share the split bodies."""
+    bodies = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            bodies.add(part.num_rows)
+            yield part
+
+    split = sources.split_csv_bodies
+    monkeypatch.setattr(sources, "split_csv_bodies",
+                        lambda files: split(files.mapInArrow(counted, files.schema)))
+    assert streams.stream_audit_uploads(spark, small_dir).count() > 0
+    files = spark.read.parquet(f"{small_dir}/upload_files.parquet")
+    assert bodies.value == files.where("lower(file_name) like '%.csv'").count()
+
+
 def test_clean_stream_matches_rules(spark, odd_dir):
     from pyspark.sql import functions as F
 
